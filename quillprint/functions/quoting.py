@@ -1,0 +1,22 @@
+"""Helpers for tables whose columns follow the data. One SQL string is far cheaper than hundreds of Column calls."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string_literal(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, which may be empty."""
+    return F.variant_get(F.parse_json(F.lit(json.dumps(list(texts)))), "$", "array<string>")
