@@ -1,11 +1,9 @@
 """Counting the terms of a text without leaving its row.
 
-Spark has no expression that counts the elements of an array, so a built-in plan has to explode every token, shuffle
-and group by review. These Arrow helpers count within the batch instead. They also normalise each distinct word of a
-batch only once, which together makes them several times faster than that plan.
+Spark has no expression that counts the elements of an array, so a plan of built-ins has to explode every token,
+shuffle, and group by review. Counting within the Arrow batch needs no shuffle and is several times faster.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,18 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quillprint.functions.text import MASKS
-
-TERM_COUNTS_TYPE = "array<struct<term:string,n:bigint>>"
-
-# The only two characters outside ASCII whose lower case holds an ASCII letter: dotted capital I and the Kelvin sign.
-_LOWER_CASE_IN_ASCII = {"\u0130": "i\u0307", "\u212a": "k"}
+from quillprint.functions.words import Words, split_words
 
 
 @dataclass(frozen=True)
 class TermRule:
     """Which tokens of normalised text count as terms."""
 
-    stop_words: Collection[str] = ()
+    stop_words: tuple[str, ...] = ()
     min_length: int = 1
 
 
@@ -41,32 +35,18 @@ def term_counts(text: Column, rule: TermRule) -> Column:
         starts = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
         return pa.ListArray.from_arrays(starts.astype(np.int32), entries)
 
-    return F.arrow_udf(count_terms, TERM_COUNTS_TYPE)(text)
-
-
-def term_occurrences(texts: pa.Array, rule: TermRule) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Return ``(rows, codes, terms)``: occurrence ``i`` is the term ``terms[codes[i]]`` in the text ``rows[i]``."""
-    words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-    distinct_words = words.flatten().dictionary_encode()
+    return F.arrow_udf(count_terms, "array<struct<term:string,n:bigint>>")(text)
 
-    pieces = pc.ascii_split_whitespace(_normalize(distinct_words.dictionary))
-    distinct_pieces = pieces.flatten().dictionary_encode()
-    terms = distinct_pieces.dictionary
-    is_stop_word = pc.is_in(terms, pa.array(rule.stop_words, pa.string())).to_numpy(zero_copy_only=False)
-    is_term = ~is_stop_word & (pc.binary_length(terms).to_numpy() >= max(rule.min_length, 1))
 
-    codes_per_word = pa.ListArray.from_arrays(pieces.offsets, distinct_pieces.indices).take(distinct_words.indices)
-    codes = codes_per_word.flatten().to_numpy()
-    rows = pc.list_parent_indices(words).take(pc.list_parent_indices(codes_per_word)).to_numpy()
-    kept = is_term[codes]
-    return rows[kept], codes[kept], terms
+def term_occurrences(texts: pa.Array, rule: TermRule) -> Words:
+    """Every occurrence of a term in a batch of raw texts."""
+    tokens = split_words(texts, _mask_and_blank)
+    is_stop_word = pc.is_in(tokens.distinct, pa.array(rule.stop_words, pa.string()))
+    return tokens.where(pc.and_not(pc.greater_equal(pc.binary_length(tokens.distinct), rule.min_length), is_stop_word))
 
 
-def _normalize(words: pa.Array) -> pa.Array:
-    """The Arrow form of ``text.normalize``."""
-    words = pc.ascii_lower(words)
-    for capital, lower_case in _LOWER_CASE_IN_ASCII.items():
-        words = pc.replace_substring(words, capital, lower_case)
+def _mask_and_blank(chunks: pa.Array) -> pa.Array:
+    """What ``text.normalize`` does after lower-casing."""
     for placeholder, pattern in MASKS.items():
-        words = pc.replace_substring_regex(words, pattern, placeholder)
-    return pc.replace_substring_regex(words, r"\W", " ")
+        chunks = pc.replace_substring_regex(chunks, pattern, placeholder)
+    return pc.replace_substring_regex(chunks, r"\W", " ")

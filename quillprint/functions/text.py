@@ -20,6 +20,10 @@ MASKS = {
     "numberplaceholder": r"\b[0-9]+\b",
 }
 
+# A closing mark with the blank after it, and the blanks that are trimmed off a sentence.
+SENTENCE_END = r"([.!?])[ \t\r]"
+SENTENCE_PADDING = " \t\r"
+
 
 def _java_pattern(placeholder: str) -> str:
     """Spell out the ASCII word boundaries, because Java's own treat accented letters as part of a word."""
@@ -77,5 +81,5 @@ def sentences(text: Column) -> Column:
 
     A sentence ends at a line feed, or at ``.``, ``!`` or ``?`` followed by a space, tab or carriage return.
     """
-    pieces = F.split(F.regexp_replace(text, r"([.!?])[ \t\r]", "$1\n"), "\n")
-    return F.array_remove(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t\r"))), "")
+    pieces = F.split(F.regexp_replace(text, SENTENCE_END, "$1\n"), "\n")
+    return F.array_remove(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(SENTENCE_PADDING))), "")

@@ -10,10 +10,10 @@ from quillprint.functions.quoting import quoted, string_array
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule, gather_cohort
 from quillprint.operators.profiling import as_doubles
-from quillprint.operators.sentiment import review_features
+from quillprint.operators.sentiment import Lexicon, review_features, with_features
 from quillprint.operators.terms import with_terms
 from quillprint.operators.vocabulary import Vocabulary
-from quillprint.schemas import FEATURES, NUMBERED_REVIEW, SCORED_REVIEW
+from quillprint.schemas import FEATURES, SCORED_REVIEW
 from quillprint.sources.workspace import materialize
 
 
@@ -23,22 +23,21 @@ def cohort_documents(reviews: DataFrame, terms: TermRule, cohort: CohortRule = D
     return materialize(with_terms(members, terms).drop("review_text"))
 
 
-def cohort_features(reviews: DataFrame, lexicon: DataFrame, cohort: CohortRule = DEFAULT_COHORT) -> DataFrame:
+def cohort_features(reviews: DataFrame, lexicon: Lexicon, cohort: CohortRule = DEFAULT_COHORT) -> DataFrame:
     """The feature rows of the cohort. The cohort is chosen first, so no other review is scored."""
     return review_features(gather_cohort(reviews, cohort), lexicon)
 
 
-def describe(reviews: DataFrame, lexicon: DataFrame, terms: TermRule) -> DataFrame:
-    """Examples: the feature row of each review together with its ``terms``. The reviews are read twice."""
-    return review_features(reviews, lexicon).join(with_terms(reviews, terms).select("review_id", "terms"), "review_id")
+def describe(reviews: DataFrame, lexicon: Lexicon, terms: TermRule) -> DataFrame:
+    """Examples: the feature row of each review together with its ``terms``."""
+    return with_terms(with_features(reviews, lexicon), terms).select(*SCORED_REVIEW.names, "terms")
 
 
 def cohort_examples(
-    reviews: DataFrame, lexicon: DataFrame, terms: TermRule, cohort: CohortRule = DEFAULT_COHORT
+    reviews: DataFrame, lexicon: Lexicon, terms: TermRule, cohort: CohortRule = DEFAULT_COHORT
 ) -> DataFrame:
     """The cohort's examples, stored for the many passes of training."""
-    members = materialize(gather_cohort(reviews.select(*NUMBERED_REVIEW.names), cohort))
-    return materialize(describe(members, lexicon, terms))
+    return materialize(describe(gather_cohort(reviews, cohort), lexicon, terms))
 
 
 def feature_cells(features: Sequence[str] = FEATURES) -> Column:

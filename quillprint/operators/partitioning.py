@@ -16,10 +16,10 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(reviews: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, key: str = "review_id") -> DataFrame:
     """Give every core a share of a scan that has too few splits for text work. Large scans are not shuffled."""
-    tasks = parallelism(reviews)
-    return reviews if reviews.rdd.getNumPartitions() >= tasks else reviews.repartition(tasks, "review_id")
+    tasks = parallelism(rows)
+    return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks, key)
 
 
 def row_bytes(rows: DataFrame) -> Column:

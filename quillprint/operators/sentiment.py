@@ -1,71 +1,79 @@
 """Lexicon-based sentiment of sentences, and the features that sum it up per review."""
 
+from dataclasses import dataclass
+from typing import Self
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint import schemas
 from quillprint.functions.numbers import MARGIN, helpful_rate, running_extreme, snap_to_zero
+from quillprint.functions.sentence_scores import NEGATION_FACTOR, NEGATION_PATTERN, WORD_PATTERN, sentence_scores
 from quillprint.functions.text import sentences
 
-# What counts as a word, the words that negate the next one, and the factor that a negation puts on its polarity.
-WORD_PATTERN = r"[a-z]+(?:'[a-z]+)?"
-NEGATIONS = ("no", "not", "never")
-NEGATING_SUFFIX = "n't"
-NEGATION_FACTOR = -0.5
+MAX_WORDS_IN_MEMORY = 200_000
 
 
-def sentence_rows(reviews: DataFrame) -> DataFrame:
-    """``(review_id, sentence_no, sentence)`` for every sentence, numbered from 0 in text order."""
-    return reviews.select("review_id", F.posexplode(sentences(F.col("review_text"))).alias("sentence_no", "sentence"))
+@dataclass(frozen=True)
+class Lexicon:
+    """A table of ``(word, polarity, subjectivity, intensity)``, and a copy for the tasks if it is small enough."""
 
+    table: DataFrame
+    in_memory: pa.Table | None
 
-def sentence_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(review_id, sentence_no, polarity, subjectivity)``: the means over a sentence's lexicon words, else 0."""
-    words = _scored_words(reviews.select("review_id", "review_text"), lexicon)
-    return words.where(F.col("sentence_no").isNotNull()).groupBy("review_id", "sentence_no").agg(*_sentence_means())
+    @classmethod
+    def of(cls, table: DataFrame, max_words: int = MAX_WORDS_IN_MEMORY) -> Self:
+        """Check the table's size once, for all the scoring that will be done with it."""
+        head = table.limit(max_words + 1).toArrow()
+        return cls(table, head if len(head) <= max_words else None)
 
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
+        if self.in_memory is None:
+            return reviews.join(_scores_by_join(reviews, self.table), "review_id")
+        scored = reviews.withColumn("scores", sentence_scores(F.col("review_text"), self.in_memory))
+        return scored.select(*reviews.columns, "scores.*")
 
-def with_sentence_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Replace ``review_text`` by the arrays ``polarities`` and ``subjectivities``, in sentence order.
 
-    Only scores are shuffled, once; the texts stay where they were read. The other columns must be flat.
-    """
-    keys = [name for name in reviews.columns if name != "review_text"]
-    words = _scored_words(reviews, lexicon).repartition("review_id")
-    per_sentence = words.groupBy(*keys, "sentence_no").agg(*_sentence_means())
-    scored = F.when(F.col("sentence_no").isNotNull(), F.struct("sentence_no", "polarity", "subjectivity"))
-    per_review = per_sentence.groupBy(*keys).agg(F.sort_array(F.collect_list(scored)).alias("scored"))
-    return per_review.select(
-        *keys, F.col("scored.polarity").alias("polarities"), F.col("scored.subjectivity").alias("subjectivities")
-    )
+def sentence_rows(reviews: DataFrame) -> DataFrame:
+    """``(review_id, sentence_no, sentence)`` for every sentence, numbered from 0 in text order."""
+    return reviews.select("review_id", F.posexplode(sentences(F.col("review_text"))).alias("sentence_no", "sentence"))
+
 
+def scored_sentences(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``(review_id, sentence_no, polarity, subjectivity)`` for every sentence."""
+    pairs = F.posexplode(F.arrays_zip("polarities", "subjectivities")).alias("sentence_no", "pair")
+    exploded = lexicon.score(reviews).select("review_id", pairs).select("review_id", "sentence_no", "pair.*")
+    return exploded.toDF("review_id", "sentence_no", "polarity", "subjectivity")
 
-def summarize_sentiment(scored: DataFrame) -> DataFrame:
-    """Replace ``polarities`` and ``subjectivities`` by the eight sentiment features; all 0 without sentences."""
+
+def with_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``helpful_rate`` and the eight sentiment features, which are all 0 for a review without sentences."""
     zero = F.lit(0.0)
-    features = {"max_min_or_max_polarity": running_extreme(F.col("polarities"))}
+    features = {
+        "helpful_rate": helpful_rate(F.col("helpful")),
+        "max_min_or_max_polarity": running_extreme(F.col("polarities")),
+    }
+    derived = {"magnitude_polarity": F.abs("max_min_or_max_polarity")}
     for name, values in (("polarity", "polarities"), ("subjectivity", "subjectivities")):
-        mean = F.aggregate(values, zero, lambda total, value: total + value) / F.greatest(F.size(values), F.lit(1))
         features[f"min_{name}"] = F.coalesce(F.array_min(values), zero)
         features[f"max_{name}"] = F.coalesce(F.array_max(values), zero)
-        features[f"avg_{name}"] = snap_to_zero(mean)
-    summary = scored.withColumns(features).withColumn("magnitude_polarity", F.abs("max_min_or_max_polarity"))
-    return summary.drop("polarities", "subjectivities")
+        features[f"avg_{name}"] = F.aggregate(values, zero, lambda a, b: a + b) / F.greatest(F.size(values), F.lit(1))
+        derived[f"avg_{name}"] = snap_to_zero(F.col(f"avg_{name}"))
+    return lexicon.score(reviews).withColumns(features).withColumns(derived).drop("polarities", "subjectivities")
 
 
-def review_features(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def review_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One feature row per review: id, author, helpful rate, stars and the eight sentiment features."""
-    rated = reviews.select(
-        "review_id", "reviewer_id", "stars", helpful_rate(F.col("helpful")).alias("helpful_rate"), "review_text"
-    )
-    return summarize_sentiment(with_sentence_scores(rated, lexicon)).select(*schemas.SCORED_REVIEW.names)
+    return with_features(reviews, lexicon).select(*schemas.SCORED_REVIEW.names)
 
 
-def strongest_polarity(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def strongest_polarity(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each review's earliest sentence of greatest absolute polarity, and whether the running extreme misses it."""
-    scored = with_sentence_scores(reviews.select("review_id", "review_text"), lexicon)
     sizes = F.transform("polarities", lambda polarity: F.abs(polarity))
-    located = scored.withColumn("sentence_no", (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int"))
+    position = (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
+    located = lexicon.score(reviews).withColumn("sentence_no", position)
     extreme = F.coalesce(F.get("polarities", F.col("sentence_no")), F.lit(0.0))
     return located.select(
         "review_id",
@@ -76,57 +84,39 @@ def strongest_polarity(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _sentence_means() -> list[Column]:
-    return [F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in ("polarity", "subjectivity")]
-
+def _scores_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The result of ``sentence_scores`` per review id for a lexicon of any size, by joining every word with it."""
+    intensifiers = lexicon.where(F.col("intensity").isNotNull()).select(F.col("word").alias("previous"), "intensity")
+    words = _words_in_context(reviews).join(lexicon.drop("intensity"), "word", "left")
+    words = words.join(intensifiers, "previous", "left")
 
-def _scored_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per lexicon word in a sentence, with its scores after intensifiers and negation.
+    def intensified(score: Column, lowest: float) -> Column:
+        clamped = F.greatest(F.least(score * F.coalesce("intensity", F.lit(1.0)), F.lit(1.0)), F.lit(lowest))
+        return F.when(F.col("polarity").isNotNull(), clamped)
 
-    The first word of a sentence stays too, with null scores, so that neutral sentences and empty reviews keep a row.
-    The joins carry no hint: Spark broadcasts the lexicon because its files are small, and shuffles if they are not.
-    """
-    keys = [name for name in reviews.columns if name != "review_text"]
-    scores = lexicon.where(F.col("polarity").isNotNull()).select("word", "polarity", "subjectivity")
-    intensifiers = lexicon.where(F.col("intensity").isNotNull()).select(F.col("word").alias("previous"), "intensity")
-    is_scored = F.col("polarity").isNotNull()
-    hits = (
-        _words_in_context(reviews, keys)
-        .join(scores, "word", "left")
-        .where(is_scored | F.col("opens_sentence"))
-        .join(intensifiers, "previous", "left")
+    negated = F.col("previous").rlike(NEGATION_PATTERN) | (
+        F.col("intensity").isNotNull() & F.col("before_previous").rlike(NEGATION_PATTERN)
     )
-
-    factor = F.coalesce("intensity", F.lit(1.0))
-    negated = _negates(F.col("previous")) | (F.col("intensity").isNotNull() & _negates(F.col("before_previous")))
-    polarity = _clamp(F.col("polarity") * factor, -1.0) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-    subjectivity = _clamp(F.coalesce("subjectivity", F.lit(0.0)) * factor, 0.0)
-    return hits.select(
-        *keys,
-        "sentence_no",
-        F.when(is_scored, polarity).alias("polarity"),
-        F.when(is_scored, subjectivity).alias("subjectivity"),
+    polarity = intensified(F.col("polarity"), -1.0) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+    subjectivity = intensified(F.coalesce("subjectivity", F.lit(0.0)), 0.0)
+    per_sentence = words.groupBy("review_id", "sentence_no").agg(
+        F.coalesce(F.avg(polarity), F.lit(0.0)).alias("polarities"),
+        F.coalesce(F.avg(subjectivity), F.lit(0.0)).alias("subjectivities"),
     )
+    sentence = F.when(F.col("sentence_no").isNotNull(), F.struct("sentence_no", "polarities", "subjectivities"))
+    per_review = per_sentence.groupBy("review_id").agg(F.sort_array(F.collect_list(sentence)).alias("sentences"))
+    return per_review.select("review_id", "sentences.polarities", "sentences.subjectivities")
 
 
-def _words_in_context(reviews: DataFrame, keys: list[str]) -> DataFrame:
-    """Every word with the two before it, taken from the sentence's own array so that no window is needed."""
-    cut = reviews.select(*keys, F.posexplode_outer(sentences(F.lower("review_text"))).alias("sentence_no", "sentence"))
-    split = cut.select(*keys, "sentence_no", F.regexp_extract_all("sentence", F.lit(WORD_PATTERN), 0).alias("words"))
-    position = F.col("position")
+def _words_in_context(reviews: DataFrame) -> DataFrame:
+    """Every word with the two before it. Sentences without words and reviews without sentences keep a null row."""
+    numbered = F.posexplode_outer(sentences(F.lower("review_text"))).alias("sentence_no", "sentence")
+    cut = reviews.select("review_id", numbered)
+    split = cut.withColumn("words", F.regexp_extract_all("sentence", F.lit(WORD_PATTERN), 0))
     return split.select("*", F.posexplode_outer("words").alias("position", "word")).select(
-        *keys,
+        "review_id",
         "sentence_no",
         "word",
-        F.get("words", position - 1).alias("previous"),
-        F.get("words", position - 2).alias("before_previous"),
-        (position.isNull() | (position == 0)).alias("opens_sentence"),
+        F.get("words", F.col("position") - 1).alias("previous"),
+        F.get("words", F.col("position") - 2).alias("before_previous"),
     )
-
-
-def _negates(word: Column) -> Column:
-    return word.isin(*NEGATIONS) | word.endswith(NEGATING_SUFFIX)
-
-
-def _clamp(score: Column, lowest: float) -> Column:
-    return F.greatest(F.least(score, F.lit(1.0)), F.lit(lowest))

@@ -13,6 +13,7 @@ from quillprint.models.logistic import SENTIMENT_AND_TFIDF, SENTIMENT_ONLY
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule
 from quillprint.operators.examples import narrow
 from quillprint.operators.partitioning import spread
+from quillprint.operators.sentiment import Lexicon
 from quillprint.operators.splits import DEFAULT_SPLIT, SplitRule
 from quillprint.operators.vocabulary import Vocabulary
 from quillprint.plans.cohort import export_cohort, fill_cohort_table
@@ -40,7 +41,7 @@ class ReconciliationError(RuntimeError):
 def identify_authors(
     spark: SparkSession,
     dump: str,
-    lexicon: DataFrame,
+    lexicon: Lexicon,
     terms: TermRule,
     output: str,
     cohort: CohortRule = DEFAULT_COHORT,
@@ -74,7 +75,7 @@ class _Run:
 
     spark: SparkSession
     dump: str
-    lexicon: DataFrame
+    lexicon: Lexicon
     terms: TermRule
     output: str
     cohort: CohortRule
@@ -85,7 +86,7 @@ class _Run:
         return Folder(self.spark, self.output)
 
     def fingerprint(self) -> str:
-        files = sorted(self.spark.read.text(self.dump).inputFiles()), sorted(self.lexicon.inputFiles())
+        files = sorted(self.spark.read.text(self.dump).inputFiles()), sorted(self.lexicon.table.inputFiles())
         rules = sorted(self.terms.stop_words), self.terms.min_length, self.cohort, self.split
         return hashlib.sha256(repr((files, rules)).encode()).hexdigest()
 

@@ -11,7 +11,7 @@ from quillprint.concurrency import run_together
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators.edits import latest_edits, signed_texts, term_stat_changes, unapplied_edits
 from quillprint.operators.partitioning import broadcast_if_small, spread
-from quillprint.operators.sentiment import review_features
+from quillprint.operators.sentiment import Lexicon, review_features
 from quillprint.operators.terms import term_stats, with_terms
 from quillprint.operators.tfidf import plain_idf
 from quillprint.schemas import SCORED_REVIEW, TERM_STATS
@@ -21,7 +21,7 @@ from quillprint.sources.workspace import materialize
 _EDIT_ORDER = ("review_id", "edited_at", "edit_id")
 
 
-def store_features(reviews: DataFrame, lexicon: DataFrame, location: str) -> StoredTable:
+def store_features(reviews: DataFrame, lexicon: Lexicon, location: str) -> StoredTable:
     """Score all reviews into a new stored table. A table that is already filled is returned as it is."""
     table = StoredTable.create(reviews.sparkSession, location, SCORED_REVIEW, key=["review_id"])
     if table.version == 0:
@@ -29,7 +29,7 @@ def store_features(reviews: DataFrame, lexicon: DataFrame, location: str) -> Sto
     return table
 
 
-def refresh_features(table: StoredTable, edits: DataFrame, lexicon: DataFrame) -> None:
+def refresh_features(table: StoredTable, edits: DataFrame, lexicon: Lexicon) -> None:
     """Score the edited and added reviews again, and delete the withdrawn ones, in one commit."""
     applied = table.noted_rows("applied_edits", edits.select(*_EDIT_ORDER).schema)
     winners = materialize(unapplied_edits(edits, applied))

@@ -8,6 +8,7 @@ from quillprint.functions.term_counts import TermRule
 from quillprint.operators import examples
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule
 from quillprint.operators.partitioning import spread
+from quillprint.operators.sentiment import Lexicon
 from quillprint.operators.terms import cohort_term_rule, corpus_term_rule, with_terms
 from quillprint.operators.vocabulary import Vocabulary
 from quillprint.sources.tables import read_table
@@ -28,6 +29,14 @@ class Inputs:
         """All reviews, spread over the cores for work on their texts."""
         return spread(self.table("reviews"))
 
+    def lines(self, name: str) -> DataFrame:
+        """A table of text lines, spread over the cores for parsing."""
+        return spread(self.table(name), "line_no")
+
+    def lexicon(self) -> Lexicon:
+        """The sentiment lexicon."""
+        return Lexicon.of(self.table("lexicon"))
+
     def corpus_terms(self) -> TermRule:
         """What counts as a term in whole-corpus jobs."""
         return corpus_term_rule(self.table("stop_words"))
@@ -46,7 +55,7 @@ class Inputs:
 
     def cohort_examples(self, rule: CohortRule = DEFAULT_COHORT) -> DataFrame:
         """The cohort's reviews with their features and ``terms``."""
-        return examples.cohort_examples(self.table("reviews"), self.table("lexicon"), self.cohort_terms(), rule)
+        return examples.cohort_examples(self.table("reviews"), self.lexicon(), self.cohort_terms(), rule)
 
     def cohort_vectors(self) -> tuple[DataFrame, Vocabulary]:
         """The cohort's reviews with their ``tfidf`` vectors, and the vocabulary fitted on all of them."""

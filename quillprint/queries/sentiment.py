@@ -17,19 +17,19 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence's polarity and subjectivity by the lexicon, with intensifiers and negation applied."""
     inputs = Inputs(spark, data_dir)
-    return sentiment.sentence_scores(inputs.texts(), inputs.table("lexicon"))
+    return sentiment.scored_sentences(inputs.texts(), inputs.lexicon())
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's feature row: its stars, helpful rate and eight statistics of its sentences' sentiment."""
     inputs = Inputs(spark, data_dir)
-    return sentiment.review_features(inputs.texts(), inputs.table("lexicon"))
+    return sentiment.review_features(inputs.texts(), inputs.lexicon())
 
 
 def extreme_polarity_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's truly strongest sentence polarity, flagged where the order-dependent feature misses it."""
     inputs = Inputs(spark, data_dir)
-    return sentiment.strongest_polarity(inputs.texts(), inputs.table("lexicon"))
+    return sentiment.strongest_polarity(inputs.texts(), inputs.lexicon())
 
 
 def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_edited_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows after the review edits, for which only the edited reviews are scored again."""
     inputs = Inputs(spark, data_dir)
-    lexicon = inputs.table("lexicon")
+    lexicon = inputs.lexicon()
     table = store_features(inputs.table("reviews"), lexicon, new_folder(spark, "review-features"))
     refresh_features(table, inputs.table("review_edits"), lexicon)
     return table.read()

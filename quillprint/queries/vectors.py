@@ -6,8 +6,8 @@ from quillprint.operators.feature_selection import qualified_feature_stats
 from quillprint.operators.quarantine import accepted_records, mark_superseded
 from quillprint.operators.tfidf import vector_entries
 from quillprint.plans.vectors import write_restricted_vectors
+from quillprint.queries.inputs import Inputs
 from quillprint.sources.keyed_vectors import check_vector_lines, read_keyed_vectors
-from quillprint.sources.tables import read_table
 from quillprint.sources.workspace import materialize, new_folder
 
 
@@ -24,5 +24,5 @@ def restrict_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = materialize(check_vector_lines(read_table(spark, data_dir, "vector_lines")).drop("line"))
+    checked = materialize(check_vector_lines(Inputs(spark, data_dir).lines("vector_lines")).drop("line"))
     return accepted_records(mark_superseded(checked))

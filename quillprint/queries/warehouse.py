@@ -8,6 +8,7 @@ from quillprint.operators.constraints import constraint_violations
 from quillprint.operators.partitioning import broadcast_if_small
 from quillprint.plans import features
 from quillprint.plans.cohort import export_cohort, fill_cohort_table
+from quillprint.queries.inputs import Inputs
 from quillprint.schemas import FEATURE_TABLE
 from quillprint.sources.catalog import table_name
 from quillprint.sources.csv_files import read_csv
@@ -17,7 +18,7 @@ from quillprint.sources.workspace import materialize, new_folder
 
 def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dump file, how many lines an ingest would accept, and why it would reject the others."""
-    return dumps.audit(dumps.check_dump_lines(read_table(spark, data_dir, "dump_lines")))
+    return dumps.audit(dumps.check_dump_lines(Inputs(spark, data_dir).lines("dump_lines")))
 
 
 def check_feature_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def merge_feature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "merged-features")
     table = features.feature_table(spark, f"{output}/table")
     table.append(read_table(spark, data_dir, "stored_features"))
-    batch = materialize(features.check_feature_lines(read_table(spark, data_dir, "feature_lines")))
+    batch = materialize(features.check_feature_lines(Inputs(spark, data_dir).lines("feature_lines")))
     outcomes = features.merge_feature_lines(table, batch, f"{output}/quarantine")
     return table.read().join(broadcast_if_small(outcomes), "review_id", "left").fillna({"outcome": "kept"})
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from quillprint.models.logistic import AuthorModel
 from quillprint.operators.evaluation import author_tallies, macro_scores
 from quillprint.operators.partitioning import spread
+from quillprint.operators.sentiment import Lexicon
 from quillprint.plans.training import attribute, read_training_ids
 from quillprint.schemas import NUMBERED_REVIEW
 from quillprint.sources.stored_table import StoredTable
@@ -28,7 +29,7 @@ def prediction_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def start_attribution(
-    reviews: DataFrame, model_location: str, lexicon: DataFrame, location: str, interval: str | None = None
+    reviews: DataFrame, model_location: str, lexicon: Lexicon, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a saved text model's prediction for every arriving review that it was not trained on."""
     spark = reviews.sparkSession

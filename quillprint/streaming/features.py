@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators.constraints import check_scored_reviews
 from quillprint.operators.partitioning import spread
-from quillprint.operators.sentiment import review_features
+from quillprint.operators.sentiment import Lexicon, review_features
 from quillprint.operators.terms import term_stats, with_terms
 from quillprint.plans.features import feature_table
 from quillprint.plans.refresh import term_stats_table
@@ -20,7 +20,7 @@ from quillprint.streaming.batches import BatchGuard, start, start_stateful
 _EVERY_REVIEW = ""
 
 
-def start_scoring(reviews: DataFrame, lexicon: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_scoring(reviews: DataFrame, lexicon: Lexicon, location: str, interval: str | None = None) -> StreamingQuery:
     """Append the features of arriving reviews to the feature table at a location.
 
     Reviews without an author or without whole stars go to the table's ``quarantine`` folder instead.
