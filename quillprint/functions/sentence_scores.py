@@ -19,6 +19,8 @@ WORD_PATTERN = r"[a-z]+(?:'[a-z]+)?"
 NEGATION_PATTERN = r"^(no|not|never)$|n't$"
 NEGATION_FACTOR = -0.5
 
+SENTENCE_SCORES_TYPE = "struct<polarities:array<double>,subjectivities:array<double>>"
+
 
 def sentence_scores(text: Column, lexicon: pa.Table) -> Column:
     """A struct of the arrays ``polarities`` and ``subjectivities``, with one element per sentence of the text."""
@@ -32,7 +34,7 @@ def sentence_scores(text: Column, lexicon: pa.Table) -> Column:
         arrays = [pa.ListArray.from_arrays(starts, values) for values in means]
         return pa.StructArray.from_arrays(arrays, ["polarities", "subjectivities"])
 
-    return F.arrow_udf(score_sentences, "struct<polarities:array<double>,subjectivities:array<double>>")(text)
+    return F.arrow_udf(score_sentences, SENTENCE_SCORES_TYPE)(text)
 
 
 def _mean_scores(sentences: pa.Array, lexicon: pa.Table) -> list[np.ndarray]:

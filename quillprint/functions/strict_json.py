@@ -1,28 +1,32 @@
-"""Strict JSON decoding on top of Spark's variant type.
+"""Strict JSON decoding.
 
 Spark's JSON reader is lenient: it turns numbers into strings, ignores text after the object, and cannot tell a
-missing key from a null. Deciding which lines to reject needs all three distinctions, and a variant keeps them.
+missing key from a null. Deciding which lines to reject needs all three distinctions. Reading values as variants keeps
+the first and the last, and ``with_object`` restores the second.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillprint.functions.numbers import whole_number
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one strict JSON object, else null.
+def with_object(rows: DataFrame, text: Column, ddl: str) -> DataFrame:
+    """Add ``object``: the text decoded as the type ``ddl`` if it is exactly one strict JSON object, else null.
 
-    The parser stops after the first value. To notice trailing text, the object is parsed as the head of an array
-    whose second element must turn out to be the text's own hash, which the text cannot supply itself.
+    The parser stops after the first value. To notice anything that follows it, the text is parsed as the first member
+    of an enclosing object whose second key must turn out to be the text's hash, which the text cannot supply itself.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_variant_get(F.get(intact, 0), "$[0]", "variant"))
+    seal = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit('{"members":{"object":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    parsed = rows.withColumn("object", F.from_json(enclosed, f"members map<string,{ddl}>, corrupt string", _STRICT))
+    members = F.col("object.members")
+    is_object = text.rlike(r"\A[ \t\r\n]*\{") & F.col("object.corrupt").isNull()
+    return parsed.withColumn("object", F.when(is_object & (F.get(F.map_keys(members), 1) == seal), members["object"]))
 
 
 def key_path(key: str) -> str:
@@ -30,36 +34,37 @@ def key_path(key: str) -> str:
     return f"$['{key}']"
 
 
-def member(record: Column, key: str) -> Column:
-    """The variant under a top-level key. It is SQL null only if the key is missing."""
-    return F.try_variant_get(record, key_path(key), "variant")
-
-
 def typed(value: Column, data_type: T.DataType) -> Column:
     """The variant as a string, a double, a bigint or an array of ints; null if its JSON type is another."""
     json_type = F.schema_of_variant(value)
-    decoded = F.try_variant_get(value, "$", data_type.simpleString())
+    decoded = value.try_cast(data_type.simpleString())
     match data_type:
         case T.StringType():
             fits = json_type == "STRING"
         case T.LongType():
             fits = json_type == "BIGINT"
         case T.DoubleType():
-            fits = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+            fits = F.substring_index(json_type, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
         case T.ArrayType(elementType=T.IntegerType()):
-            no_overflow = decoded == F.try_variant_get(value, "$", "array<bigint>")
-            fits = json_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>") & no_overflow
+            fits = json_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>") & (decoded == value.try_cast("array<bigint>"))
         case _:
             raise ValueError(f"cannot decode JSON as {data_type.simpleString()}")
     return F.when(fits, decoded)
 
 
-def number_from_text(text: Column, data_type: T.DataType) -> Column:
-    """The text of a finite JSON number as a double or as a whole number that fits its type; else null."""
-    number = text.try_cast("double")
-    is_number = text.rlike(_JSON_NUMBER) & (F.abs(number) < float("inf"))
+def numbers_from_texts(texts: Column, data_type: T.DataType) -> Column:
+    """An array of texts as doubles, or as whole numbers that fit their type; null where one is no finite JSON number."""
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
     if isinstance(data_type, T.DoubleType):
-        return F.when(is_number, number)
-    # A decimal keeps all the digits of a 64-bit id; the double notices fractions too small for the decimal.
-    whole = whole_number(text.try_cast("decimal(38,18)"), data_type.simpleString())
-    return F.when(is_number & (whole == number), whole)
+        return F.transform(numbers, lambda number: F.when(is_finite(number), number))
+
+    def whole(text: Column, number: Column) -> Column:
+        """The decimal keeps all the digits of a 64-bit id; the double notices fractions too small for the decimal."""
+        return F.when(F.rint(number) == number, whole_number(text.try_cast("decimal(38,18)"), data_type.simpleString()))
+
+    return F.zip_with(texts, numbers, whole)
+
+
+def is_finite(number: Column) -> Column:
+    """JSON has no infinity, but a number such as ``1e999`` overflows into one."""
+    return F.abs(number) < float("inf")

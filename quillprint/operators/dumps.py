@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from quillprint.functions.strict_json import member, parse_object, typed
+from quillprint.functions.strict_json import typed, with_object
 from quillprint.schemas import DUMP_KEYS, NUMBERED_REVIEW, RAW_REVIEW
 
 REQUIRED_FIELDS = NUMBERED_REVIEW.fields[1:]
@@ -20,12 +21,10 @@ def check_dump_lines(lines: DataFrame) -> DataFrame:
     The reason is the first that fits of ``blank``, ``malformed``, ``missing_key`` and ``wrong_type``. A null value is
     present and well typed. The text of an accepted line is dropped, since only its record is needed from here on.
     """
-    members = {field.name: member(F.col("object"), DUMP_KEYS[field.name]) for field in REQUIRED_FIELDS}
-    record = F.struct(*(typed(F.col(field.name), field.dataType).alias(field.name) for field in REQUIRED_FIELDS))
-    decoded = lines.withColumn("object", parse_object(F.col("line"))).withColumns(members).withColumn("record", record)
-
-    missing = [F.col(name).isNull() for name in members]
-    mistyped = [F.col("record")[name].isNull() & ~F.is_variant_null(name) for name in members]
+    decoded = _decode(lines, REQUIRED_FIELDS)
+    members = {field.name: F.col("object")[DUMP_KEYS[field.name]] for field in REQUIRED_FIELDS}
+    missing = [member.isNull() for member in members.values()]
+    mistyped = [F.col("record")[name].isNull() & ~F.is_variant_null(member) for name, member in members.items()]
     reason = (
         F.when(is_blank(F.col("line")), "blank")
         .when(F.col("object").isNull(), "malformed")
@@ -44,10 +43,9 @@ def numbered_reviews(checked: DataFrame, first_id: int = 0) -> DataFrame:
 
 def raw_reviews(lines: DataFrame) -> DataFrame:
     """All nine fields of every line that is a JSON object. A missing or mistyped field is null; the record stays."""
-    # Coming out of a generator, the object is parsed once; as a plain column, the filter would parse it again.
-    objects = lines.select(F.explode(F.array(parse_object(F.col("line")))).alias("object"))
-    fields = [typed(member(F.col("object"), DUMP_KEYS[f.name]), f.dataType).alias(f.name) for f in RAW_REVIEW]
-    return objects.where(F.col("object").isNotNull()).select(*fields)
+    # Coming out of a generator, the record is decoded once; a plain filter would be pushed down and decode it again.
+    records = F.explode(F.array(F.when(F.col("object").isNotNull(), F.col("record")))).alias("record")
+    return _decode(lines, RAW_REVIEW.fields).select(records).where(F.col("record").isNotNull()).select("record.*")
 
 
 def audit(checked: DataFrame) -> DataFrame:
@@ -56,3 +54,10 @@ def audit(checked: DataFrame) -> DataFrame:
     return checked.groupBy("file_name", status).agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
+
+
+def _decode(lines: DataFrame, fields: list[StructField]) -> DataFrame:
+    """Add ``object``, holding a variant under each field's key unless that is missing, and the typed ``record``."""
+    declared = ",".join(f"{DUMP_KEYS[field.name]}:variant" for field in fields)
+    values = [typed(F.col("object")[DUMP_KEYS[field.name]], field.dataType).alias(field.name) for field in fields]
+    return with_object(lines, F.col("line"), f"struct<{declared}>").withColumn("record", F.struct(*values))

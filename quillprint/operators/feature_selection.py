@@ -68,7 +68,7 @@ def restrict(vectors: DataFrame, features: DataFrame) -> DataFrame:
     marked = entries.join(broadcast_if_small(features.withColumn("wanted", F.lit(True))), "feature", "left")
     needed = marked.where(F.col("wanted") | (F.coalesce("position", F.lit(0)) == 0))
     kept = F.collect_list(F.when(F.col("wanted"), F.struct("feature", "score")))
-    return needed.groupBy("review_id").agg(F.map_from_entries(F.sort_array(kept)).alias("scores"))
+    return needed.groupBy("review_id").agg(F.map_from_entries(kept).alias("scores"))
 
 
 def densify(vectors: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from quillprint.functions.quoting import quoted, string_array, string_literal
-from quillprint.functions.strict_json import key_path, number_from_text, parse_object, typed
+from quillprint.functions.strict_json import key_path, numbers_from_texts, typed, with_object
 from quillprint.operators.dumps import is_blank
 from quillprint.sources.json_lines import json_key
 
@@ -43,13 +43,15 @@ def check_mapped_lines(lines: DataFrame, schema: StructType, paths: Sequence[str
         .otherwise(F.concat(F.lit("unusable "), F.coalesce(*unusable)))
     )
     record = F.expr(f"struct({', '.join(cells[name] for name in schema.names)})")
-    decoded = lines.withColumn("object", parse_object(F.col("line"))).withColumns(arrays)
+    decoded = with_object(lines, F.col("line"), "variant").withColumns(arrays)
     return decoded.select(*lines.columns, record.alias("record"), reason.alias("reason"))
 
 
 def _values_at(paths: list[str], data_type: DataType) -> Column:
-    lookups = ", ".join(f"try_variant_get(object, {string_literal(path)}, 'variant')" for path in paths)
-    values = F.expr(f"array({lookups})")
+    def read_as(ddl: str) -> Column:
+        lookups = ", ".join(f"try_variant_get(object, {string_literal(path)}, '{ddl}')" for path in paths)
+        return F.expr(f"array({lookups})")
+
     if isinstance(data_type, StringType):
-        return F.transform(values, lambda value: typed(value, data_type))
-    return F.transform(values.cast("array<string>"), lambda text: number_from_text(text, data_type))
+        return F.transform(read_as("variant"), lambda value: typed(value, data_type))
+    return numbers_from_texts(read_as("string"), data_type)

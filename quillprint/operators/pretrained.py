@@ -1,0 +1,43 @@
+"""Sentence sentiment from a pretrained analyser, in place of a lexicon table."""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillprint.functions.sentence_scores import SENTENCE_SCORES_TYPE
+
+# Takes a text and gives the polarity and subjectivity of each of its sentences.
+Analyser = Callable[[str], Iterable[tuple[float, float]]]
+
+
+def textblob_analyser() -> Analyser:
+    """The English sentence splitter and analyser of the optional package ``textblob``."""
+    try:
+        from textblob import TextBlob
+    except ImportError as error:
+        raise ImportError("install textblob and its corpora on the executors, or score with a lexicon") from error
+    return lambda text: [sentence.sentiment[:2] for sentence in TextBlob(text).sentences]
+
+
+@dataclass(frozen=True)
+class PretrainedScorer:
+    """A ``SentenceScorer`` that loads its analyser once per task."""
+
+    load_analyser: Callable[[], Analyser] = textblob_analyser
+
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
+        load_analyser = self.load_analyser
+
+        def analyse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            analyse = load_analyser()
+            for texts in batches:
+                scores = [list(analyse(text)) for text in texts.fill_null("").to_pylist()]
+                arrays = [pa.array([[s[i] for s in review] for review in scores], pa.list_(pa.float64())) for i in (0, 1)]
+                yield pa.StructArray.from_arrays(arrays, ["polarities", "subjectivities"])
+
+        scored = reviews.withColumn("scores", F.arrow_udf(analyse_batches, SENTENCE_SCORES_TYPE)("review_text"))
+        return scored.select(*reviews.columns, "scores.*")

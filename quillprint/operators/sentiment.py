@@ -1,7 +1,7 @@
 """Lexicon-based sentiment of sentences, and the features that sum it up per review."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,13 @@ from quillprint.functions.text import sentences
 MAX_WORDS_IN_MEMORY = 200_000
 
 
+class SentenceScorer(Protocol):
+    """A source of sentence sentiment: a ``Lexicon``, or a ``pretrained.PretrainedScorer``."""
+
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """A table of ``(word, polarity, subjectivity, intensity)``, and a copy for the tasks if it is small enough."""
@@ -29,7 +36,7 @@ class Lexicon:
         return cls(table, head if len(head) <= max_words else None)
 
     def score(self, reviews: DataFrame) -> DataFrame:
-        """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
+        """Score each review within its row, or through a join if the lexicon is too large for that."""
         if self.in_memory is None:
             return reviews.join(_scores_by_join(reviews, self.table), "review_id")
         scored = reviews.withColumn("scores", sentence_scores(F.col("review_text"), self.in_memory))
@@ -41,14 +48,14 @@ def sentence_rows(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", F.posexplode(sentences(F.col("review_text"))).alias("sentence_no", "sentence"))
 
 
-def scored_sentences(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+def scored_sentences(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """``(review_id, sentence_no, polarity, subjectivity)`` for every sentence."""
     pairs = F.posexplode(F.arrays_zip("polarities", "subjectivities")).alias("sentence_no", "pair")
-    exploded = lexicon.score(reviews).select("review_id", pairs).select("review_id", "sentence_no", "pair.*")
+    exploded = scorer.score(reviews).select("review_id", pairs).select("review_id", "sentence_no", "pair.*")
     return exploded.toDF("review_id", "sentence_no", "polarity", "subjectivity")
 
 
-def with_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """Add ``helpful_rate`` and the eight sentiment features, which are all 0 for a review without sentences."""
     zero = F.lit(0.0)
     features = {
@@ -61,19 +68,19 @@ def with_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
         features[f"max_{name}"] = F.coalesce(F.array_max(values), zero)
         features[f"avg_{name}"] = F.aggregate(values, zero, lambda a, b: a + b) / F.greatest(F.size(values), F.lit(1))
         derived[f"avg_{name}"] = snap_to_zero(F.col(f"avg_{name}"))
-    return lexicon.score(reviews).withColumns(features).withColumns(derived).drop("polarities", "subjectivities")
+    return scorer.score(reviews).withColumns(features).withColumns(derived).drop("polarities", "subjectivities")
 
 
-def review_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+def review_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """One feature row per review: id, author, helpful rate, stars and the eight sentiment features."""
     return with_features(reviews, lexicon).select(*schemas.SCORED_REVIEW.names)
 
 
-def strongest_polarity(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+def strongest_polarity(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """Each review's earliest sentence of greatest absolute polarity, and whether the running extreme misses it."""
     sizes = F.transform("polarities", lambda polarity: F.abs(polarity))
     position = (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
-    located = lexicon.score(reviews).withColumn("sentence_no", position)
+    located = scorer.score(reviews).withColumn("sentence_no", position)
     extreme = F.coalesce(F.get("polarities", F.col("sentence_no")), F.lit(0.0))
     return located.select(
         "review_id",

@@ -1,6 +1,9 @@
 """From review texts to postings and corpus-wide term statistics."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.term_counts import TermRule, term_counts
@@ -34,16 +37,16 @@ def with_terms(reviews: DataFrame, rule: TermRule) -> DataFrame:
     return reviews.withColumn("terms", term_counts(F.col("review_text"), rule))
 
 
-def postings(documents: DataFrame, *keep: str | Column) -> DataFrame:
+def postings(documents: DataFrame, *keep: str) -> DataFrame:
     """One row ``(*keep, term, n)`` per document and distinct term."""
     # For an inner generator Spark adds a test for empty arrays, which would count the terms a second time.
     return documents.select(*keep, F.inline_outer("terms")).where(F.col("term").isNotNull())
 
 
-def postings_with_length(documents: DataFrame) -> DataFrame:
-    """``(review_id, doc_len, term, n)``, where ``doc_len`` is the review's number of term occurrences."""
+def postings_with_length(documents: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, doc_len, term, n)``, where ``doc_len`` is the document's number of term occurrences."""
     length = F.aggregate(F.col("terms.n"), F.lit(0).cast("long"), lambda total, n: total + n)
-    return postings(documents.withColumn("doc_len", length), "review_id", "doc_len")
+    return postings(documents.withColumn("doc_len", length), *keep, "doc_len")
 
 
 def term_stats(documents: DataFrame) -> DataFrame:
@@ -51,23 +54,38 @@ def term_stats(documents: DataFrame) -> DataFrame:
     return postings(documents).groupBy("term").agg(F.sum("n").alias("total"), F.count("*").alias("df"))
 
 
-def with_document_frequency(term_rows: DataFrame, stats: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Add ``df`` from the term statistics to rows with a ``term``, without a hot key in any shuffle.
+@dataclass(frozen=True)
+class DocumentFrequencies:
+    """A corpus's ``(term, df)`` table, prepared for joins that have no hot key in any shuffle.
 
-    Statistics within ``max_bytes`` are broadcast whole. Of larger ones only the frequent terms are: they cover most
-    rows and all hot keys, and only rows of the remaining terms are shuffled. The cut is the corpus's posting bytes
-    over ``max_bytes``, because the terms that occur more often than that cannot together exceed ``max_bytes``.
+    A small table is broadcast whole. Of a larger one only the terms with a ``df`` above ``cut`` are: they cover most
+    postings and all hot keys, and only the postings of the remaining terms are shuffled.
     """
-    frequencies = materialize(stats.select("term", "df"))
-    size = row_bytes(frequencies)
-    table_bytes, posting_bytes = frequencies.agg(F.sum(size), F.sum(size * F.col("df"))).first()
-    if (table_bytes or 0) <= max_bytes:
-        return term_rows.join(F.broadcast(frequencies), "term")
-
-    is_frequent = F.col("df") > posting_bytes / max_bytes
-    frequent = F.broadcast(frequencies.where(is_frequent))
-    rare_rows = term_rows.join(frequent, "term", "left_anti").join(frequencies.where(~is_frequent), "term")
-    return term_rows.join(frequent, "term").unionByName(rare_rows)
+
+    table: DataFrame
+    n_docs: int
+    cut: float | None
+
+    @classmethod
+    def of(cls, stats: DataFrame, n_docs: int, max_bytes: int = BROADCAST_BYTES) -> Self:
+        """Store and measure the term statistics of a corpus of ``n_docs`` documents.
+
+        The cut is the bytes of all postings over ``max_bytes``: the terms that occur more often than that cannot
+        together be larger than ``max_bytes``.
+        """
+        table = materialize(stats.select("term", "df"))
+        size = row_bytes(table)
+        table_bytes, posting_bytes = table.agg(F.sum(size), F.sum(size * F.col("df"))).first()
+        return cls(table, n_docs, None if (table_bytes or 0) <= max_bytes else posting_bytes / max_bytes)
+
+    def attach(self, term_rows: DataFrame) -> DataFrame:
+        """Add ``df`` to rows with a ``term``, dropping those whose term is not in the table."""
+        if self.cut is None:
+            return term_rows.join(F.broadcast(self.table), "term")
+        is_frequent = F.col("df") > self.cut
+        frequent = F.broadcast(self.table.where(is_frequent))
+        rare_rows = term_rows.join(frequent, "term", "left_anti").join(self.table.where(~is_frequent), "term")
+        return term_rows.join(frequent, "term").unionByName(rare_rows)
 
 
 def mask_usage(reviews: DataFrame) -> DataFrame:

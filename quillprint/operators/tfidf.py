@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillprint.functions.text import feature_name
-from quillprint.operators.terms import postings, postings_with_length, with_document_frequency
+from quillprint.operators.terms import DocumentFrequencies, postings, postings_with_length
 
 
 def plain_idf(n_docs: Column | int) -> Column:
@@ -23,19 +23,20 @@ def smoothed_idf(n_docs: Column | int) -> Column:
     return F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1
 
 
-def length_relative_scores(documents: DataFrame, stats: DataFrame, n_docs: int) -> DataFrame:
-    """``(review_id, term, score)`` for the documents' terms that are in ``stats``, which may be a wider corpus's."""
-    weighted = with_document_frequency(postings_with_length(documents), stats)
-    return weighted.select("review_id", "term", (F.col("n") / F.col("doc_len") * plain_idf(n_docs)).alias("score"))
+def length_relative_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
+    """``(review_id, *keep, term, score)`` for the terms in ``frequencies``, which may be those of a wider corpus."""
+    weighted = frequencies.attach(postings_with_length(documents, "review_id", *keep))
+    score = F.col("n") / F.col("doc_len") * plain_idf(frequencies.n_docs)
+    return weighted.select("review_id", *keep, "term", score.alias("score"))
 
 
-def unit_length_scores(documents: DataFrame, stats: DataFrame, n_docs: int) -> DataFrame:
-    """``(review_id, term, score)`` under the smoothed weighting; a review's squared scores add up to 1."""
-    weighted = with_document_frequency(postings(documents, "review_id"), stats)
-    weights = weighted.select("review_id", "term", (F.col("n") * smoothed_idf(n_docs)).alias("weight"))
+def unit_length_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
+    """``(review_id, *keep, term, score)`` under the smoothed weighting; a review's squared scores add up to 1."""
+    weighted = frequencies.attach(postings(documents, "review_id", *keep))
+    weights = weighted.withColumn("weight", F.col("n") * smoothed_idf(frequencies.n_docs))
     weight = F.col("weight")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("review_id")))
-    return weights.select("review_id", "term", (weight / length).alias("score"))
+    return weights.select("review_id", *keep, "term", (weight / length).alias("score"))
 
 
 def as_features(scores: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def as_features(scores: DataFrame) -> DataFrame:
 
 
 def to_sparse_vectors(entries: DataFrame) -> DataFrame:
-    """``(review_id, scores)``: each review's entries as one map from feature to score, in name order."""
-    scores = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "score"))))
+    """``(review_id, scores)``: each review's entries as one map from feature to score."""
+    scores = F.map_from_entries(F.collect_list(F.struct("feature", "score")))
     return entries.groupBy("review_id").agg(scores.alias("scores"))
 
 

@@ -7,7 +7,7 @@ from quillprint.operators.loading import check_mapped_lines, default_paths
 from quillprint.operators.numbering import with_block_offsets
 from quillprint.operators.partitioning import broadcast_if_small, sort_by_author, spread
 from quillprint.operators.quarantine import accepted_records, mark_superseded, rejected_lines
-from quillprint.operators.sentiment import Lexicon, review_features
+from quillprint.operators.sentiment import SentenceScorer, review_features
 from quillprint.plans.ingest import read_numbered_reviews
 from quillprint.schemas import FEATURE_TABLE, SCORED_REVIEW
 from quillprint.sources.json_lines import read_json_lines, write_json_lines
@@ -19,10 +19,10 @@ FEATURE_PATHS = tuple(default_paths(FEATURE_TABLE))
 
 
 def extract_features(
-    spark: SparkSession, reviews: str, lexicon: Lexicon, shared_folder: str, name: str = "review_features"
+    spark: SparkSession, reviews: str, scorer: SentenceScorer, shared_folder: str, name: str = "review_features"
 ) -> str:
     """Score a folder of numbered reviews and publish the feature rows as JSON lines. Returns their location."""
-    features = review_features(spread(read_numbered_reviews(spark, reviews)), lexicon)
+    features = review_features(spread(read_numbered_reviews(spark, reviews)), scorer)
     return publish(spark, shared_folder, name, lambda draft: write_json_lines(features, draft))
 
 

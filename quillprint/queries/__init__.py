@@ -2,3 +2,30 @@
 
 Beside each module, ``*_sql.py`` states the same results independently in DuckDB SQL; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quillprint.queries import (
+    authors,
+    cohort_text,
+    corpus,
+    evaluation,
+    modeling,
+    profiles,
+    sentiment,
+    vectors,
+    warehouse,
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All analyses under the names of their functions."""
+    return {
+        name: function
+        for module in (authors, cohort_text, corpus, evaluation, modeling, profiles, sentiment, vectors, warehouse)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -11,7 +11,7 @@ from quillprint.operators.cohort import gather_cohort
 from quillprint.operators.neighbors import NeighborSearch, nearest_neighbors
 from quillprint.operators.numbering import number_rows
 from quillprint.operators.splits import DEFAULT_SPLIT
-from quillprint.operators.terms import term_stats, with_terms
+from quillprint.operators.terms import DocumentFrequencies, term_stats, with_terms
 from quillprint.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary
 from quillprint.queries.inputs import Inputs
 from quillprint.sources.workspace import materialize, new_folder
@@ -46,12 +46,12 @@ def held_out_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scoring_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's 100 terms with the highest summed TF-IDF, and whether choosing by count would keep them too."""
     documents = Inputs(spark, data_dir).cohort_documents()
-    scores, by_count = run_together(
+    frequencies, by_count = run_together(
         spark,
-        lambda: tfidf.unit_length_scores(documents, term_stats(documents), documents.count()),
+        lambda: DocumentFrequencies.of(term_stats(documents), documents.count()),
         lambda: Vocabulary.fit(documents),
     )
-    best = tfidf.highest_scoring_terms(scores, DEFAULT_VOCABULARY_SIZE)
+    best = tfidf.highest_scoring_terms(tfidf.unit_length_scores(documents, frequencies), DEFAULT_VOCABULARY_SIZE)
     return best.withColumn("also_by_count", F.array_contains(string_array(by_count.terms), F.col("term")))
 
 

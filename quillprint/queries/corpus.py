@@ -24,8 +24,10 @@ def placeholder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of each term in each review, with the review's length and the term's document frequency."""
-    corpus = Inputs(spark, data_dir).corpus()
-    weighted = terms.with_document_frequency(terms.postings_with_length(corpus), terms.term_stats(corpus))
+    inputs = Inputs(spark, data_dir)
+    corpus = inputs.corpus()
+    frequencies = terms.DocumentFrequencies.of(terms.term_stats(corpus), inputs.table("reviews").count())
+    weighted = frequencies.attach(terms.postings_with_length(corpus, "review_id"))
     return weighted.select("review_id", "term", "n", "doc_len", "df")
 
 
@@ -39,8 +41,8 @@ def all_reviews_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed, unit-length TF-IDF of all reviews, with no limit on authors or vocabulary."""
     inputs = Inputs(spark, data_dir)
     documents = terms.with_terms(inputs.texts(), inputs.cohort_terms())
-    scores = tfidf.unit_length_scores(documents, terms.term_stats(documents), inputs.table("reviews").count())
-    return tfidf.as_features(scores)
+    frequencies = terms.DocumentFrequencies.of(terms.term_stats(documents), inputs.table("reviews").count())
+    return tfidf.as_features(tfidf.unit_length_scores(documents, frequencies))
 
 
 def corpus_to_rare_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def corpus_to_rare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     corpus, n_docs = inputs.corpus(), inputs.table("reviews").count()
     threshold = scaled_threshold(n_docs)
-    scores = tfidf.length_relative_scores(corpus, qualified_term_stats(corpus, n_docs, threshold), n_docs)
+    qualified = terms.DocumentFrequencies.of(qualified_term_stats(corpus, n_docs, threshold), n_docs)
+    scores = tfidf.length_relative_scores(corpus, qualified)
     return tfidf.as_features(scores).withColumn("qualifies", exceeds(F.col("score"), threshold))
 
 
