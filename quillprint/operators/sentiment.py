@@ -73,7 +73,7 @@ def with_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
 
 def review_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """One feature row per review: id, author, helpful rate, stars and the eight sentiment features."""
-    return with_features(reviews, lexicon).select(*schemas.SCORED_REVIEW.names)
+    return with_features(reviews, scorer).select(*schemas.SCORED_REVIEW.names)
 
 
 def strongest_polarity(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:

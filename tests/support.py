@@ -1,10 +1,15 @@
-"""Helpers for comparing Spark results with DuckDB, and for building small inputs."""
+"""Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import io
 import math
 import os
+from collections import Counter
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from quillprint.sources.tables import TABLES
@@ -12,6 +17,10 @@ from quillprint.sources.tables import TABLES
 _SPARK_TYPES = {"INTEGER": "int", "INTEGER[]": "array<int>", "VARCHAR": "string"}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed half-way."""
+
+
 def data_folder(name: str) -> str:
     """A folder of tables under ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -52,6 +61,34 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(rows_of(frame), result.fetchall())
 
 
+def plain_macro_f1(pairs: Iterable[tuple[str, str | None]]) -> float:
+    """Macro F1 of (true author, guess) pairs, straight from its definition."""
+    pairs = list(pairs)
+    written, named = Counter(true for true, _ in pairs), Counter(guess for _, guess in pairs)
+    correct = Counter(true for true, guess in pairs if true == guess)
+    return sum(2 * correct[author] / (n + named[author]) for author, n in written.items()) / len(written)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, when: Callable[..., bool]) -> None:
+    """Make a function raise ``Stopped`` in place of the first call whose arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if when(*args):
+            monkeypatch.setattr(owner, name, original)
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, interrupted)
+
+
 def _is_close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
