@@ -18,6 +18,7 @@ from quillprint.operators.splits import DEFAULT_SPLIT
 from quillprint.operators.terms import cohort_term_rule, corpus_term_rule
 from quillprint.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary
 from quillprint.plans import cohort, end_to_end, features, ingest, refresh, training, training_table, vectors
+from quillprint.sources.output import write_parquet
 from quillprint.sources.stored_table import StoredTable
 from quillprint.sources.workspace import materialize
 from quillprint.streaming.attribution import start_attribution, start_quality_tracking
@@ -251,7 +252,7 @@ def analyse(spark: SparkSession, analysis: str, data_dir: str, output: str | Non
     if output is None:
         result.show()
     else:
-        result.write.parquet(output, mode="overwrite")
+        write_parquet(result, output)
 
 
 def _reviews(spark: SparkSession, location: str) -> DataFrame:

@@ -20,3 +20,8 @@ def string_literal(text: str) -> str:
 def string_array(texts: Iterable[str]) -> Column:
     """A constant array of strings, which may be empty."""
     return F.variant_get(F.parse_json(F.lit(json.dumps(list(texts)))), "$", "array<string>")
+
+
+def as_doubles(columns: Iterable[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillprint.operators.partitioning import broadcast_if_small, parallelism
+from quillprint.operators.partitioning import broadcast_if_small, has_few_splits, parallelism
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,15 @@ def select_cohort(rows: DataFrame, rule: CohortRule = DEFAULT_COHORT) -> DataFra
 
 
 def gather_cohort(reviews: DataFrame, rule: CohortRule = DEFAULT_COHORT) -> DataFrame:
-    """The cohort's reviews, dealt evenly over the cluster instead of lying thinly across the splits of the scan."""
-    return select_cohort(reviews, rule).repartition(parallelism(reviews), "review_id")
+    """The cohort's reviews, ready for work on their texts.
+
+    A limited cohort lies thinly across the splits of the scan, so it is dealt out afresh. An unlimited one may be
+    much of the input, and stays where it was read.
+    """
+    members = select_cohort(reviews, rule)
+    if rule.max_authors is None and not has_few_splits(reviews):
+        return members
+    return members.repartition(parallelism(reviews), "review_id")
 
 
 def _most_prolific_first() -> list[Column]:

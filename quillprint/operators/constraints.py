@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import whole_number
-from quillprint.functions.quoting import quoted, string_array
+from quillprint.functions.columns import quoted, string_array
 
 
 class ConstraintError(ValueError):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.term_counts import TermRule
-from quillprint.operators.partitioning import broadcast_if_small
+from quillprint.operators.partitioning import broadcast_if_small, broadcast_within_limit, measure
 from quillprint.operators.terms import postings, with_terms
 
 
@@ -45,3 +45,11 @@ def term_stat_changes(texts: DataFrame, rule: TermRule) -> DataFrame:
     per_term = postings(with_terms(texts, rule), "sign").groupBy("term")
     changes = per_term.agg(F.sum(F.col("sign") * F.col("n")).alias("total"), F.sum("sign").alias("df"))
     return changes.where((F.col("total") != 0) | (F.col("df") != 0))
+
+
+def changed_totals(totals: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The new totals of the keys that ``changes`` adds to. The totals of all other keys are read but not shuffled."""
+    changes, n_bytes = measure(changes)
+    touched = totals.join(broadcast_within_limit(changes, n_bytes), key, "left_semi")
+    sums = [F.sum(name).alias(name) for name in totals.columns if name != key]
+    return touched.unionByName(changes).groupBy(key).agg(*sums)

@@ -6,10 +6,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions.quoting import quoted, string_array
+from quillprint.functions.columns import as_doubles, quoted, string_array
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule, gather_cohort
-from quillprint.operators.profiling import as_doubles
 from quillprint.operators.sentiment import Lexicon, review_features, with_features
 from quillprint.operators.terms import with_terms
 from quillprint.operators.vocabulary import Vocabulary

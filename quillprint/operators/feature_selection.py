@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import exceeds
-from quillprint.functions.quoting import quoted, string_literal
+from quillprint.functions.columns import quoted, string_literal
 from quillprint.functions.text import feature_name
 from quillprint.operators.partitioning import broadcast_if_small
 from quillprint.operators.terms import postings_with_length

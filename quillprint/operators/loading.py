@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from quillprint.functions.quoting import quoted, string_array, string_literal
+from quillprint.functions.columns import quoted, string_array, string_literal
 from quillprint.functions.strict_json import key_path, numbers_from_texts, typed, with_object
 from quillprint.operators.dumps import is_blank
 from quillprint.sources.json_lines import json_key

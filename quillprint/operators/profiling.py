@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import snap_to_zero
-from quillprint.functions.quoting import quoted, string_array
+from quillprint.functions.columns import as_doubles, string_array
 from quillprint.operators.partitioning import parallelism
 from quillprint.schemas import FEATURES
 from quillprint.sources.tables import local_table
@@ -16,11 +16,6 @@ from quillprint.sources.workspace import materialize
 BINS_PER_UNIT = 10
 
 
-def as_doubles(features: Sequence[str]) -> Column:
-    """The feature columns as one array of doubles."""
-    return F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)")
-
-
 def feature_values(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``(feature, value)`` for every non-null cell."""
     cells = table.select(F.posexplode(as_doubles(features)).alias("position", "value"))

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.functions.columns import as_doubles
 from quillprint.functions.term_counts import TermRule, term_occurrences
 from quillprint.operators.partitioning import parallelism
-from quillprint.operators.profiling import as_doubles
 from quillprint.schemas import FEATURES
 from quillprint.sources.tables import local_table
 from quillprint.sources.workspace import materialize

@@ -1,15 +1,13 @@
 """From review texts to postings and corpus-wide term statistics."""
 
-from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.term_counts import TermRule, term_counts
 from quillprint.functions.text import MASKS, has_digit, mask, mask_count
-from quillprint.operators.partitioning import BROADCAST_BYTES, row_bytes
-from quillprint.sources.workspace import materialize
+from quillprint.operators.partitioning import SkewedLookup
 
 MAX_STOP_WORDS = 100_000
 
@@ -54,38 +52,16 @@ def term_stats(documents: DataFrame) -> DataFrame:
     return postings(documents).groupBy("term").agg(F.sum("n").alias("total"), F.count("*").alias("df"))
 
 
-@dataclass(frozen=True)
-class DocumentFrequencies:
-    """A corpus's ``(term, df)`` table, prepared for joins that have no hot key in any shuffle.
+class DocumentFrequencies(NamedTuple):
+    """What IDF is made of: a lookup that adds ``df`` to rows with a ``term``, and the size of the corpus."""
 
-    A small table is broadcast whole. Of a larger one only the terms with a ``df`` above ``cut`` are: they cover most
-    postings and all hot keys, and only the postings of the remaining terms are shuffled.
-    """
-
-    table: DataFrame
+    lookup: SkewedLookup
     n_docs: int
-    cut: float | None
 
     @classmethod
-    def of(cls, stats: DataFrame, n_docs: int, max_bytes: int = BROADCAST_BYTES) -> Self:
-        """Store and measure the term statistics of a corpus of ``n_docs`` documents.
-
-        The cut is the bytes of all postings over ``max_bytes``: the terms that occur more often than that cannot
-        together be larger than ``max_bytes``.
-        """
-        table = materialize(stats.select("term", "df"))
-        size = row_bytes(table)
-        table_bytes, posting_bytes = table.agg(F.sum(size), F.sum(size * F.col("df"))).first()
-        return cls(table, n_docs, None if (table_bytes or 0) <= max_bytes else posting_bytes / max_bytes)
-
-    def attach(self, term_rows: DataFrame) -> DataFrame:
-        """Add ``df`` to rows with a ``term``, dropping those whose term is not in the table."""
-        if self.cut is None:
-            return term_rows.join(F.broadcast(self.table), "term")
-        is_frequent = F.col("df") > self.cut
-        frequent = F.broadcast(self.table.where(is_frequent))
-        rare_rows = term_rows.join(frequent, "term", "left_anti").join(self.table.where(~is_frequent), "term")
-        return term_rows.join(frequent, "term").unionByName(rare_rows)
+    def of(cls, stats: DataFrame, n_docs: int) -> Self:
+        """From the term statistics of a corpus of ``n_docs`` documents."""
+        return cls(SkewedLookup.of(stats.select("term", "df"), key="term", frequency="df"), n_docs)
 
 
 def mask_usage(reviews: DataFrame) -> DataFrame:

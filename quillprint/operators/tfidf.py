@@ -25,14 +25,14 @@ def smoothed_idf(n_docs: Column | int) -> Column:
 
 def length_relative_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
     """``(review_id, *keep, term, score)`` for the terms in ``frequencies``, which may be those of a wider corpus."""
-    weighted = frequencies.attach(postings_with_length(documents, "review_id", *keep))
+    weighted = frequencies.lookup.join(postings_with_length(documents, "review_id", *keep))
     score = F.col("n") / F.col("doc_len") * plain_idf(frequencies.n_docs)
     return weighted.select("review_id", *keep, "term", score.alias("score"))
 
 
 def unit_length_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
     """``(review_id, *keep, term, score)`` under the smoothed weighting; a review's squared scores add up to 1."""
-    weighted = frequencies.attach(postings(documents, "review_id", *keep))
+    weighted = frequencies.lookup.join(postings(documents, "review_id", *keep))
     weights = weighted.withColumn("weight", F.col("n") * smoothed_idf(frequencies.n_docs))
     weight = F.col("weight")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("review_id")))

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillprint.functions.quoting import string_array
+from quillprint.functions.columns import string_array
 from quillprint.functions.text import FEATURE_PREFIX
 from quillprint.operators.terms import term_stats
 from quillprint.operators.tfidf import smoothed_idf

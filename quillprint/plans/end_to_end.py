@@ -51,7 +51,7 @@ def identify_authors(
 
     Every stage keeps its output and its quarantine under ``output``, and checks its row count against the stage
     before. Calling again with the same ``output`` resumes after the last finished stage, or starts over if the dump's
-    files, the lexicon's files or the rules are no longer the same.
+    files, the lexicon or the rules are no longer the same.
     """
     run = _Run(spark, dump, lexicon, terms, output, cohort, split)
     facts, after = {}, run.fingerprint()
@@ -86,9 +86,11 @@ class _Run:
         return Folder(self.spark, self.output)
 
     def fingerprint(self) -> str:
-        files = sorted(self.spark.read.text(self.dump).inputFiles()), sorted(self.lexicon.table.inputFiles())
+        listing = self.spark.read.format("binaryFile").load(self.dump).select("path", "length", "modificationTime")
+        hashes = listing.select(F.xxhash64("*").alias("hash")).union(self.lexicon.table.select(F.xxhash64("*")))
+        inputs = hashes.agg(F.bit_xor("hash")).first()[0]
         rules = sorted(self.terms.stop_words), self.terms.min_length, self.cohort, self.split
-        return hashlib.sha256(repr((files, rules)).encode()).hexdigest()
+        return hashlib.sha256(repr((inputs, rules)).encode()).hexdigest()
 
     def ingest(self, _: dict) -> dict:
         counts = ingest_dump(self.spark, self.dump, self.folder / "ingest")

@@ -12,6 +12,7 @@ from quillprint.plans.ingest import read_numbered_reviews
 from quillprint.schemas import FEATURE_TABLE, SCORED_REVIEW
 from quillprint.sources.json_lines import read_json_lines, write_json_lines
 from quillprint.sources.lines import read_lines
+from quillprint.sources.output import write_parquet
 from quillprint.sources.publishing import publish
 from quillprint.sources.stored_table import StoredTable
 
@@ -70,13 +71,14 @@ def merge_feature_lines(table: StoredTable, checked: DataFrame, quarantine: str)
 
 def write_clustered(rows: DataFrame, location: str) -> None:
     """Write Parquet files in author order, so that their statistics let a read of one author skip nearly all."""
-    sort_by_author(rows).write.parquet(location, mode="overwrite")
+    write_parquet(sort_by_author(rows), location)
 
 
 def author_layout(spark: SparkSession, location: str) -> DataFrame:
     """Where each author lies in a folder of Parquet files: ``n_rows``, ``first_row``, ``last_row`` and ``n_files``."""
     files = spark.read.schema("reviewer_id string").parquet(location)
-    rows = files.select("reviewer_id", "_metadata.file_name", "_metadata.row_index")
+    # Padding keeps the part files in order once their numbers outgrow five digits.
+    rows = files.select("reviewer_id", F.lpad("_metadata.file_name", 100, " ").alias("file_name"), "_metadata.row_index")
     position = F.col("offset") + F.col("row_index")
     authors = with_block_offsets(rows, "file_name", F.count("*")).groupBy("reviewer_id")
     return authors.agg(

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.concurrency import run_together
@@ -16,7 +16,9 @@ from quillprint.models.logistic import SENTIMENT_AND_TFIDF, AuthorModel, ModelSe
 from quillprint.operators import evaluation
 from quillprint.operators.splits import DEFAULT_SPLIT, SplitRule
 from quillprint.operators.vocabulary import Vocabulary
-from quillprint.sources.tables import local_table, write_and_read
+from quillprint.sources.output import write_and_read, write_parquet
+from quillprint.sources.tables import local_table
+from quillprint.sources.workspace import materialize
 
 DEFAULT_GRID = tuple(
     ModelSettings(vocabulary_size=size, regularization=penalty, max_passes=passes)
@@ -45,8 +47,11 @@ def cross_validate(
     fold = split.draw() % n_folds
 
     def predict_fold(fold_no: int) -> DataFrame:
-        model = AuthorModel.fit(examples.where(fold != fold_no), settings)
-        return model.predict(examples.where(fold == fold_no)).withColumn("fold_no", F.lit(fold_no))
+        model, held_out = AuthorModel.fit(examples.where(fold != fold_no), settings), examples.where(fold == fold_no)
+        predicted = model.predict(held_out)
+        if not model.authors:
+            predicted = predicted.unionByName(held_out.select("review_id", "reviewer_id"), allowMissingColumns=True)
+        return predicted.withColumn("fold_no", F.lit(fold_no))
 
     folds = run_together(examples.sparkSession, *(partial(predict_fold, fold_no) for fold_no in range(n_folds)))
     predictions = write_and_read(_union(folds), f"{output}/predictions")
@@ -57,7 +62,7 @@ def cross_validate(
         F.min("macro_f1").alias("min_f1"),
         F.max("macro_f1").alias("max_f1"),
     )
-    summary.write.parquet(f"{output}/summary", mode="overwrite")
+    write_parquet(summary, f"{output}/summary")
     return predictions
 
 
@@ -71,15 +76,27 @@ def tune(
     """
     spark = examples.sparkSession
     is_training, is_fitting = split.is_training(), split.draw() < round(split.train_percent * (1 - VALIDATION_SHARE))
-    parts = (is_fitting, is_training & ~is_fitting, ~is_training)
-    if not all(examples.agg(*map(F.count_if, parts)).first()):
+    is_validation = is_training & ~is_fitting
+    if not all(examples.agg(*map(F.count_if, (is_fitting, is_validation, ~is_training))).first()):
         return local_table(spark, [], _TRIALS)
-    fitting, validation, test = map(examples.where, parts)
 
-    widest = Vocabulary.fit(fitting, max(settings.vocabulary_size for settings in grid))
-    fits = [partial(AuthorModel.fit, fitting, s, widest.most_frequent(s.vocabulary_size)) for s in grid]
-    models = run_together(spark, *fits)
-    validation_f1 = _score_trials(dict(enumerate(models)), validation, f"{output}/validation_predictions")
+    sizes = sorted({settings.vocabulary_size for settings in grid})
+    widest = Vocabulary.fit(examples.where(is_fitting), sizes[-1])
+    vectors = {size: materialize(widest.most_frequent(size).vectorize(examples)) for size in sizes}
+
+    def fit(settings: ModelSettings) -> AuthorModel:
+        size = settings.vocabulary_size
+        return AuthorModel.fit(vectors[size].where(is_fitting), settings, widest.most_frequent(size))
+
+    models = run_together(spark, *(partial(fit, settings) for settings in grid))
+
+    def score(trials: Iterable[int], part: Column, name: str) -> dict[int, float]:
+        labelled = [_trial_predictions(t, models[t], vectors[grid[t].vocabulary_size].where(part)) for t in trials]
+        scores = _macro_scores(write_and_read(_union(labelled), f"{output}/{name}_predictions"), "trial")
+        # Equal predictions must tie, whatever the order in which their F1 scores were added up.
+        return {row.trial: round(row.macro_f1, 13) for row in scores.collect()}
+
+    validation_f1 = score(range(len(grid)), is_validation, "validation")
 
     def preference(trial: int) -> tuple:
         settings = grid[trial]
@@ -88,7 +105,7 @@ def tune(
     best = min(validation_f1, key=preference)
     test_f1, _ = run_together(
         spark,
-        lambda: _score_trials({best: models[best]}, test, f"{output}/test_predictions"),
+        lambda: score([best], ~is_training, "test"),
         lambda: models[best].save(spark, f"{output}/model"),
     )
     trials = [
@@ -98,17 +115,11 @@ def tune(
     return write_and_read(local_table(spark, trials, _TRIALS).coalesce(1), f"{output}/trials")
 
 
-def _score_trials(models: dict[int, AuthorModel], examples: DataFrame, location: str) -> dict[int, float]:
-    """Write each trial's predictions, labelled with its settings, and return its macro F1."""
-
-    def predictions(trial: int, model: AuthorModel) -> DataFrame:
-        names = ("vocabulary_size", "regularization", "max_passes")
-        labels = {name: F.lit(getattr(model.settings, name)) for name in names}
-        return model.predict(examples).withColumns({"trial": F.lit(trial), **labels})
-
-    stored = write_and_read(_union(predictions(*entry) for entry in models.items()), location)
-    # Equal predictions must tie, whatever the order in which their F1 scores were added up.
-    return {row.trial: round(row.macro_f1, 13) for row in _macro_scores(stored, "trial").collect()}
+def _trial_predictions(trial: int, model: AuthorModel, examples: DataFrame) -> DataFrame:
+    """The model's predictions, labelled with the trial's number and settings."""
+    names = ("vocabulary_size", "regularization", "max_passes")
+    labels = {name: F.lit(getattr(model.settings, name)) for name in names}
+    return model.predict(examples).withColumns({"trial": F.lit(trial), **labels})
 
 
 def _macro_scores(predictions: DataFrame, by: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quillprint.concurrency import run_together
 from quillprint.functions.term_counts import TermRule
-from quillprint.operators.edits import latest_edits, signed_texts, term_stat_changes, unapplied_edits
-from quillprint.operators.partitioning import broadcast_if_small, spread
+from quillprint.operators.edits import changed_totals, latest_edits, signed_texts, term_stat_changes, unapplied_edits
+from quillprint.operators.partitioning import spread
 from quillprint.operators.sentiment import Lexicon, review_features
 from quillprint.operators.terms import term_stats, with_terms
 from quillprint.operators.tfidf import plain_idf
@@ -68,13 +68,11 @@ def update_term_stats(table: StoredTable, reviews: DataFrame, edits: DataFrame,
     if winners.isEmpty():
         return
     texts = materialize(signed_texts(reviews, applied, winners))
-    changes, size_change = run_together(
+    updated, size_change = run_together(
         table.spark,
-        lambda: materialize(term_stat_changes(texts, terms)),
+        lambda: changed_totals(table.read(), term_stat_changes(texts, terms), "term"),
         lambda: texts.agg(F.sum("sign")).first()[0] or 0,
     )
-    touched = table.read().join(broadcast_if_small(changes.select("term")), "term", "left_semi")
-    updated = touched.unionByName(changes).groupBy("term").agg(F.sum("total").alias("total"), F.sum("df").alias("df"))
     table.merge(
         upserts=updated.where(F.col("df") > 0),
         deletes=updated.where(F.col("df") == 0),

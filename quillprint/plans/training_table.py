@@ -11,7 +11,7 @@ from quillprint.operators.terms import with_terms
 from quillprint.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary
 from quillprint.schemas import SCORED_REVIEW
 from quillprint.sources.csv_files import read_csv, write_csv
-from quillprint.sources.tables import write_and_read
+from quillprint.sources.output import write_and_read
 from quillprint.sources.workspace import materialize
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.concurrency import run_together
-from quillprint.functions.quoting import string_array
+from quillprint.functions.columns import string_array
 from quillprint.functions.text import normalize
 from quillprint.operators import styles, tfidf
 from quillprint.operators.cohort import gather_cohort

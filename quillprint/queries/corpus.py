@@ -27,7 +27,7 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     corpus = inputs.corpus()
     frequencies = terms.DocumentFrequencies.of(terms.term_stats(corpus), inputs.table("reviews").count())
-    weighted = frequencies.attach(terms.postings_with_length(corpus, "review_id"))
+    weighted = frequencies.lookup.join(terms.postings_with_length(corpus, "review_id"))
     return weighted.select("review_id", "term", "n", "doc_len", "df")
 
 

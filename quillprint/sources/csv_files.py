@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from quillprint.sources.output import replacing
+
 KEY_HEADER = "reviewid"
 
 # RFC 4180 quoting, with values kept exactly as they are. A null is an empty field; an empty string is "".
@@ -19,12 +21,18 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write one file per partition, each with a header, replacing earlier output."""
-    rows.withColumnRenamed("review_id", KEY_HEADER).write.options(**_DIALECT).csv(location, mode="overwrite")
+    replacing(rows.withColumnRenamed("review_id", KEY_HEADER), location).options(**_DIALECT).csv(location)
+
 
+def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote. A header that does not match the schema, or a bad value, fails the job.
 
-def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header that does not match the schema, or a bad value, fails the job."""
-    header = StructType([StructField(KEY_HEADER, f.dataType) if f.name == "review_id" else f for f in schema])
+    Without a schema the types are inferred, at the cost of an extra pass.
+    """
     # Empty fields become the null token. By default that token is the empty string, which would swallow "" too.
     reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True, enforceSchema=False)
-    return reader.csv(location, schema=header, mode="FAILFAST").withColumnRenamed(KEY_HEADER, "review_id")
+    if schema is not None:
+        fields = [StructField(KEY_HEADER, f.dataType) if f.name == "review_id" else f for f in schema]
+        reader = reader.schema(StructType(fields))
+    rows = reader.csv(location, inferSchema=schema is None, mode="FAILFAST")
+    return rows.withColumnRenamed(KEY_HEADER, "review_id")

@@ -1,6 +1,7 @@
 """Markers and other small control files, on whichever Hadoop file system a location names."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -22,6 +23,14 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._new_path(self / name))
 
+    def is_file(self) -> bool:
+        """Whether the location is taken by a file instead of a folder."""
+        return self._fs.isFile(self._new_path(self.location))
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._glob(pattern))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted base names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._glob(pattern))
@@ -69,4 +78,5 @@ class Folder:
 
     def _glob(self, pattern: str) -> Any:
         """Hadoop returns the matches in name order, or null for a plain name that does not exist."""
-        return self._fs.globStatus(self._new_path(self / pattern)) or []
+        literal_location = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.location)
+        return self._fs.globStatus(self._new_path(f"{literal_location}/{pattern}")) or []

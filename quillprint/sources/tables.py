@@ -33,9 +33,3 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def write_and_read(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
-    """Write rows as Parquet, replacing earlier output, and return them as stored."""
-    rows.write.parquet(location, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from quillprint.concurrency import run_together
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule, author_counts, choose_authors
+from quillprint.operators.edits import changed_totals
 from quillprint.operators.partitioning import broadcast_if_small
 from quillprint.sources.stored_table import StoredTable
 from quillprint.streaming.batches import BatchGuard, start
@@ -50,7 +51,8 @@ def start_cohort(
 
         def add_counts() -> None:
             if guard.is_due(tables.counts):
-                tables.counts.merge(_new_counts(tables.counts.read(), batch), **guard.notes)
+                counts = changed_totals(tables.counts.read(), author_counts(batch), "reviewer_id")
+                tables.counts.merge(counts, **guard.notes)
 
         run_together(spark, record_authorship, add_counts)
         if guard.is_due(tables.cohort):
@@ -60,13 +62,6 @@ def start_cohort(
     return start(authored, apply_batch, f"{location}/_checkpoint", interval)
 
 
-def _new_counts(counts: DataFrame, batch: DataFrame) -> DataFrame:
-    """The running counts of the authors in the batch."""
-    before = counts.withColumnRenamed("num_of_reviews", "before")
-    total = F.col("num_of_reviews") + F.coalesce("before", F.lit(0))
-    return author_counts(batch).join(before, "reviewer_id", "left").withColumn("num_of_reviews", total)
-
-
 def _new_cohort(tables: CohortTables, batch: DataFrame, rule: CohortRule) -> DataFrame:
     """The history is scanned only when an author enters; otherwise the old cohort and the batch hold every row."""
     chosen = broadcast_if_small(choose_authors(tables.counts.read(), rule))

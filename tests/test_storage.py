@@ -102,6 +102,19 @@ def test_csv_keeps_every_value(spark, tmp_path):
     written = local_table(spark, rows, "review_id bigint, reviewer_id string, stars double")
     write_csv(written, str(tmp_path / "csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "csv"), written.schema)) == rows
+    assert read_csv(spark, str(tmp_path / "csv")).dtypes == written.dtypes
+
+
+def test_only_earlier_output_is_ever_overwritten(spark, tmp_path):
+    folder = tmp_path / "notes [2014]"
+    folder.mkdir()
+    (folder / "precious.txt").write_text("keep me")
+    for location in (folder, folder / "precious.txt", tmp_path):
+        with pytest.raises(FileExistsError):
+            write_csv(pairs(spark, (1, "a")), str(location))
+        with pytest.raises(FileExistsError):
+            catalog.create_table(spark, "misplaced", StructType.fromDDL(PAIRS), str(location))
+    assert (folder / "precious.txt").read_text() == "keep me"
 
 
 def test_a_catalog_table_is_filled_by_position_and_can_change_its_schema(spark, tmp_path):

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from quillprint.functions.term_counts import TermRule
-from quillprint.operators import feature_selection, terms, tfidf
+from quillprint.operators import feature_selection, partitioning, terms, tfidf
 from quillprint.operators.terms import DocumentFrequencies
 from quillprint.operators.vocabulary import Vocabulary
 from quillprint.plans import training_table, vectors
@@ -78,12 +78,13 @@ def test_a_vocabulary_breaks_ties_by_term_and_survives_saving(spark, fruit, tmp_
 
 
 @pytest.mark.parametrize("max_bytes", [1, 20_000])
-def test_frequencies_too_large_to_broadcast_give_the_same_postings(spark, sample_tables, max_bytes):
+def test_frequencies_too_large_to_broadcast_give_the_same_postings(spark, sample_tables, monkeypatch, max_bytes):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", max_bytes)
     documents = Inputs(spark, sample_tables).corpus()
-    frequencies = DocumentFrequencies.of(terms.term_stats(documents), documents.count(), max_bytes)
-    broadcast = frequencies.table.where(f"df > {frequencies.cut}").collect()
+    frequencies = DocumentFrequencies.of(terms.term_stats(documents), documents.count())
+    broadcast = frequencies.lookup.table.where(frequencies.lookup.is_hot).collect()
     assert sum(48 + len(row.term) for row in broadcast) <= max_bytes
-    postings = frequencies.attach(terms.postings_with_length(documents, "review_id"))
+    postings = frequencies.lookup.join(terms.postings_with_length(documents, "review_id"))
     postings = postings.select("review_id", "term", "n", "doc_len", "df")
     assert_matches_sql(postings, corpus_sql.TERM_POSTINGS, sample_tables)
 
