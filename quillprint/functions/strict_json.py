@@ -53,7 +53,7 @@ def typed(value: Column, data_type: T.DataType) -> Column:
 
 
 def numbers_from_texts(texts: Column, data_type: T.DataType) -> Column:
-    """An array of texts as doubles, or as whole numbers that fit their type; null where one is no finite JSON number."""
+    """Texts as doubles, or as whole numbers that fit their type; null where a text is no finite JSON number."""
     numbers = F.transform(texts, lambda text: F.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
     if isinstance(data_type, T.DoubleType):
         return F.transform(numbers, lambda number: F.when(is_finite(number), number))

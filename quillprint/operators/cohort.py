@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillprint.operators.partitioning import broadcast_if_small, has_few_splits, parallelism
+from quillprint.operators.joins import Measured
+from quillprint.operators.partitioning import has_few_splits, parallelism
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ def with_place(chosen: DataFrame) -> DataFrame:
 def select_cohort(rows: DataFrame, rule: CohortRule = DEFAULT_COHORT) -> DataFrame:
     """Every row by a chosen author. Under an author limit only the counts are shuffled, never the rows."""
     authors = choose_authors(author_counts(rows), rule).select("reviewer_id")
-    authors = broadcast_if_small(authors) if rule.max_authors is None else F.broadcast(authors)
-    return rows.join(authors, "reviewer_id", "left_semi").select(*rows.columns)
+    if rule.max_authors is None:
+        return Measured.of(authors).join_to(rows, ["reviewer_id"], "semi").select(*rows.columns)
+    return rows.join(F.broadcast(authors), "reviewer_id", "semi").select(*rows.columns)
 
 
 def gather_cohort(reviews: DataFrame, rule: CohortRule = DEFAULT_COHORT) -> DataFrame:

@@ -1,10 +1,10 @@
 """NOT NULL and primary-key constraints, which Parquet tables can declare but do not enforce."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions.numbers import whole_number
 from quillprint.functions.columns import quoted, string_array
+from quillprint.functions.numbers import whole_number
 
 
 class ConstraintError(ValueError):
@@ -15,13 +15,14 @@ def constraint_violations(table: DataFrame, key: str) -> DataFrame:
     """``(rule_name, column_name, violations, n_rows)``: the nulls of every column, and the surplus rows of the key."""
     non_null = ", ".join(f"count({quoted(name)})" for name in table.columns)
     counts = table.selectExpr("count(*) AS n_rows", f"array({non_null}) AS non_null")
-    n_rows, names = F.col("n_rows"), string_array(table.columns)
-    n_keys = table.agg(F.count_distinct(quoted(key))).scalar()
-    not_null = F.zip_with(names, "non_null", lambda name, n_values: F.struct(F.lit("not_null"), name, n_rows - n_values))
-    primary_key = F.struct(F.lit("primary_key"), F.lit(key), F.col("non_null")[table.columns.index(key)] - n_keys)
-    rules = "array<struct<rule_name:string,column_name:string,violations:bigint>>"
-    findings = counts.select(F.concat(not_null.cast(rules), F.array(primary_key).cast(rules)).alias("rules"), n_rows)
-    return findings.select(F.inline_outer("rules"), n_rows)
+    n_rows, n_keys = F.col("n_rows"), table.agg(F.count_distinct(quoted(key))).scalar()
+
+    def finding(rule: str, column: Column, violations: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule_name"), column.alias("column_name"), violations.alias("violations"))
+
+    nulls = F.zip_with(string_array(table.columns), "non_null", lambda name, n: finding("not_null", name, n_rows - n))
+    repeats = finding("primary_key", F.lit(key), F.col("non_null")[table.columns.index(key)] - n_keys)
+    return counts.withColumn("findings", F.array_append(nulls, repeats)).select(F.inline_outer("findings"), n_rows)
 
 
 def require_constraints(table: DataFrame, key: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.term_counts import TermRule
-from quillprint.operators.partitioning import broadcast_if_small, broadcast_within_limit, measure
+from quillprint.operators.joins import Measured, broadcast_if_small
 from quillprint.operators.terms import postings, with_terms
 
 
@@ -23,7 +23,7 @@ def unapplied_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:
     is_settled = (F.col("new.review_id") == F.col("old.review_id")) & (
         F.struct("new.edited_at", "new.edit_id") <= F.struct("old.edited_at", "old.edit_id")
     )
-    return latest_edits(edits).alias("new").join(applied.alias("old"), is_settled, "left_anti")
+    return latest_edits(edits).alias("new").join(applied.alias("old"), is_settled, "anti")
 
 
 def signed_texts(reviews: DataFrame, applied: DataFrame, winners: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def signed_texts(reviews: DataFrame, applied: DataFrame, winners: DataFrame) ->
     """
     is_live = ~F.col("withdrawn")
     edited_ids = broadcast_if_small(winners.select("review_id"))
-    originals = reviews.join(edited_ids, "review_id", "left_semi").join(applied, "review_id", "left_anti")
-    rewritten = applied.where(is_live).join(edited_ids, "review_id", "left_semi")
+    originals = reviews.join(edited_ids, "review_id", "semi").join(applied, "review_id", "anti")
+    rewritten = applied.where(is_live).join(edited_ids, "review_id", "semi")
     outgoing = originals.select("review_text").unionByName(rewritten.select("review_text"))
     incoming = winners.where(is_live).select("review_text")
     return outgoing.withColumn("sign", F.lit(-1)).unionByName(incoming.withColumn("sign", F.lit(1)))
@@ -49,7 +49,7 @@ def term_stat_changes(texts: DataFrame, rule: TermRule) -> DataFrame:
 
 def changed_totals(totals: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The new totals of the keys that ``changes`` adds to. The totals of all other keys are read but not shuffled."""
-    changes, n_bytes = measure(changes)
-    touched = totals.join(broadcast_within_limit(changes, n_bytes), key, "left_semi")
+    stored = Measured.of(changes)
+    touched = totals.join(stored.hinted(), key, "semi")
     sums = [F.sum(name).alias(name) for name in totals.columns if name != key]
-    return touched.unionByName(changes).groupBy(key).agg(*sums)
+    return touched.unionByName(stored.table).groupBy(key).agg(*sums)

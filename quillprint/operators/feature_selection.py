@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions.numbers import exceeds
 from quillprint.functions.columns import quoted, string_literal
+from quillprint.functions.numbers import exceeds
 from quillprint.functions.text import feature_name
-from quillprint.operators.partitioning import broadcast_if_small
+from quillprint.operators.joins import Measured
 from quillprint.operators.terms import postings_with_length
 from quillprint.operators.tfidf import plain_idf, vector_entries
 
@@ -65,7 +65,7 @@ def qualified_term_stats(documents: DataFrame, n_docs: int, threshold: float) ->
 def restrict(vectors: DataFrame, features: DataFrame) -> DataFrame:
     """Keep only the entries named in ``features``, a table of any size. Vectors left without entries stay, empty."""
     entries = vectors.select("review_id", F.posexplode_outer("scores").alias("position", "feature", "score"))
-    marked = entries.join(broadcast_if_small(features.withColumn("wanted", F.lit(True))), "feature", "left")
+    marked = Measured.of(features.withColumn("wanted", F.lit(True))).join_to(entries, ["feature"], "left")
     needed = marked.where(F.col("wanted") | (F.coalesce("position", F.lit(0)) == 0))
     kept = F.collect_list(F.when(F.col("wanted"), F.struct("feature", "score")))
     return needed.groupBy("review_id").agg(F.map_from_entries(kept).alias("scores"))

@@ -3,35 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.operators.partitioning import broadcast_within_limit, row_bytes
+from quillprint.operators.joins import Measured, row_bytes
 from quillprint.sources.workspace import materialize
 
 _NODE = ["is_author", "node"]
 
 
 def k_core(reviews: DataFrame, k: int = 5) -> DataFrame:
-    """The reviews that remain once authors and products with fewer than ``k`` are removed, again and again.
-
-    The links between authors and products are counted and stored once, and never rewritten. Each sweep only updates
-    the degrees: the nodes that have just fallen below ``k`` leave, and take their links from their neighbours.
-    """
+    """The reviews that remain once authors and products with fewer than ``k`` are removed, again and again."""
     linked = reviews.where(F.col("reviewer_id").isNotNull() & F.col("product_id").isNotNull())
-    arcs = _both_directions(materialize(linked.groupBy("reviewer_id", "product_id").agg(F.count("*").alias("n"))))
-    degrees = arcs.groupBy(*_NODE).agg(F.sum("n").alias("degree"))
-    is_weak = F.col("degree") < k
-
-    while True:
-        degrees = materialize(degrees)
-        size = row_bytes(degrees)
-        all_bytes, weak_bytes = degrees.agg(F.sum(size), F.sum(F.when(is_weak, size))).first()
-        if not weak_bytes:
-            break
-        leaving = broadcast_within_limit(degrees.where(is_weak), weak_bytes)
-        degrees = _subtract(degrees.where(~is_weak), arcs.join(leaving, _NODE, "left_semi"))
-
+    links = materialize(linked.groupBy("reviewer_id", "product_id").agg(F.count("*").alias("n")))
+    survivors = _surviving_nodes(_both_directions(links), k)
     for column, side in (("product_id", ~F.col("is_author")), ("reviewer_id", F.col("is_author"))):
-        survivors = degrees.where(side).select(F.col("node").alias(column))
-        linked = linked.join(broadcast_within_limit(survivors, all_bytes), column, "left_semi")
+        nodes = Measured(survivors.table.where(side).select(F.col("node").alias(column)), survivors.n_bytes)
+        linked = nodes.join_to(linked, [column], "semi")
     return linked.select(*reviews.columns)
 
 
@@ -46,6 +31,23 @@ def _both_directions(links: DataFrame) -> DataFrame:
     )
 
 
+def _surviving_nodes(arcs: DataFrame, k: int) -> Measured:
+    """Sweep until no node is weak. The arcs are never rewritten; only the much smaller table of degrees is.
+
+    In each sweep the nodes that have just fallen below ``k`` leave, and take their arcs from their neighbours.
+    """
+    degrees = arcs.groupBy(*_NODE).agg(F.sum("n").alias("degree"))
+    is_weak = F.col("degree") < k
+    while True:
+        degrees = materialize(degrees)
+        size = row_bytes(degrees)
+        all_bytes, weak_bytes = degrees.agg(F.sum(size), F.sum(F.when(is_weak, size))).first()
+        if weak_bytes is None:
+            return Measured(degrees, all_bytes)
+        lost_arcs = Measured(degrees.where(is_weak), weak_bytes).join_to(arcs, _NODE, "semi")
+        degrees = _subtract(degrees.where(~is_weak), lost_arcs)
+
+
 def _subtract(degrees: DataFrame, lost_arcs: DataFrame) -> DataFrame:
     """A neighbour that has already left has only losses, so its negative sum drops it."""
     losses = lost_arcs.select(~F.col("is_author"), "neighbor", -F.col("n")).toDF(*_NODE, "degree")

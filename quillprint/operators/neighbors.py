@@ -101,7 +101,7 @@ def _match_block(queries: pa.Table, candidates: pa.Table, width: int, k: int) ->
             "review_id": np.repeat(queries["review_id"].to_numpy(), k),
             "neighbor_id": candidates["review_id"].take(chosen.ravel()),
             "neighbor_author": candidates["reviewer_id"].take(chosen.ravel()),
-            "similarity": similarities.ravel(),
+            "similarity": similarities.ravel().clip(max=1.0),
         }
     )
 

@@ -1,17 +1,7 @@
-"""How rows are spread over tasks: parallelism, size-checked broadcasts and sorts that survive hot keys."""
+"""How rows are spread over tasks."""
 
-from dataclasses import dataclass
-from typing import Self
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from quillprint.sources.workspace import materialize
-
-BROADCAST_BYTES = 64 * 2**20
-
-_ROW_OVERHEAD_BYTES = 32
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -29,69 +19,6 @@ def spread(scan: DataFrame, key: str = "review_id") -> DataFrame:
     return scan.repartition(parallelism(scan), key) if has_few_splits(scan) else scan
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """What one row of flat columns takes in a broadcast table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
-
-
-def measure(rows: DataFrame) -> tuple[DataFrame, int | None]:
-    """The rows, computed and stored, and the bytes that broadcasting them would take; None without rows."""
-    stored = materialize(rows)
-    return stored, stored.agg(F.sum(row_bytes(stored))).first()[0]
-
-
-def broadcast_within_limit(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    """Mark rows of a measured size for broadcast, unless they are too large."""
-    return F.broadcast(rows) if (n_bytes or 0) <= BROADCAST_BYTES else rows
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute one side of a join, measure it, and broadcast it only if it is small.
-
-    A larger side is joined by shuffle. Having been stored, it then enters the join straight from its own shuffle,
-    which is the plan shape that adaptive execution needs in order to split the other side's hot keys.
-    """
-    return broadcast_within_limit(*measure(rows))
-
-
-@dataclass(frozen=True)
-class SkewedLookup:
-    """A table prepared for inner joins with rows whose keys are very unevenly frequent, as the terms of a corpus are.
-
-    A small table is broadcast whole. Of a larger one only the hot keys are. They cover most of the rows, so only the
-    few rows of the other keys are shuffled, and none of those keys is large.
-    """
-
-    table: DataFrame
-    key: str
-    is_hot: Column | None
-
-    @classmethod
-    def of(cls, table: DataFrame, key: str, frequency: str) -> Self:
-        """Store and measure a table whose column ``frequency`` says how often each key occurs on the other side.
-
-        A key is hot if its frequency exceeds the table's frequency-weighted bytes over the broadcast limit. The rows
-        of such keys cannot together be larger than that limit.
-        """
-        stored = materialize(table)
-        size = row_bytes(stored)
-        n_bytes, weighted_bytes = stored.agg(F.sum(size), F.sum(size * F.col(frequency))).first()
-        fits = (n_bytes or 0) <= BROADCAST_BYTES
-        return cls(stored, key, None if fits else F.col(frequency) > weighted_bytes / BROADCAST_BYTES)
-
-    def join(self, rows: DataFrame) -> DataFrame:
-        """The rows joined with the table. If it is not broadcast whole, the rows are read twice."""
-        if self.is_hot is None:
-            return rows.join(F.broadcast(self.table), self.key)
-        hot = F.broadcast(self.table.where(self.is_hot))
-        cold_rows = rows.join(hot, self.key, "left_anti").join(self.table.where(~self.is_hot), self.key)
-        return rows.join(hot, self.key).unionByName(cold_rows)
-
-
 def sort_by_author(rows: DataFrame) -> DataFrame:
     """Order rows by author within and across partitions, letting a large author span several.
 

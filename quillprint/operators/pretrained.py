@@ -35,9 +35,10 @@ class PretrainedScorer:
         def analyse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             analyse = load_analyser()
             for texts in batches:
-                scores = [list(analyse(text)) for text in texts.fill_null("").to_pylist()]
-                arrays = [pa.array([[s[i] for s in review] for review in scores], pa.list_(pa.float64())) for i in (0, 1)]
-                yield pa.StructArray.from_arrays(arrays, ["polarities", "subjectivities"])
+                per_text = [list(analyse(text)) for text in texts.fill_null("").to_pylist()]
+                polarities = pa.array([[p for p, _ in scores] for scores in per_text], pa.list_(pa.float64()))
+                subjectivities = pa.array([[s for _, s in scores] for scores in per_text], pa.list_(pa.float64()))
+                yield pa.StructArray.from_arrays([polarities, subjectivities], ["polarities", "subjectivities"])
 
         scored = reviews.withColumn("scores", F.arrow_udf(analyse_batches, SENTENCE_SCORES_TYPE)("review_text"))
         return scored.select(*reviews.columns, "scores.*")

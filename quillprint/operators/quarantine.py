@@ -6,7 +6,7 @@ Checked lines have ``file_name``, ``line_no``, ``line``, the decoded ``record``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.operators.partitioning import broadcast_if_small
+from quillprint.operators.joins import Measured
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
@@ -25,15 +25,14 @@ def mark_superseded(checked: DataFrame) -> DataFrame:
     Only ids and positions are shuffled to find the repeated ids. These are usually few enough to broadcast, and then
     the records never move. The input is read twice, so it should be materialised.
     """
-    review_id, reason = F.col("record.review_id"), F.col("reason")
-    position = F.struct("file_name", "line_no")
+    keyed, reason = checked.withColumn("review_id", F.col("record.review_id")), F.col("reason")
     repeated = (
-        checked.where(reason.isNull())
-        .groupBy(review_id.alias("repeated_id"))
-        .agg(F.count("*").alias("n_lines"), F.max(position).alias("last"))
+        keyed.where(reason.isNull())
+        .groupBy("review_id")
+        .agg(F.count("*").alias("n_lines"), F.max(F.struct("file_name", "line_no")).alias("last"))
         .where(F.col("n_lines") > 1)
-        .select("repeated_id", F.col("last.file_name").alias("last_file"), F.col("last.line_no").alias("last_line"))
+        .select("review_id", F.col("last.file_name").alias("last_file"), F.col("last.line_no").alias("last_line"))
     )
-    joined = checked.join(broadcast_if_small(repeated), review_id == F.col("repeated_id"), "left")
+    joined = Measured.of(repeated).join_to(keyed, ["review_id"], "left")
     is_earlier = (F.col("file_name") != F.col("last_file")) | (F.col("line_no") != F.col("last_line"))
     return joined.withColumn("reason", F.coalesce(reason, F.when(is_earlier, "superseded"))).select(*checked.columns)

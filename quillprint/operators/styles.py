@@ -69,7 +69,7 @@ def closest_profile(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
 
     def match(indices: pa.Array, values: pa.Array) -> pa.Array:
         cosines = dense_matrix(indices, values, matrix.shape[1]) @ matrix.T
-        best = cosines.max(axis=1)
+        best = cosines.max(axis=1).clip(max=1.0)
         first_best = pa.array((cosines >= best[:, None] - TIE).argmax(axis=1), mask=best == 0)
         return pa.StructArray.from_arrays([pa.array(authors).take(first_best), best], ["author", "cosine"])
 

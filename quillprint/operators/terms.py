@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillprint.functions.term_counts import TermRule, term_counts
 from quillprint.functions.text import MASKS, has_digit, mask, mask_count
-from quillprint.operators.partitioning import SkewedLookup
+from quillprint.operators.joins import TermLookup
 
 MAX_STOP_WORDS = 100_000
 
@@ -55,13 +55,13 @@ def term_stats(documents: DataFrame) -> DataFrame:
 class DocumentFrequencies(NamedTuple):
     """What IDF is made of: a lookup that adds ``df`` to rows with a ``term``, and the size of the corpus."""
 
-    lookup: SkewedLookup
+    lookup: TermLookup
     n_docs: int
 
     @classmethod
     def of(cls, stats: DataFrame, n_docs: int) -> Self:
         """From the term statistics of a corpus of ``n_docs`` documents."""
-        return cls(SkewedLookup.of(stats.select("term", "df"), key="term", frequency="df"), n_docs)
+        return cls(TermLookup.of(stats.select("term", "df"), frequency="df"), n_docs)
 
 
 def mask_usage(reviews: DataFrame) -> DataFrame:

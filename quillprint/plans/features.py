@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillprint.operators.joins import Measured
 from quillprint.operators.loading import check_mapped_lines, default_paths
 from quillprint.operators.numbering import with_block_offsets
-from quillprint.operators.partitioning import broadcast_if_small, sort_by_author, spread
+from quillprint.operators.partitioning import sort_by_author, spread
 from quillprint.operators.quarantine import accepted_records, mark_superseded, rejected_lines
 from quillprint.operators.sentiment import SentenceScorer, review_features
 from quillprint.plans.ingest import read_numbered_reviews
@@ -42,31 +43,32 @@ def check_feature_lines(lines: DataFrame, paths: tuple[str, ...] = FEATURE_PATHS
     return check_mapped_lines(lines, FEATURE_TABLE, paths)
 
 
-def load_feature_files(
-    table: StoredTable, files: str, quarantine: str, paths: tuple[str, ...] = FEATURE_PATHS
-) -> DataFrame:
+def load_feature_files(table: StoredTable, files: str, quarantine: str, paths: tuple[str, ...] = FEATURE_PATHS) -> None:
     """Bulk-load a folder of JSON feature files with ``merge_feature_lines``."""
     lines = read_lines(table.spark, files, lambda scan: check_feature_lines(scan, paths))
-    return merge_feature_lines(table, lines.rows, quarantine)
+    merge_feature_lines(table, lines.rows, quarantine)
 
 
 def merge_feature_lines(table: StoredTable, checked: DataFrame, quarantine: str) -> DataFrame:
-    """Upsert checked lines by review id, and store the table ordered by author.
+    """Upsert checked lines by review id, store the table ordered by author, and return the rows that were loaded.
 
     Lines that would put a null or a repeated id into the table go to quarantine instead. Each loaded row replaces
-    all rows with its id, so loading the same lines again changes nothing. Returns ``(review_id, outcome)`` for the
-    loaded rows, where the outcome is ``updated`` or ``inserted``.
+    all rows with its id, so loading the same lines again changes nothing.
     """
     checked = mark_superseded(checked)
     write_json_lines(rejected_lines(checked), quarantine)
-    batch, before = accepted_records(checked), table.read()
-    ids = batch.select("review_id")
+    rows = batch = accepted_records(checked)
     if table.version > 0:
-        ids = broadcast_if_small(ids)
-    table.replace(sort_by_author(before.join(ids, "review_id", "left_anti").unionByName(batch)))
+        rows = Measured.of(batch.select("review_id")).join_to(table.read(), ["review_id"], "anti").unionByName(batch)
+    table.replace(sort_by_author(rows))
+    return batch
 
-    updated = before.join(ids, "review_id", "left_semi").select("review_id", F.lit("updated").alias("outcome"))
-    return batch.select("review_id").join(updated.distinct(), "review_id", "left").fillna({"outcome": "inserted"})
+
+def with_outcome(merged: DataFrame, before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add ``outcome`` to a merged table: whether the batch ``updated`` or ``inserted`` a row, or it was ``kept``."""
+    known = before.select("review_id").distinct().withColumn("outcome", F.lit("updated"))
+    outcomes = batch.select("review_id").join(known, "review_id", "left").fillna({"outcome": "inserted"})
+    return Measured.of(outcomes).join_to(merged, ["review_id"], "left").fillna({"outcome": "kept"})
 
 
 def write_clustered(rows: DataFrame, location: str) -> None:
@@ -78,7 +80,8 @@ def author_layout(spark: SparkSession, location: str) -> DataFrame:
     """Where each author lies in a folder of Parquet files: ``n_rows``, ``first_row``, ``last_row`` and ``n_files``."""
     files = spark.read.schema("reviewer_id string").parquet(location)
     # Padding keeps the part files in order once their numbers outgrow five digits.
-    rows = files.select("reviewer_id", F.lpad("_metadata.file_name", 100, " ").alias("file_name"), "_metadata.row_index")
+    file_name = F.lpad("_metadata.file_name", 100, " ").alias("file_name")
+    rows = files.select("reviewer_id", file_name, "_metadata.row_index")
     position = F.col("offset") + F.col("row_index")
     authors = with_block_offsets(rows, "file_name", F.count("*")).groupBy("reviewer_id")
     return authors.agg(

@@ -5,7 +5,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators.examples import widen
-from quillprint.operators.partitioning import broadcast_if_small, parallelism
+from quillprint.operators.joins import broadcast_if_small
+from quillprint.operators.partitioning import parallelism
 from quillprint.operators.splits import DEFAULT_SPLIT, SplitRule, with_split
 from quillprint.operators.terms import with_terms
 from quillprint.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary
@@ -27,7 +28,7 @@ def write_training_table(
     tasks = parallelism(reviews)
     cohort = read_csv(spark, cohort_csv, SCORED_REVIEW)
     ids = broadcast_if_small(cohort.select("review_id"))
-    texts = reviews.select("review_id", "review_text").join(ids, "review_id", "left_semi")
+    texts = reviews.select("review_id", "review_text").join(ids, "review_id", "semi")
     members = cohort.repartition(tasks, "review_id").join(texts, "review_id", "left")
     examples = materialize(with_terms(members, terms).drop("review_text"))
 

@@ -8,6 +8,7 @@ from quillprint.functions.columns import string_array
 from quillprint.functions.text import normalize
 from quillprint.operators import styles, tfidf
 from quillprint.operators.cohort import gather_cohort
+from quillprint.operators.examples import widen
 from quillprint.operators.neighbors import NeighborSearch, nearest_neighbors
 from quillprint.operators.numbering import number_rows
 from quillprint.operators.splits import DEFAULT_SPLIT
@@ -35,6 +36,11 @@ def cohort_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return Vocabulary.fit(documents).scores(documents)
 
 
+def tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's document-term matrix: one row per review and one ``tfidf_<term>`` column per term, 0 if absent."""
+    return widen(*Inputs(spark, data_dir).cohort_vectors())
+
+
 def held_out_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test reviews' scores under a saved vocabulary that was fitted on the training reviews alone."""
     training, test = DEFAULT_SPLIT.divide(Inputs(spark, data_dir).cohort_documents())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import exceeds
-from quillprint.functions.text import normalize
+from quillprint.functions.text import normalize, tokens
 from quillprint.operators import sketches, terms, tfidf
 from quillprint.operators.feature_selection import qualified_term_stats, scaled_threshold
 from quillprint.plans.refresh import read_term_stats, store_term_stats, update_term_stats
@@ -17,6 +17,13 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).texts().select("review_id", normalize(F.col("review_text")).alias("normalized"))
 
 
+def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of the normalised texts in order, with the stop words flagged: what the term counts are made of."""
+    numbered = F.posexplode(tokens(F.col("normalized"))).alias("token_no", "token")
+    is_stop_word = F.col("token").isin(list(Inputs(spark, data_dir).corpus_terms().stop_words))
+    return normalize_text(spark, data_dir).select("review_id", numbered).withColumn("is_stop_word", is_stop_word)
+
+
 def placeholder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each masking rule fires and in how many reviews, which shows the rules that matter."""
     return terms.mask_usage(Inputs(spark, data_dir).texts())

@@ -18,9 +18,16 @@ NORMALIZE_TEXT = f"""
 SELECT review_id, regexp_replace({_STAGES[-1]}, '[^a-z0-9_]', ' ', 'g') AS normalized FROM reviews
 """
 
+TOKENIZE_WORDS = f"""
+WITH split AS (SELECT review_id, regexp_extract_all(normalized, '[^ ]+') AS words FROM ({NORMALIZE_TEXT})),
+tokens AS (SELECT review_id, unnest(range(len(words)))::INT AS token_no, unnest(words) AS token FROM split)
+SELECT *, token IN (SELECT word FROM stop_words WHERE list_name = 'short') AS is_stop_word FROM tokens
+"""
+
 PLACEHOLDER_USAGE = " UNION ALL ".join(
     f"""
-    SELECT '{placeholder}' AS placeholder, coalesce(sum(n), 0)::BIGINT AS n_matches, count(*) FILTER (n > 0) AS n_reviews
+    SELECT '{placeholder}' AS placeholder, coalesce(sum(n), 0)::BIGINT AS n_matches,
+           count(*) FILTER (n > 0) AS n_reviews
     FROM (SELECT len(regexp_extract_all({text}, '{pattern}')) AS n FROM reviews)
     """
     for (placeholder, pattern), text in zip(MASKS.items(), _STAGES, strict=False)

@@ -8,7 +8,8 @@ def author_f1(guesses: str, by: str) -> str:
     return f"""
     WITH guesses AS ({guesses}),
     written AS (
-        SELECT {by}, true_author AS author, count(*) AS n_true, count(*) FILTER (guessed_author = true_author) AS n_correct
+        SELECT {by}, true_author AS author, count(*) AS n_true,
+               count(*) FILTER (guessed_author = true_author) AS n_correct
         FROM guesses GROUP BY ALL
     ),
     named AS (SELECT {by}, guessed_author AS author, count(*) AS n_named FROM guesses GROUP BY ALL)

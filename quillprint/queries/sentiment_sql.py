@@ -44,7 +44,8 @@ WITH scores AS (
     FROM reviews LEFT JOIN ({SENTENCE_SENTIMENT}) USING (review_id)
 ),
 summary AS (
-    SELECT review_id, min(p) AS min_polarity, max(p) AS max_polarity, if(abs(avg(p)) <= 1e-12, 0, avg(p)) AS avg_polarity,
+    SELECT review_id, min(p) AS min_polarity, max(p) AS max_polarity,
+           if(abs(avg(p)) <= 1e-12, 0, avg(p)) AS avg_polarity,
            min(s) AS min_subjectivity, max(s) AS max_subjectivity, avg(s) AS avg_subjectivity,
            list_reduce(list(p ORDER BY sentence_no), lambda a, x: if(abs(x) - a > 1e-5, x, a), 0::DOUBLE) AS extreme
     FROM scores GROUP BY review_id

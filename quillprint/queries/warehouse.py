@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quillprint.operators import dumps
 from quillprint.operators.cohort import select_cohort
 from quillprint.operators.constraints import constraint_violations
-from quillprint.operators.partitioning import broadcast_if_small
 from quillprint.plans import features
 from quillprint.plans.cohort import export_cohort, fill_cohort_table
 from quillprint.queries.inputs import Inputs
@@ -38,9 +37,10 @@ def merge_feature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "merged-features")
     table = features.feature_table(spark, f"{output}/table")
     table.append(read_table(spark, data_dir, "stored_features"))
-    batch = materialize(features.check_feature_lines(Inputs(spark, data_dir).lines("feature_lines")))
-    outcomes = features.merge_feature_lines(table, batch, f"{output}/quarantine")
-    return table.read().join(broadcast_if_small(outcomes), "review_id", "left").fillna({"outcome": "kept"})
+    before = table.read()
+    lines = materialize(features.check_feature_lines(Inputs(spark, data_dir).lines("feature_lines")))
+    batch = features.merge_feature_lines(table, lines, f"{output}/quarantine")
+    return features.with_outcome(table.read(), before, batch)
 
 
 def build_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:

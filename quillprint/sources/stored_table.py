@@ -63,7 +63,7 @@ class StoredTable:
             changes = self._latest_changes()
             overridden = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
             overridden.append(F.col("old._version") < F.col("new._version"))
-            kept = rows.alias("old").join(changes.alias("new"), overridden, "left_anti")
+            kept = rows.alias("old").join(changes.alias("new"), overridden, "anti")
             rows = kept.unionByName(changes.where(~F.col("_deleted")))
         return rows.select(*self.schema.names)
 

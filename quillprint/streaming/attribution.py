@@ -38,7 +38,7 @@ def start_attribution(
     def predict_batch(batch: DataFrame, batch_no: int) -> None:
         table, guard = prediction_table(spark, location), BatchGuard("attribution", batch_no)
         if guard.is_due(table):
-            unseen = spread(batch).join(seen, "review_id", "left_anti")
+            unseen = spread(batch).join(seen, "review_id", "anti")
             table.append(attribute(model, unseen, lexicon), **guard.notes)
 
     return start(reviews.select(*NUMBERED_REVIEW.names), predict_batch, f"{location}/_checkpoint", interval)
@@ -65,7 +65,7 @@ def start_quality_tracking(guesses: DataFrame, location: str, interval: str | No
         if guard.is_due(tallies):
             tallies.merge(changed, **guard.notes)
         if guard.is_due(scores):
-            changed_days = tallies.read().join(changed.select(*_DAY).distinct(), _DAY, "left_semi")
+            changed_days = tallies.read().join(changed.select(*_DAY).distinct(), _DAY, "semi")
             scores.merge(macro_scores(changed_days, *_DAY), **guard.notes)
 
     return start_stateful(running_tallies, score_batch, f"{location}/_checkpoint", interval)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from quillprint.concurrency import run_together
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule, author_counts, choose_authors
 from quillprint.operators.edits import changed_totals
-from quillprint.operators.partitioning import broadcast_if_small
+from quillprint.operators.joins import Measured
 from quillprint.sources.stored_table import StoredTable
 from quillprint.streaming.batches import BatchGuard, start
 
@@ -64,9 +64,9 @@ def start_cohort(
 
 def _new_cohort(tables: CohortTables, batch: DataFrame, rule: CohortRule) -> DataFrame:
     """The history is scanned only when an author enters; otherwise the old cohort and the batch hold every row."""
-    chosen = broadcast_if_small(choose_authors(tables.counts.read(), rule))
+    chosen = Measured.of(choose_authors(tables.counts.read(), rule))
     previous = tables.cohort.read().select(*batch.columns)
     members = previous.select("reviewer_id").distinct()
-    nobody_enters = chosen.where(~F.col("reviewer_id").isin(members)).isEmpty()
+    nobody_enters = chosen.table.where(~F.col("reviewer_id").isin(members)).isEmpty()
     candidates = previous.unionByName(batch) if nobody_enters else tables.authorship.read()
-    return candidates.join(chosen, "reviewer_id")
+    return chosen.join_to(candidates, ["reviewer_id"], "inner")

@@ -122,8 +122,8 @@ def awkward_rows() -> dict[str, list]:
     reviews.append({"review_id": 2, "review_text": "Unheardof"})
 
     edits = [
-        edit(number, rng.choice([0, 0, 2, 3, 6, 5, 8, 11, 9]), rng.randint(0, 3), rng.choice(ODD_TEXTS), number % 4 == 0)
-        for number in range(30)
+        edit(n, rng.choice([0, 0, 2, 3, 6, 5, 8, 11, 9]), rng.randint(0, 3), rng.choice(ODD_TEXTS), n % 4 == 0)
+        for n in range(30)
     ]
     stored = [
         (
@@ -147,8 +147,10 @@ def awkward_rows() -> dict[str, list]:
     ]
     dump = [dump_line(text, helpful=votes) for text, votes in zip(ODD_TEXTS, ODD_VOTES, strict=False)]
     dump += ["", " \t", "null", "[1]", "{}", '{"a": ', dump_line() + " x", dump_line(7), dump_line(overall="five")]
-    features = [feature_line(1), feature_line(2, stars=4.5), feature_line("7", reviewerId=""), feature_line(None), "", "{"]
-    vectors = ['1\t{"tfidf_a": 16, "tfidf__x": 16.5}', '2\t{"tfidf_a": -1e-3}', "3\t{}", '4\t{"tfidf_b": null}', "5", ""]
+    features = [feature_line(1), feature_line(2, stars=4.5), feature_line("7", reviewerId=""), feature_line(None)]
+    features += ["", "{"]
+    vectors = ['1\t{"tfidf_a": 16, "tfidf__x": 16.5}', '2\t{"tfidf_a": -1e-3}', "3\t{}"]
+    vectors += ['4\t{"tfidf_b": null}', "5", ""]
     return {
         "reviews": reviews,
         "review_edits": edits + edits[:5],

@@ -104,7 +104,8 @@ def test_the_maintenance_commands(spark, run, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/reviews").read().count() == before
     run("refresh-features {reviews} {review_edits} {lexicon} @features")
     run("refresh-term-stats {reviews} {review_edits} {stop_words} @stats")
-    assert StoredTable(spark, f"{tmp_path}/stats").note("n_docs") == StoredTable(spark, f"{tmp_path}/features").read().count()
+    n_reviews = StoredTable(spark, f"{tmp_path}/features").read().count()
+    assert StoredTable(spark, f"{tmp_path}/stats").note("n_docs") == n_reviews
 
 
 def test_analyses_can_be_listed_and_run(run):

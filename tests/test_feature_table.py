@@ -73,9 +73,8 @@ def test_the_last_valid_line_wins_and_a_reload_adds_nothing(spark, tmp_path):
         "f10.json": [feature_line(2), feature_line(3), feature_line(1, stars=1)],
     }
     files, table = write_files(tmp_path / "files", lines), features.feature_table(spark, f"{tmp_path}/table")
-    for outcome in ("inserted", "updated"):
-        outcomes = features.load_feature_files(table, files, f"{tmp_path}/rejected")
-        assert rows_of(outcomes) == [(1, outcome), (2, outcome), (3, outcome)]
+    for _ in range(2):
+        features.load_feature_files(table, files, f"{tmp_path}/rejected")
         assert rows_of(table.read().select("review_id", "stars")) == [(1, 3), (2, 5), (3, 5)]
     rejected = rows_of(spark.read.json(f"{tmp_path}/rejected").select("file_name", "line_no", "reason"))
     assert rejected == [("f10.json", 3, "superseded"), ("f9.json", 1, "superseded"), ("f9.json", 3, "unusable stars")]

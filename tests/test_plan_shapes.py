@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from quillprint.operators import cohort, examples, partitioning, sentiment, terms
+from quillprint.operators import cohort, examples, joins, partitioning, sentiment, terms
 from quillprint.queries.inputs import Inputs
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -41,12 +42,27 @@ def test_choosing_the_cohort_shuffles_only_author_counts(inputs):
 
 @pytest.mark.parametrize(("limit", "n_broadcasts"), [(2**30, 1), (1000, 0)])
 def test_a_join_side_is_broadcast_only_within_the_size_limit(inputs, monkeypatch, limit, n_broadcasts):
-    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     reviews = inputs.table("reviews")
-    joined = reviews.join(partitioning.broadcast_if_small(cohort.author_counts(reviews)), "reviewer_id")
+    joined = reviews.join(joins.broadcast_if_small(cohort.author_counts(reviews)), "reviewer_id")
     assert count_nodes(joined, "BroadcastExchange") == n_broadcasts
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_hot_and_null_keys_stay_spread_when_the_other_side_is_too_large(spark, setting, monkeypatch, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(3000, numPartitions=10).withColumn("key", key)
+    table = spark.range(0, 3000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+
+    joined = joins.Measured.of(table).join_to(rows, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert count_nodes(partitioning.spread(spark.range(100, numPartitions=64), "id"), "Exchange") == 0
     assert count_nodes(partitioning.spread(spark.range(100, numPartitions=1), "id"), "Exchange") == 1

@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from quillprint import queries
-from quillprint.queries import warehouse, warehouse_sql
+from quillprint.operators.examples import unpivot
+from quillprint.queries import cohort_text, cohort_text_sql, warehouse, warehouse_sql
 from tests.support import assert_matches_sql, physical_plan
 
 ANALYSES = queries.by_name()
@@ -24,6 +25,12 @@ def test_analysis_matches_its_statement(spark, any_tables, name):
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+def test_the_matrix_holds_the_cohorts_scores_and_otherwise_zeros(spark, any_tables):
+    cells = unpivot(cohort_text.tfidf_matrix(spark, any_tables), ["review_id", "reviewer_id"], "score")
+    scores = cells.where("score IS DISTINCT FROM 0").select("review_id", "feature", "score")
+    assert_matches_sql(scores, cohort_text_sql.COHORT_TFIDF, any_tables)
+
+
 def test_clustered_files_hold_each_author_in_one_run_of_rows(spark, any_tables):
     layout = warehouse.cluster_by_author(spark, any_tables)
     assert_matches_sql(layout.drop("n_files"), warehouse_sql.AUTHOR_ROW_RANGES, any_tables)

@@ -21,7 +21,7 @@ def lexicon(spark, request):
 
 
 def reviews_of(spark, texts):
-    return local_table(spark, [(number, "ann", [1, 4], text, 5.0) for number, text in enumerate(texts)], NUMBERED_REVIEW)
+    return local_table(spark, [(n, "ann", [1, 4], text, 5.0) for n, text in enumerate(texts)], NUMBERED_REVIEW)
 
 
 def test_intensifiers_and_negations(spark, lexicon):

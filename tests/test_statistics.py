@@ -4,10 +4,11 @@ import random
 import statistics
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quillprint.operators import evaluation, partitioning, profiling
+from quillprint.operators import evaluation, joins, profiling
 from quillprint.operators.k_core import k_core
 from quillprint.operators.numbering import number_rows
 from quillprint.queries import corpus, corpus_sql, profiles
@@ -26,9 +27,9 @@ def test_medians_are_exact_for_any_count_and_any_ties(spark):
 def test_deciles_are_values_of_nearly_the_right_rank(spark, any_tables):
     estimates = profiles.approx_feature_quantiles(spark, any_tables).collect()
     assert sorted(row[:2] for row in estimates) == sorted((name, d) for name in FEATURES for d in range(1, 10))
-    columns = {f: sorted(x for (x,) in sql_rows(any_tables, f"SELECT {f} FROM stored_features") if x is not None) for f in FEATURES}
+    table = pq.read_table(f"{any_tables}/stored_features.parquet")
     for feature, decile, n_values, estimate in estimates:
-        values = columns[feature]
+        values = table[feature].drop_null().sort().to_pylist()
         assert n_values == len(values)
         assert estimate in (values or [None])
         assert bisect_left(values, estimate) <= (decile / 10 + 0.001) * n_values + 1
@@ -68,7 +69,7 @@ def test_positions_have_no_gaps_across_partitions(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_the_core_follows_removals_to_the_end(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     core = [("", "x"), ("", "x"), ("x", "y"), ("x", "x"), ("hub", "y"), ("hub", "y")]
     chain = [("hub", "p0")] + [(f"a{n}", f"p{n + step}") for n in range(7) for step in (0, 1)]
     links = [*core, *chain, (None, "y"), ("hub", None), ("y", "hub"), ("lone", "pair")]

@@ -132,7 +132,7 @@ def test_streamed_predictions_equal_those_of_a_batch_run(spark, inputs, tmp_path
     seen, _ = DEFAULT_SPLIT.divide(inputs.cohort_examples())
     training.train_text_model(seen, model)
     replay("reviews", lambda rows: attribution.start_attribution(rows, model, lexicon, location))
-    unseen = inputs.table("reviews").join(seen, "review_id", "left_anti")
+    unseen = inputs.table("reviews").join(seen, "review_id", "anti")
     in_batch = training.attribute(AuthorModel.load(spark, model), unseen, lexicon)
     assert rows_of(attribution.prediction_table(spark, location).read()) == rows_of(in_batch)
 

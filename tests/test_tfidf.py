@@ -5,7 +5,7 @@ import json
 import pytest
 
 from quillprint.functions.term_counts import TermRule
-from quillprint.operators import feature_selection, partitioning, terms, tfidf
+from quillprint.operators import feature_selection, joins, terms, tfidf
 from quillprint.operators.terms import DocumentFrequencies
 from quillprint.operators.vocabulary import Vocabulary
 from quillprint.plans import training_table, vectors
@@ -79,10 +79,10 @@ def test_a_vocabulary_breaks_ties_by_term_and_survives_saving(spark, fruit, tmp_
 
 @pytest.mark.parametrize("max_bytes", [1, 20_000])
 def test_frequencies_too_large_to_broadcast_give_the_same_postings(spark, sample_tables, monkeypatch, max_bytes):
-    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", max_bytes)
     documents = Inputs(spark, sample_tables).corpus()
     frequencies = DocumentFrequencies.of(terms.term_stats(documents), documents.count())
-    broadcast = frequencies.lookup.table.where(frequencies.lookup.is_hot).collect()
+    broadcast = frequencies.lookup.hot_terms.collect()
     assert sum(48 + len(row.term) for row in broadcast) <= max_bytes
     postings = frequencies.lookup.join(terms.postings_with_length(documents, "review_id"))
     postings = postings.select("review_id", "term", "n", "doc_len", "df")
@@ -108,7 +108,8 @@ def test_the_training_table_is_in_id_order_and_keeps_reviews_without_terms(spark
 def test_which_vector_lines_are_valid(spark):
     valid = ["007\t{}", f'{2**63 - 1}\t{{"a": -1, "b": 2.5E-3}}']
     invalid = ["", "{}", "\t{}", "-1\t{}", " 1\t{}", "1 {}", f"{2**63}\t{{}}", "١\t{}", "1\t", "1\t[]", "1\t{} {}"]
-    invalid += [f'1\t{{"a": 1, "b": {value}, "c": 2}}' for value in ("null", '"2"', '"NaN"', "NaN", "1e999", "{}", "true")]
+    bad_scores = ["null", '"2"', '"NaN"', "NaN", "1e999", "{}", "true"]
+    invalid += [f'1\t{{"a": 1, "b": {score}, "c": 2}}' for score in bad_scores]
     checked = check_vector_lines(local_table(spark, [(line,) for line in valid + invalid], "line string"))
     records = rows_of(checked.where("reason IS NULL").select("record.*"))
     assert records == [(7, {}), (2**63 - 1, {"a": -1.0, "b": 0.0025})]
