@@ -1,6 +1,7 @@
 """The jobs as commands: each takes only locations and settings, opens its inputs and calls the library."""
 
 import inspect
+import textwrap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,7 +240,8 @@ def watch_quality(spark: SparkSession, inbox: str, destination: str, interval: s
 @command
 def analyses(spark: SparkSession) -> str:
     """List the ready-made analyses."""
-    return "\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in sorted(queries.by_name().items()))
+    descriptions = {name: inspect.getdoc(query).replace("\n\n", "\n") for name, query in queries.by_name().items()}
+    return "\n".join(f"{name}\n{textwrap.indent(text, '    ')}" for name, text in sorted(descriptions.items()))
 
 
 @command

@@ -15,23 +15,23 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def with_object(rows: DataFrame, text: Column, ddl: str) -> DataFrame:
-    """Add ``object``: the text decoded as the type ``ddl`` if it is exactly one strict JSON object, else null.
+def with_object(rows: DataFrame, text: Column, ddl: str, name: str = "object") -> DataFrame:
+    """Add a column with the text decoded as the type ``ddl`` if it is exactly one strict JSON object, else null.
 
     The parser stops after the first value. To notice anything that follows it, the text is parsed as the first member
     of an enclosing object whose second key must turn out to be the text's hash, which the text cannot supply itself.
     """
     seal = F.xxhash64(text).cast("string")
     enclosed = F.concat(F.lit('{"members":{"object":'), text, F.lit(',"'), seal, F.lit('":null}}'))
-    parsed = rows.withColumn("object", F.from_json(enclosed, f"members map<string,{ddl}>, corrupt string", _STRICT))
-    members = F.col("object.members")
-    is_object = text.rlike(r"\A[ \t\r\n]*\{") & F.col("object.corrupt").isNull()
-    return parsed.withColumn("object", F.when(is_object & (F.get(F.map_keys(members), 1) == seal), members["object"]))
+    parsed = rows.withColumn(name, F.from_json(enclosed, f"members map<string,{ddl}>, corrupt string", _STRICT))
+    members = F.col(f"{name}.members")
+    is_object = text.rlike(r"\A[ \t\r\n]*\{") & F.isnull(f"{name}.corrupt")
+    return parsed.withColumn(name, F.when(is_object & (F.get(F.map_keys(members), 1) == seal), members["object"]))
 
 
-def key_path(key: str) -> str:
-    """The JSON path of a top-level key."""
-    return f"$['{key}']"
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but spaces and tabs."""
+    return line.rlike(r"\A[ \t]*\z")
 
 
 def typed(value: Column, data_type: T.DataType) -> Column:
@@ -52,17 +52,16 @@ def typed(value: Column, data_type: T.DataType) -> Column:
     return F.when(fits, decoded)
 
 
-def numbers_from_texts(texts: Column, data_type: T.DataType) -> Column:
-    """Texts as doubles, or as whole numbers that fit their type; null where a text is no finite JSON number."""
-    numbers = F.transform(texts, lambda text: F.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
-    if isinstance(data_type, T.DoubleType):
-        return F.transform(numbers, lambda number: F.when(is_finite(number), number))
+def double_from_text(text: Column) -> Column:
+    """The text of a JSON number as a double; null for any other text."""
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
 
-    def whole(text: Column, number: Column) -> Column:
-        """The decimal keeps all the digits of a 64-bit id; the double notices fractions too small for the decimal."""
-        return F.when(F.rint(number) == number, whole_number(text.try_cast("decimal(38,18)"), data_type.simpleString()))
 
-    return F.zip_with(texts, numbers, whole)
+def whole_from_text(text: Column, data_type: T.DataType) -> Column:
+    """The text of a whole JSON number as an integer type; null for any other text, or if it does not fit."""
+    # The decimal keeps all the digits of a 64-bit id; the double notices fractions too small for the decimal.
+    exact = whole_number(text.try_cast("decimal(38,18)"), data_type.simpleString())
+    return F.when(double_from_text(text) % 1 == 0, exact)
 
 
 def is_finite(number: Column) -> Column:

@@ -1,20 +1,15 @@
 """Decoding the lines of raw review dumps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from quillprint.functions.strict_json import typed, with_object
+from quillprint.functions.strict_json import is_blank, typed, with_object
 from quillprint.schemas import DUMP_KEYS, NUMBERED_REVIEW, RAW_REVIEW
 
 REQUIRED_FIELDS = NUMBERED_REVIEW.fields[1:]
 
 
-def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and tabs."""
-    return line.rlike(r"\A[ \t]*\z")
-
-
 def check_dump_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``record`` of the four required fields, and the ``reason`` if it cannot be ingested.
 

@@ -1,21 +1,14 @@
-"""Bulk-loading JSON lines into typed, non-null columns through one JSON path per column."""
+"""Bulk-loading JSON lines from outside into typed, non-null columns, through one JSON path per column."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from quillprint.functions.columns import quoted, string_array, string_literal
-from quillprint.functions.strict_json import key_path, numbers_from_texts, typed, with_object
-from quillprint.operators.dumps import is_blank
-from quillprint.sources.json_lines import json_key
-
-
-def default_paths(schema: StructType) -> list[str]:
-    """For each column, the path of the top-level key that the jobs write it under."""
-    return [key_path(json_key(name)) for name in schema.names]
+from quillprint.functions.columns import quoted, string_array
+from quillprint.functions.strict_json import double_from_text, is_blank, is_finite, typed, whole_from_text, with_object
+from quillprint.sources.json_lines import key_of
 
 
 def check_mapped_lines(lines: DataFrame, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -24,34 +17,37 @@ def check_mapped_lines(lines: DataFrame, schema: StructType, paths: Sequence[str
     ``paths`` holds one JSON path per column, in column order. A string column takes only a JSON string. A numeric
     column takes a finite number, also a quoted one; an integer column takes ``5.0`` but not ``4.5``.
     """
-    columns_by_type = defaultdict(dict)
-    for field, path in zip(schema, paths, strict=True):
-        columns_by_type[field.dataType][field.name] = path
-
-    # All columns of a type are converted as one array, which keeps the plan small for tables of any width.
-    arrays, cells, unusable = {}, {}, []
-    for data_type, columns in columns_by_type.items():
-        array = f"{data_type.simpleString()}_values"
-        arrays[array] = _values_at(list(columns.values()), data_type)
-        cells |= {name: f"{array}[{position}] AS {quoted(name)}" for position, name in enumerate(columns)}
-        first_null = F.array_position(F.transform(array, lambda value: value.isNull()), True)
-        unusable.append(F.get(string_array(columns), first_null - 1))
-
-    reason = (
-        F.when(is_blank(F.col("line")), "blank")
-        .when(F.col("object").isNull(), "malformed")
-        .otherwise(F.concat(F.lit("unusable "), F.coalesce(*unusable)))
-    )
-    record = F.expr(f"struct({', '.join(cells[name] for name in schema.names)})")
-    decoded = with_object(lines, F.col("line"), "variant").withColumns(arrays)
-    return decoded.select(*lines.columns, record.alias("record"), reason.alias("reason"))
-
-
-def _values_at(paths: list[str], data_type: DataType) -> Column:
-    def read_as(ddl: str) -> Column:
-        lookups = ", ".join(f"try_variant_get(object, {string_literal(path)}, '{ddl}')" for path in paths)
-        return F.expr(f"array({lookups})")
-
-    if isinstance(data_type, StringType):
-        return F.transform(read_as("variant"), lambda value: typed(value, data_type))
-    return numbers_from_texts(read_as("string"), data_type)
+    fields = {quoted(key_of(path)): field for path, field in zip(paths, schema, strict=True)}
+    double_keys = [key for key, field in fields.items() if field.dataType == DoubleType()]
+
+    def declared(doubles_as: str) -> str:
+        """The other values are read as variants, which tell a string from a number and keep every digit."""
+        members = (f"{key}:{doubles_as if key in double_keys else 'variant'}" for key in fields)
+        return f"struct<{','.join(members)}>"
+
+    def value(key: str, data_type: DataType) -> Column:
+        if key in double_keys:
+            return F.get("doubles", double_keys.index(key))
+        member = F.coalesce(f"first_try.{key}", f"second_try.{key}")
+        if data_type == StringType():
+            return typed(member, data_type)
+        return whole_from_text(member.cast("string"), data_type)
+
+    # Reading doubles by way of their text is slow, so only the lines that fail otherwise get that second try.
+    line, failed = F.col("line"), F.isnull("first_try")
+    decoded = with_object(lines, line, declared("double"), "first_try")
+    decoded = with_object(decoded, F.when(failed, line), declared("string"), "second_try")
+    record = F.struct(*(value(key, field.dataType).alias(field.name) for key, field in fields.items()))
+    decoded = decoded.withColumn("doubles", _finite_doubles(double_keys)).withColumn("record", record)
+
+    are_null = F.array(*(F.isnull(f"record.{quoted(name)}") for name in schema.names))
+    unusable = F.get(string_array(f"unusable {name}" for name in schema.names), F.array_position(are_null, True) - 1)
+    reason = F.when(is_blank(line), "blank").when(failed & F.isnull("second_try"), "malformed").otherwise(unusable)
+    return decoded.select(*lines.columns, "record", reason.alias("reason"))
+
+
+def _finite_doubles(keys: list[str]) -> Column:
+    """All double values as one array. Column by column, the generated code would grow too large for the JIT."""
+    as_read, texts = (F.array(*(f"{attempt}.{key}" for key in keys)) for attempt in ("first_try", "second_try"))
+    numbers = F.when(F.isnotnull("first_try"), as_read).otherwise(F.transform(texts, double_from_text))
+    return F.transform(numbers, lambda number: F.when(is_finite(number), number))

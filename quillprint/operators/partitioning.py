@@ -14,9 +14,14 @@ def has_few_splits(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < parallelism(scan)
 
 
-def spread(scan: DataFrame, key: str = "review_id") -> DataFrame:
-    """Give every core a share of a scan that has too few splits for text work. Large scans are not shuffled."""
-    return scan.repartition(parallelism(scan), key) if has_few_splits(scan) else scan
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits for heavy work. Large scans are not shuffled."""
+    return scan.repartition(parallelism(scan)) if has_few_splits(scan) else scan
+
+
+def spread_reviews(scan: DataFrame) -> DataFrame:
+    """Like ``spread``, but by the unique review id, so that later steps per review need no shuffle of their own."""
+    return scan.repartition(parallelism(scan), "review_id") if has_few_splits(scan) else scan
 
 
 def sort_by_author(rows: DataFrame) -> DataFrame:

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.operators.joins import Measured
-from quillprint.operators.loading import check_mapped_lines, default_paths
+from quillprint.operators.loading import check_mapped_lines
 from quillprint.operators.numbering import with_block_offsets
 from quillprint.operators.partitioning import sort_by_author, spread
 from quillprint.operators.quarantine import accepted_records, mark_superseded, rejected_lines
 from quillprint.operators.sentiment import SentenceScorer, review_features
 from quillprint.plans.ingest import read_numbered_reviews
 from quillprint.schemas import FEATURE_TABLE, SCORED_REVIEW
-from quillprint.sources.json_lines import read_json_lines, write_json_lines
+from quillprint.sources.json_lines import default_paths, read_json_lines, write_json_lines
 from quillprint.sources.lines import read_lines
 from quillprint.sources.output import write_parquet
 from quillprint.sources.publishing import publish
 from quillprint.sources.stored_table import StoredTable
 
-FEATURE_PATHS = tuple(default_paths(FEATURE_TABLE))
+FEATURE_PATHS = default_paths(FEATURE_TABLE)
 
 
 def extract_features(
@@ -30,7 +30,7 @@ def extract_features(
 
 def read_extracted_features(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``extract_features`` published."""
-    return read_json_lines(spark.read, location, SCORED_REVIEW)
+    return read_json_lines(spark, location, SCORED_REVIEW)
 
 
 def feature_table(spark: SparkSession, location: str) -> StoredTable:

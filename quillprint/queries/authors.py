@@ -11,12 +11,18 @@ from quillprint.sources.workspace import new_folder
 
 
 def reviews_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's number of reviews, and whether it is below, inside or above the cohort's band."""
+    """Each author's number of reviews, and whether it is below, inside or above the cohort's band.
+
+    Returns ``(reviewer_id, num_of_reviews, band)``. Names are compared exactly; anonymous reviews do not count.
+    """
     return cohort.with_band(cohort.author_counts(read_table(spark, data_dir, "reviews")))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors to model, by place: the 100 most prolific of those with 200 to 10,000 reviews."""
+    """The authors to model, by place: the 100 most prolific of those with 200 to 10,000 reviews.
+
+    Returns ``(reviewer_id, num_of_reviews, place)``. Places count from 1, and ties go to the smaller name.
+    """
     return cohort.with_place(cohort.choose_authors(cohort.author_counts(read_table(spark, data_dir, "reviews"))))
 
 
@@ -26,15 +32,25 @@ def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort divided repeatably into about 70% training and 30% test reviews, each set stored on its own."""
+    """The cohort divided repeatably into about 70% training and 30% test reviews, each set stored on its own.
+
+    Returns ``(review_id, reviewer_id, draw, split_name)``. The draw depends on the review's id alone.
+    """
     return write_splits(select_cohort(spark, data_dir), new_folder(spark, "splits"))
 
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort author's number and share of the training and of the test reviews, to check class balance."""
+    """Each cohort author's number and share of the training and of the test reviews, to check class balance.
+
+    Returns ``(split_name, reviewer_id, n_reviews, share)``, with a row even where the count is 0.
+    """
     return class_distribution(select_cohort(spark, data_dir))
 
 
 def five_core_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest set of reviews in which every author and every product has at least five."""
+    """The largest set of reviews in which every author and every product has at least five.
+
+    Thinly reviewed authors and products give a model nothing to learn from. Returns ``(review_id, reviewer_id,
+    product_id)``.
+    """
     return k_core(read_table(spark, data_dir, "reviews").select("review_id", "reviewer_id", "product_id"), k=5)

@@ -19,19 +19,28 @@ from quillprint.sources.workspace import materialize, new_folder
 
 
 def cohort_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort's normalised texts; ``corpus_row`` is a review's row in a document-term matrix in id order."""
+    """The cohort's normalised texts; ``corpus_row`` is a review's row in a document-term matrix in id order.
+
+    Returns ``(review_id, reviewer_id, corpus_row, normalized)``.
+    """
     reviews = Inputs(spark, data_dir).table("reviews").select("review_id", "reviewer_id", "review_text")
     numbered = number_rows(materialize(gather_cohort(reviews)), order="review_id", name="corpus_row")
     return numbered.withColumn("normalized", normalize(F.col("review_text"))).drop("review_text")
 
 
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort's 100 most frequent terms, numbered alphabetically, with their smoothed IDF weights."""
+    """The cohort's 100 most frequent terms, numbered alphabetically, with their smoothed IDF weights.
+
+    Returns ``(term, feature_no, total, df, idf)``.
+    """
     return Vocabulary.fit(Inputs(spark, data_dir).cohort_documents()).to_frame(spark)
 
 
 def cohort_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unit-length TF-IDF scores of the cohort's reviews over its 100-term vocabulary."""
+    """The unit-length TF-IDF scores of the cohort's reviews over its 100-term vocabulary.
+
+    Returns ``(review_id, feature, score)`` for the non-zero scores.
+    """
     documents = Inputs(spark, data_dir).cohort_documents()
     return Vocabulary.fit(documents).scores(documents)
 
@@ -42,7 +51,10 @@ def tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test reviews' scores under a saved vocabulary that was fitted on the training reviews alone."""
+    """The test reviews' scores under a saved vocabulary that was fitted on the training reviews alone.
+
+    No test text can leak into the features this way. Returns ``(review_id, feature, score)``.
+    """
     training, test = DEFAULT_SPLIT.divide(Inputs(spark, data_dir).cohort_documents())
     location = new_folder(spark, "vocabulary")
     Vocabulary.fit(training).save(spark, location)
@@ -50,7 +62,10 @@ def held_out_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_scoring_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort's 100 terms with the highest summed TF-IDF, and whether choosing by count would keep them too."""
+    """The cohort's 100 terms with the highest summed TF-IDF, and whether choosing by count would keep them too.
+
+    Returns ``(term, place, score_sum, also_by_count)``.
+    """
     documents = Inputs(spark, data_dir).cohort_documents()
     frequencies, by_count = run_together(
         spark,
@@ -62,25 +77,37 @@ def top_scoring_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_signature_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten TF-IDF features that most set each cohort author apart from the cohort."""
+    """The ten TF-IDF features that most set each cohort author apart from the cohort.
+
+    Returns ``(reviewer_id, place, feature, author_mean, cohort_mean)``, ranked by the difference of the means.
+    """
     return styles.signature_terms(*Inputs(spark, data_dir).cohort_vectors())
 
 
 def author_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cosine between the profiles of every two cohort authors. Authors who write alike are hard to tell apart."""
+    """The cosine between the profiles of every two cohort authors. Authors who write alike are hard to tell apart.
+
+    Returns ``(author_a, author_b, similarity)``: at most 4,950 rows, as the cohort has at most 100 authors.
+    """
     vectors, _ = Inputs(spark, data_dir).cohort_vectors()
     return styles.profile_similarities(styles.unit_profiles(vectors))
 
 
 def nearest_profile_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test review attributed to the most similar training profile: a baseline that needs no learner."""
+    """Each test review attributed to the most similar training profile: a baseline that needs no learner.
+
+    Returns ``(review_id, reviewer_id, predicted_author, similarity)``; no author if no feature is shared.
+    """
     vectors, _ = Inputs(spark, data_dir).cohort_vectors()
     training, test = DEFAULT_SPLIT.divide(vectors)
     return styles.closest_profile(test, styles.unit_profiles(training))
 
 
 def approx_nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each anonymous review, five cohort reviews within 5% of the most similar, as evidence of who wrote it."""
+    """For each anonymous review, five cohort reviews within 5% of the most similar, as evidence of who wrote it.
+
+    Returns ``(review_id, place, neighbor_id, neighbor_author, similarity)`` with the true cosines.
+    """
     inputs = Inputs(spark, data_dir)
     candidates, vocabulary = inputs.cohort_vectors()
     anonymous = with_terms(inputs.table("reviews").where(F.col("reviewer_id").isNull()), inputs.cohort_terms())

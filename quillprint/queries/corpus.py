@@ -13,24 +13,36 @@ from quillprint.sources.workspace import new_folder
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's text in lower case, with amounts and numbers masked and punctuation blanked out."""
+    """Every review's text in lower case, with amounts and numbers masked and punctuation blanked out.
+
+    Returns ``(review_id, normalized)``; null text gives the empty string.
+    """
     return Inputs(spark, data_dir).texts().select("review_id", normalize(F.col("review_text")).alias("normalized"))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token of the normalised texts in order, with the stop words flagged: what the term counts are made of."""
+    """Every token of the normalised texts in order, with the stop words flagged: what the term counts are made of.
+
+    Returns ``(review_id, token_no, token, is_stop_word)``.
+    """
     numbered = F.posexplode(tokens(F.col("normalized"))).alias("token_no", "token")
     is_stop_word = F.col("token").isin(list(Inputs(spark, data_dir).corpus_terms().stop_words))
     return normalize_text(spark, data_dir).select("review_id", numbered).withColumn("is_stop_word", is_stop_word)
 
 
 def placeholder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each masking rule fires and in how many reviews, which shows the rules that matter."""
+    """How often each masking rule fires and in how many reviews, which shows the rules that matter.
+
+    Returns ``(placeholder, n_matches, n_reviews)`` for all eleven rules.
+    """
     return terms.mask_usage(Inputs(spark, data_dir).texts())
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count of each term in each review, with the review's length and the term's document frequency."""
+    """The count of each term in each review, with the review's length and the term's document frequency.
+
+    Returns ``(review_id, term, n, doc_len, df)``. The length is counted after stop words are removed.
+    """
     inputs = Inputs(spark, data_dir)
     corpus = inputs.corpus()
     frequencies = terms.DocumentFrequencies.of(terms.term_stats(corpus), inputs.table("reviews").count())
@@ -39,13 +51,19 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every term's total count and document frequency, with the number of reviews in the corpus."""
+    """Every term's total count and document frequency, with the number of reviews in the corpus.
+
+    Returns ``(term, total, df, n_docs)``. Reviews without terms count towards ``n_docs``.
+    """
     inputs = Inputs(spark, data_dir)
     return terms.term_stats(inputs.corpus()).withColumn("n_docs", inputs.table("reviews").agg(F.count("*")).scalar())
 
 
 def all_reviews_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothed, unit-length TF-IDF of all reviews, with no limit on authors or vocabulary."""
+    """Smoothed, unit-length TF-IDF of all reviews, with no limit on authors or vocabulary.
+
+    Returns ``(review_id, feature, score)`` for each review and distinct term.
+    """
     inputs = Inputs(spark, data_dir)
     documents = terms.with_terms(inputs.texts(), inputs.cohort_terms())
     frequencies = terms.DocumentFrequencies.of(terms.term_stats(documents), inputs.table("reviews").count())
@@ -53,7 +71,10 @@ def all_reviews_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_to_rare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scores of the terms that are rare in the corpus yet dominate some review; ``qualifies`` marks where."""
+    """All scores of the terms that are rare in the corpus yet dominate some review; ``qualifies`` marks where.
+
+    Returns ``(review_id, feature, score, qualifies)``. The threshold is scaled to the size of the corpus.
+    """
     inputs = Inputs(spark, data_dir)
     corpus, n_docs = inputs.corpus(), inputs.table("reviews").count()
     threshold = scaled_threshold(n_docs)
@@ -63,7 +84,10 @@ def corpus_to_rare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored term statistics after the review edits, and by how much each document frequency moved."""
+    """The stored term statistics after the review edits, and by how much each document frequency moved.
+
+    Only the edited reviews are counted again. Returns ``(term, total, df, n_docs, df_change)``.
+    """
     inputs = Inputs(spark, data_dir)
     reviews, rule = inputs.table("reviews"), inputs.corpus_terms()
     table = store_term_stats(reviews, rule, new_folder(spark, "term-stats"))
@@ -75,11 +99,17 @@ def refresh_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_author_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many terms each author has written, and an estimate of how many different ones: a measure of style."""
+    """How many terms each author has written, and an estimate of how many different ones: a measure of style.
+
+    Returns ``(reviewer_id, n_tokens, distinct_terms)``. The estimate's standard error is about 1%.
+    """
     return sketches.vocabulary_sizes(Inputs(spark, data_dir).corpus())
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that make up about 0.1% of the corpus or more: candidates for a vocabulary or a stop list."""
+    """The terms that make up about 0.1% of the corpus or more: candidates for a vocabulary or a stop list.
+
+    Returns ``(term, estimated_total, n_tokens)``. An estimate is low by less than 0.01% of ``n_tokens``.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.frequent_terms(inputs.texts(), inputs.corpus_terms())

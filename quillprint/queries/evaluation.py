@@ -7,22 +7,34 @@ from quillprint.sources.tables import read_table
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's guesses counted by true and guessed author. A failed guess is a cell of its own."""
+    """Each model's guesses counted by true and guessed author. A failed guess is a cell of its own.
+
+    Returns ``(model_name, true_author, guessed_author, n_reviews, share)`` for the non-empty cells.
+    """
     return evaluation.confusion_counts(_guesses(spark, data_dir), "model_name")
 
 
 def per_class_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's precision, recall and F1 for every true author."""
+    """Each model's precision, recall and F1 for every true author.
+
+    Returns ``(model_name, author, n_true, n_guessed, n_correct, precision_score, recall_score, f1)``.
+    """
     return evaluation.author_scores(_tallies(spark, data_dir), "model_name")
 
 
 def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy and macro F1, the main measure of quality: every author counts the same."""
+    """Each model's accuracy and macro F1, the main measure of quality: every author counts the same.
+
+    Returns ``(model_name, n_reviews, n_authors, macro_f1, accuracy)``.
+    """
     return evaluation.macro_scores(_tallies(spark, data_dir), "model_name").drop("n_correct", "n_failed")
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each author, what TF-IDF features gain over sentiment alone, on the reviews that both models scored."""
+    """For each author, what TF-IDF features gain over sentiment alone, on the reviews that both models scored.
+
+    Returns ``(author, n_reviews, n_gained, n_lost, f1_sentiment, f1_tfidf)``.
+    """
     compared = evaluation.compare_models(_guesses(spark, data_dir), baseline="sentiment", challenger="sentiment_tfidf")
     return compared.withColumnsRenamed({"f1_baseline": "f1_sentiment", "f1_challenger": "f1_tfidf"})
 

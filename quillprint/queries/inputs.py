@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators import examples
 from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule
-from quillprint.operators.partitioning import spread
+from quillprint.operators.partitioning import spread, spread_reviews
 from quillprint.operators.sentiment import Lexicon
 from quillprint.operators.terms import cohort_term_rule, corpus_term_rule, with_terms
 from quillprint.operators.vocabulary import Vocabulary
@@ -27,11 +27,11 @@ class Inputs:
 
     def texts(self) -> DataFrame:
         """All reviews, spread over the cores for work on their texts."""
-        return spread(self.table("reviews"))
+        return spread_reviews(self.table("reviews"))
 
     def lines(self, name: str) -> DataFrame:
         """A table of text lines, spread over the cores for parsing."""
-        return spread(self.table(name), "line_no")
+        return spread(self.table(name))
 
     def lexicon(self) -> Lexicon:
         """The sentiment lexicon."""

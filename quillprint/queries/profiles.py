@@ -3,29 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.operators import profiling, sketches
+from quillprint.operators.partitioning import spread
 from quillprint.sources.tables import read_table
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's missing values, range, mean, exact median and spread."""
+    """Each feature's missing values, range, mean, exact median and spread.
+
+    Returns ``(feature, n_values, n_nulls, min_value, max_value, mean_value, median_value, stddev_value)``.
+    """
     return profiling.summarize(read_table(spark, data_dir, "stored_features"))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's distribution, as the table behind its chart."""
+    """Each feature's distribution, as the table behind its chart.
+
+    Returns ``(feature, bin_no, n_values, share)`` for the non-empty bins.
+    """
     return profiling.histograms(read_table(spark, data_dir, "stored_features"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two features, which shows the redundant ones."""
-    return profiling.correlations(read_table(spark, data_dir, "stored_features"))
+    """The correlation of every two features, which shows the redundant ones.
+
+    Returns ``(feature_a, feature_b, n_pairs, correlation)`` for all 45 pairs.
+    """
+    return profiling.correlations(spread(read_table(spark, data_dir, "stored_features")))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's estimated deciles, for binning and scaling."""
-    return sketches.deciles(read_table(spark, data_dir, "stored_features"))
+    """Each feature's estimated deciles, for binning and scaling.
+
+    Returns ``(feature, decile, n_values, estimate)``. An estimate's rank is off by at most 0.04%.
+    """
+    return sketches.deciles(spread(read_table(spark, data_dir, "stored_features")))
 
 
 def author_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's typical rating, helpfulness and tone."""
+    """Every author's typical rating, helpfulness and tone.
+
+    Returns ``reviewer_id``, ``n_rows``, the means of stars, helpful rate, polarity and subjectivity, and
+    ``stddev_polarity``.
+    """
     return profiling.author_profiles(read_table(spark, data_dir, "stored_features"))

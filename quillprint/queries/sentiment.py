@@ -10,35 +10,53 @@ from quillprint.sources.workspace import new_folder
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's raw text cut into numbered sentences."""
+    """Every review's raw text cut into numbered sentences.
+
+    Returns ``(review_id, sentence_no, sentence)``. Abbreviations get no special treatment.
+    """
     return sentiment.sentence_rows(Inputs(spark, data_dir).texts())
 
 
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence's polarity and subjectivity by the lexicon, with intensifiers and negation applied."""
+    """Every sentence's polarity and subjectivity by the lexicon, with intensifiers and negation applied.
+
+    Returns ``(review_id, sentence_no, polarity, subjectivity)``; both are 0 without a lexicon word.
+    """
     inputs = Inputs(spark, data_dir)
     return sentiment.scored_sentences(inputs.texts(), inputs.lexicon())
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's feature row: its stars, helpful rate and eight statistics of its sentences' sentiment."""
+    """Every review's feature row: its stars, helpful rate and eight statistics of its sentences' sentiment.
+
+    Returns the columns of ``schemas.SCORED_REVIEW``.
+    """
     inputs = Inputs(spark, data_dir)
     return sentiment.review_features(inputs.texts(), inputs.lexicon())
 
 
 def extreme_polarity_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's truly strongest sentence polarity, flagged where the order-dependent feature misses it."""
+    """Every review's truly strongest sentence polarity, flagged where the order-dependent feature misses it.
+
+    Returns ``(review_id, sentence_no, extreme_polarity, magnitude, differs)``.
+    """
     inputs = Inputs(spark, data_dir)
     return sentiment.strongest_polarity(inputs.texts(), inputs.lexicon())
 
 
 def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone of the reviews at each star rating. If it does not rise with the stars, the lexicon fits badly."""
+    """The tone of the reviews at each star rating. If it does not rise with the stars, the lexicon fits badly.
+
+    Returns ``(stars, n_reviews, n_positive, n_negative, mean_polarity, mean_subjectivity)``.
+    """
     return tone_by_stars(review_features(spark, data_dir))
 
 
 def refresh_edited_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature rows after the review edits, for which only the edited reviews are scored again."""
+    """The stored feature rows after the review edits, for which only the edited reviews are scored again.
+
+    Returns the columns of ``schemas.SCORED_REVIEW`` for every review that is not withdrawn.
+    """
     inputs = Inputs(spark, data_dir)
     lexicon = inputs.lexicon()
     table = store_features(inputs.table("reviews"), lexicon, new_folder(spark, "review-features"))

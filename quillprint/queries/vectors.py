@@ -12,12 +12,18 @@ from quillprint.sources.workspace import materialize, new_folder
 
 
 def qualified_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that score above 15 in at least one vector, with how often they do and how often they occur."""
+    """The features that score above 15 in at least one vector, with how often they do and how often they occur.
+
+    Returns ``(feature, n_qualifying, n_vectors, max_score)``. Invalid and superseded lines do not count.
+    """
     return qualified_feature_stats(_vectors(spark, data_dir))
 
 
 def restrict_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that remain when the vectors are rewritten with the qualified features only."""
+    """The entries that remain when the vectors are rewritten with the qualified features only.
+
+    Returns ``(review_id, feature, score)``. A feature that qualifies in one vector is kept in all.
+    """
     location = new_folder(spark, "restricted-vectors")
     write_restricted_vectors(_vectors(spark, data_dir), location)
     return vector_entries(read_keyed_vectors(spark, location))

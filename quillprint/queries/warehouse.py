@@ -16,24 +16,37 @@ from quillprint.sources.workspace import materialize, new_folder
 
 
 def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dump file, how many lines an ingest would accept, and why it would reject the others."""
+    """For each dump file, how many lines an ingest would accept, and why it would reject the others.
+
+    Returns ``(file_name, status, n_lines, first_line_no)``.
+    """
     return dumps.audit(dumps.check_dump_lines(Inputs(spark, data_dir).lines("dump_lines")))
 
 
 def check_feature_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the stored feature table breaks its declared NOT NULL and primary-key constraints."""
+    """How often the stored feature table breaks its declared NOT NULL and primary-key constraints.
+
+    Returns ``(rule_name, column_name, violations, n_rows)`` for every rule, also those that hold.
+    """
     return constraint_violations(read_table(spark, data_dir, "stored_features"), key="review_id")
 
 
 def cluster_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the feature table in author order, and report which rows and how many files each author takes up."""
+    """Rewrite the feature table in author order, and report which rows and how many files each author takes up.
+
+    Returns ``(reviewer_id, n_rows, first_row, last_row, n_files)``, measured on the written files.
+    """
     location = new_folder(spark, "clustered-features")
     features.write_clustered(read_table(spark, data_dir, "stored_features"), location)
     return features.author_layout(spark, location)
 
 
 def merge_feature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after upserting the waiting batch; ``outcome`` is ``updated``, ``inserted`` or ``kept``."""
+    """The feature table after upserting the waiting batch; ``outcome`` is ``updated``, ``inserted`` or ``kept``.
+
+    Returns the columns of ``schemas.FEATURE_TABLE`` and the outcome. Rows that the batch does not name stay as they
+    are.
+    """
     output = new_folder(spark, "merged-features")
     table = features.feature_table(spark, f"{output}/table")
     table.append(read_table(spark, data_dir, "stored_features"))
@@ -44,13 +57,19 @@ def merge_feature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort table: all stored feature rows of the 100 most prolific authors with 200 to 10,000 rows."""
+    """The cohort table: all stored feature rows of the 100 most prolific authors with 200 to 10,000 rows.
+
+    Returns the columns of ``schemas.FEATURE_TABLE``, with repeats and nulls kept.
+    """
     location = new_folder(spark, "cohort")
     return fill_cohort_table(read_table(spark, data_dir, "stored_features"), table_name("cohort", location), location)
 
 
 def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort's feature rows, exported as one CSV file and read back from it."""
+    """The cohort's feature rows, exported as one CSV file and read back from it.
+
+    The round trip loses nothing, so this equals ``build_cohort_table``.
+    """
     location = new_folder(spark, "cohort-csv")
     export_cohort(select_cohort(read_table(spark, data_dir, "stored_features")), location)
     return read_csv(spark, location, FEATURE_TABLE)

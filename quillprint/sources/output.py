@@ -6,7 +6,7 @@ from quillprint.sources.filesystem import Folder
 
 # Everything that is not hidden, and the part files and partition folders that Spark writes.
 _VISIBLE = "[!_.]*"
-_WRITTEN_BY_SPARK = "{part-*,*=*}"
+_WRITTEN_BY_SPARK = "{part-*,[!_.]*=*}"
 
 
 def require_replaceable(spark: SparkSession, location: str) -> None:

@@ -11,7 +11,7 @@ from quillprint.sources.filesystem import Folder
 def publish(spark: SparkSession, shared_location: str, name: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a hidden folder, give that folder its public name, and return its location.
 
-    Readers never see a partial dataset, and a failed run leaves the earlier edition in place. An edition that is
+    Readers never see a partial dataset, and a failed write leaves the earlier edition in place. An edition that is
     replaced stays available under ``_earlier``, for rolling back.
     """
     shared = Folder(spark, shared_location)

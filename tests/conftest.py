@@ -10,11 +10,16 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs: compile their code once, and do not describe every plan at length.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -49,7 +49,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order, with doubles equal up to rounding error."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
-        assert all(_is_close(a, b) for a, b in zip(found, wanted, strict=True)), f"{found} instead of {wanted}"
+        is_same = found == wanted or all(_is_close(a, b) for a, b in zip(found, wanted, strict=True))
+        assert is_same, f"{found} instead of {wanted}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
@@ -58,7 +59,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         result = database.execute(sql)
         columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
         assert frame.dtypes == columns, f"{frame.dtypes} instead of {columns}"
-        assert_same_rows(rows_of(frame), result.fetchall())
+        assert_same_rows(list(zip(*frame.toArrow().to_pydict().values(), strict=True)), result.fetchall())
 
 
 def plain_macro_f1(pairs: Iterable[tuple[str, str | None]]) -> float:

@@ -108,8 +108,20 @@ def test_the_maintenance_commands(spark, run, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/stats").note("n_docs") == n_reviews
 
 
+def test_the_streaming_commands_work_off_what_has_arrived(spark, run, tmp_path):
+    run("watch-dumps @dump @ingest")
+    run("train-text-model @ingest/reviews {lexicon} {stop_words} @model")
+    run("watch-authors {data}/reviews* @model {lexicon} @predictions")
+    run("watch-features {data}/reviews* {lexicon} @features")
+    run("watch-terms {data}/reviews* {stop_words} @terms")
+    run("watch-cohort {data}/reviews* @authors")
+    run("watch-quality {data}/service_guesses* @quality")
+    for table in ("predictions", "features", "terms", "authors/cohort", "quality/daily_scores"):
+        assert not StoredTable(spark, f"{tmp_path}/{table}").read().isEmpty()
+
+
 def test_analyses_can_be_listed_and_run(run):
-    assert "top_authors: The authors to model" in run("analyses")
+    assert "top_authors\n    The authors to model" in run("analyses")
     assert "num_of_reviews" in run("analyse top_authors {data}")
     with pytest.raises(SystemExit, match="no analysis"):
         run("analyse nonsense {data}")

@@ -3,9 +3,12 @@
 import gzip
 
 import pytest
+from pyspark import TaskContext
 
+from quillprint.operators.dumps import check_dump_lines
 from quillprint.plans import ingest
 from quillprint.sources.filesystem import Folder
+from quillprint.sources.lines import read_lines
 from quillprint.sources.tables import local_table
 from tests.made_up import ODD_TEXTS, dump_line, write_files
 from tests.support import Stopped, rows_of, stop_once
@@ -80,6 +83,23 @@ def test_ids_follow_file_and_line_order_however_the_files_are_split(spark, tmp_p
     assert [row[:2] for row in quarantined(spark, tmp_path / "quarantine")] == [p for p in places if p[1] % 7 == 0]
 
 
+def test_numbers_are_unchanged_when_tasks_fail_and_run_again(spark, tmp_path, setting):
+    def die_half_way_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost")
+            yield batch
+
+    def flaky_check(lines):
+        return check_dump_lines(lines.mapInArrow(die_half_way_once, lines.schema))
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    files = {name: [dump_line(f"{name}{n}") for n in range(30)] for name in "ab"}
+    lines = read_lines(spark, write_files(tmp_path, files), flaky_check)
+    expected = list(enumerate(f"{name}{n}" for name in "ab" for n in range(30)))
+    assert rows_of(lines.rows.select("accepted_no", "record.review_text")) == expected
+
+
 def test_strict_mode_names_the_first_bad_line_and_writes_nothing(spark, tmp_path):
     dump = write_files(tmp_path / "dump", {"a.json": [dump_line(), "{}", ""]})
     with pytest.raises(ingest.BadLineError, match="a.json, line 2: missing_key"):

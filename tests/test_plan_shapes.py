@@ -64,5 +64,5 @@ def test_hot_and_null_keys_stay_spread_when_the_other_side_is_too_large(spark, s
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    assert count_nodes(partitioning.spread(spark.range(100, numPartitions=64), "id"), "Exchange") == 0
-    assert count_nodes(partitioning.spread(spark.range(100, numPartitions=1), "id"), "Exchange") == 1
+    assert count_nodes(partitioning.spread(spark.range(100, numPartitions=64)), "Exchange") == 0
+    assert count_nodes(partitioning.spread(spark.range(100, numPartitions=1)), "Exchange") == 1

@@ -16,11 +16,21 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{analysis.__module__}_sql"), name.upper(), None))
 } | {"build_cohort_table": warehouse_sql.COHORT_FEATURE_ROWS, "export_cohort_csv": warehouse_sql.COHORT_FEATURE_ROWS}
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_analysis_matches_its_statement(spark, any_tables, name):
-    result = ANALYSES[name](spark, any_tables)
-    assert_matches_sql(result, STATEMENTS[name], any_tables)
+# These modules read no reviews, so to them the wordless tables are the empty ones.
+WITHOUT_REVIEWS = ("evaluation", "profiles", "vectors", "warehouse")
+CASES = [
+    (name, tables)
+    for name in STATEMENTS
+    for tables in ("sample", "awkward", "wordless", "empty")
+    if tables != "wordless" or not ANALYSES[name].__module__.endswith(WITHOUT_REVIEWS)
+]
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_analysis_matches_its_statement(spark, request, name, tables):
+    data_dir = request.getfixturevalue(f"{tables}_tables")
+    result = ANALYSES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 

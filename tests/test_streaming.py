@@ -1,6 +1,8 @@
-"""Each stream gets its input in three parts and is killed once, between writing a batch and recording it."""
+"""Each stream gets its input in three parts and is killed twice in the second, so Spark offers that batch again."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,20 +30,23 @@ def inputs(spark, awkward_tables):
     return Inputs(spark, awkward_tables)
 
 
-@pytest.fixture(params=["before its commit", "after its commit"])
-def run_killed(request, monkeypatch):
-    """Run a job that dies at its first commit, so that Spark offers the batch again, and then resume it."""
+@pytest.fixture
+def run_killed(monkeypatch):
+    """Run a job that dies just before its first commit, then one that dies just after it, and then resume."""
     commit = Folder.commit_json
 
-    def dying_commit(*arguments):
-        if request.param == "after its commit":
-            commit(*arguments)
+    def die_before_commit(*_):
+        raise Stopped
+
+    def die_after_commit(*arguments):
+        commit(*arguments)
         raise Stopped
 
     def run(start_job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(Folder, "commit_json", dying_commit)
-            start_job().awaitTermination()
+        for death in (die_before_commit, die_after_commit):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+                patch.setattr(Folder, "commit_json", death)
+                start_job().awaitTermination()
         start_job().awaitTermination()
 
     return run
@@ -84,6 +89,17 @@ def test_ids_continue_across_batches_and_restarts(spark, tmp_path, run_killed):
     assert rows_of(rejected) == [("b.json", 2), ("c.json", 2), ("d.json", 1)]
 
 
+def test_a_running_stream_takes_one_file_at_a_time_in_order_of_arrival(spark, tmp_path):
+    dump = write_files(tmp_path / "dump", {name: [dump_line(name)] for name in "abc"})
+    for age, name in enumerate("cba"):
+        os.utime(f"{dump}/{name}", (0, time.time() - 10 * age))
+    query = reviews.start_ingest(spark, dump, f"{tmp_path}/streamed", "50 milliseconds", files_per_batch=1)
+    query.processAllAvailable()
+    query.stop()
+    stored = spark.read.json(f"{tmp_path}/streamed/reviews").select("batch", "reviewId", "reviewText")
+    assert rows_of(stored) == [(0, 0, "a"), (1, 1, "b"), (2, 2, "c")]
+
+
 def test_late_and_repeated_edits_leave_the_same_table(spark, inputs, tmp_path, replay):
     location = f"{tmp_path}/table"
     ingest.review_table(spark, location).append(inputs.table("reviews"))
