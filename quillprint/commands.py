@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quillprint import queries, schemas
 from quillprint.functions.term_counts import TermRule
 from quillprint.models.logistic import SENTIMENT_AND_TFIDF, ModelSettings
-from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule
-from quillprint.operators.examples import cohort_examples, narrow
+from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule, gather_cohort
+from quillprint.operators.examples import narrow
 from quillprint.operators.feature_selection import DEFAULT_THRESHOLD
 from quillprint.operators.partitioning import spread
 from quillprint.operators.pretrained import PretrainedScorer
@@ -136,8 +136,8 @@ def train(
 @command
 def train_text_model(spark: SparkSession, reviews: str, lexicon: str, stop_words: str, output: str) -> None:
     """Train a model that needs only a review's text, on the cohort's training reviews."""
-    examples = cohort_examples(_reviews(spark, reviews), _lexicon(spark, lexicon), _cohort_terms(spark, stop_words))
-    training.train_text_model(DEFAULT_SPLIT.divide(examples)[0], output)
+    known, _ = DEFAULT_SPLIT.divide(materialize(gather_cohort(_reviews(spark, reviews))))
+    training.train_text_model(known, _lexicon(spark, lexicon), _cohort_terms(spark, stop_words), output)
 
 
 @command

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quillprint.operators.joins import Measured
 from quillprint.operators.partitioning import has_few_splits, parallelism
 
+_MIN_REVIEWS_PER_TASK = 2_000
+
 
 @dataclass(frozen=True)
 class CohortRule:
@@ -65,10 +67,12 @@ def gather_cohort(reviews: DataFrame, rule: CohortRule = DEFAULT_COHORT) -> Data
     A limited cohort lies thinly across the splits of the scan, so it is dealt out afresh. An unlimited one may be
     much of the input, and stays where it was read.
     """
-    members = select_cohort(reviews, rule)
-    if rule.max_authors is None and not has_few_splits(reviews):
+    members, tasks = select_cohort(reviews, rule), parallelism(reviews)
+    if rule.max_authors is not None:
+        tasks = min(tasks, rule.max_authors * rule.max_reviews // _MIN_REVIEWS_PER_TASK + 1)
+    elif not has_few_splits(reviews):
         return members
-    return members.repartition(parallelism(reviews), "review_id")
+    return members.repartition(tasks, "review_id")
 
 
 def _most_prolific_first() -> list[Column]:

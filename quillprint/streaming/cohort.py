@@ -67,6 +67,6 @@ def _new_cohort(tables: CohortTables, batch: DataFrame, rule: CohortRule) -> Dat
     chosen = Measured.of(choose_authors(tables.counts.read(), rule))
     previous = tables.cohort.read().select(*batch.columns)
     members = previous.select("reviewer_id").distinct()
-    nobody_enters = chosen.table.where(~F.col("reviewer_id").isin(members)).isEmpty()
+    nobody_enters = chosen.table.join(members, "reviewer_id", "anti").isEmpty()
     candidates = previous.unionByName(batch) if nobody_enters else tables.authorship.read()
     return chosen.join_to(candidates, ["reviewer_id"], "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quillprint.models.logistic import AuthorModel
 from quillprint.operators import evaluation
-from quillprint.operators.cohort import CohortRule
+from quillprint.operators.cohort import CohortRule, select_cohort
 from quillprint.operators.splits import DEFAULT_SPLIT
 from quillprint.plans import ingest, refresh, training
 from quillprint.plans.features import feature_table
@@ -145,8 +145,8 @@ def test_authors_enter_and_leave_the_cohort_with_all_their_reviews(spark, tmp_pa
 
 def test_streamed_predictions_equal_those_of_a_batch_run(spark, inputs, tmp_path, replay):
     model, location, lexicon = f"{tmp_path}/model", f"{tmp_path}/table", inputs.lexicon()
-    seen, _ = DEFAULT_SPLIT.divide(inputs.cohort_examples())
-    training.train_text_model(seen, model)
+    seen, _ = DEFAULT_SPLIT.divide(select_cohort(inputs.table("reviews")))
+    training.train_text_model(seen, lexicon, inputs.cohort_terms(), model)
     replay("reviews", lambda rows: attribution.start_attribution(rows, model, lexicon, location))
     unseen = inputs.table("reviews").join(seen, "review_id", "anti")
     in_batch = training.attribute(AuthorModel.load(spark, model), unseen, lexicon)
