@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    @property
+    def absolute_location(self) -> str:
+        """The location with its file system and its full path."""
+        return self._fs.makeQualified(self._new_path(self.location)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._new_path(self / name))

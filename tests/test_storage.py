@@ -1,5 +1,6 @@
 """Stored tables, publishing, CSV files and the shared workspace."""
 
+import os
 import random
 from types import SimpleNamespace
 
@@ -125,6 +126,12 @@ def test_a_catalog_table_is_filled_by_position_and_can_change_its_schema(spark,
     assert [row.asDict() for row in spark.table(name).collect()] == [{"number": 1, "label": "a"}]
 
 
+def test_a_relative_table_location_means_the_same_as_for_any_other_output(spark, tmp_path):
+    catalog.create_table(spark, "relative_pairs", StructType.fromDDL(PAIRS), os.path.relpath(tmp_path / "my pairs"))
+    catalog.fill_table(pairs(spark, (1, "a")), "relative_pairs")
+    assert rows_of(spark.read.parquet(str(tmp_path / "my pairs"))) == [(1, "a")]
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     pairs(spark, (1, "precious")).write.saveAsTable("managed_pairs")
     with pytest.raises(ValueError, match="not an external table"):
