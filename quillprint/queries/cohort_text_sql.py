@@ -55,10 +55,11 @@ WITH sums AS (
     SELECT reviewer_id, feature, sum(score) AS total
     FROM ({COHORT_TFIDF}) JOIN reviews USING (review_id) GROUP BY ALL
 ),
+authors AS (SELECT reviewer_id, num_of_reviews, sum(num_of_reviews) OVER () AS cohort_size FROM ({TOP_AUTHORS})),
 means AS (
     SELECT reviewer_id, feature, total / num_of_reviews AS author_mean,
-           sum(total) OVER (PARTITION BY feature) / (SELECT count(*) FROM ({SELECT_COHORT})) AS cohort_mean
-    FROM sums JOIN ({TOP_AUTHORS}) USING (reviewer_id)
+           sum(total) OVER (PARTITION BY feature) / cohort_size AS cohort_mean
+    FROM sums JOIN authors USING (reviewer_id)
 )
 SELECT reviewer_id, row_number() OVER by_lead::INT AS place, feature, author_mean, cohort_mean
 FROM means WINDOW by_lead AS (PARTITION BY reviewer_id ORDER BY round(author_mean - cohort_mean, 9) DESC, feature)
