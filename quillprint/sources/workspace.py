@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +32,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them as Parquet, so that later steps read only the columns and rows they need.
+
+    Nothing depends on the write's shuffles afterwards, so Spark is told to release their files at once.
+    """
+    spark = rows.sparkSession
+    location = new_folder(spark, "table")
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return spark.read.schema(rows.schema).parquet(location)
