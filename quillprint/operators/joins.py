@@ -9,8 +9,9 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from quillprint.functions.columns import quoted
 from quillprint.sources.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -22,12 +23,20 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """What one row of flat columns takes in a broadcast table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    """What one row takes in a broadcast table."""
+    sizes = (_value_bytes(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
+    return sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return 16 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        empty = F.lit(24).cast("long")
+        return F.coalesce(F.aggregate(value, empty, lambda n, item: n + _value_bytes(item, kind.elementType)), empty)
+    return 8
 
 
 @dataclass(frozen=True)
