@@ -8,7 +8,10 @@ from quillprint.llm.decontamination import find_contamination
 from quillprint.llm.documents import read_benchmark, read_documents
 from quillprint.llm.encoding import encode
 from quillprint.llm.language_id import LanguageIdentifier
+from quillprint.llm.line_dedup import dedup_lines
+from quillprint.llm.near_duplicates import find_near_duplicates
 from quillprint.llm.pieces import PieceModel
+from quillprint.llm.quality import judge_quality
 from quillprint.llm.sharding import shuffle_into_shards
 from quillprint.llm.token_counts import count_tokens
 from quillprint.operators.partitioning import spread
@@ -16,6 +19,16 @@ from quillprint.operators.partitioning import spread
 N_SHARDS = 16
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies at 85% similarity, and whether it is the one to keep."""
+    return find_near_duplicates(_documents(spark, data_dir)).drop("doc_key")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return dedup_lines(_documents(spark, data_dir))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of the labels; the other third is ``held_out``."""
     identifier = LanguageIdentifier.fit(read_documents(spark, data_dir).where(~_is_held_out()))
@@ -40,6 +53,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(_documents(spark, data_dir), PieceModel.load())
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether it passes the base limits and the outlier test."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the corpus shuffled into 16 shards of equal row counts. A null text has no bytes."""
     content = F.coalesce("text", F.lit("")).cast("binary")
