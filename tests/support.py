@@ -12,8 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from quillprint.sources.tables import TABLES
-
 _SPARK_TYPES = {"INTEGER": "int", "INTEGER[]": "array<int>", "VARCHAR": "string"}
 
 
@@ -23,14 +21,16 @@ class Stopped(Exception):
 
 def data_folder(name: str) -> str:
     """A folder of tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each table in the folder."""
     database = duckdb.connect()
-    for name in TABLES:
-        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(file)).create_view(file.stem)
     return database
 
 
