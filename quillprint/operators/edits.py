@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quillprint.functions.term_counts import TermRule
 from quillprint.operators.joins import Measured, broadcast_if_small
 from quillprint.operators.terms import postings, with_terms
+from quillprint.sources.workspace import materialize
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
@@ -18,6 +19,14 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     return winners.select("review_id", "winner.*").select(*edits.columns)
 
 
+def last_applied(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """Of all edits ever applied, the last one of each review that the new edits name."""
+    if ledger.isEmpty():
+        return ledger
+    edited_ids = broadcast_if_small(edits.select("review_id").distinct())
+    return materialize(latest_edits(ledger.join(edited_ids, "review_id", "semi")))
+
+
 def unapplied_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:
     """The winning edits that are newer than the edit already applied to their review."""
     is_settled = (F.col("new.review_id") == F.col("old.review_id")) & (

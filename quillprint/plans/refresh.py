@@ -1,7 +1,8 @@
-"""Bringing stored features and term statistics up to date after review edits, at a cost that follows the edits.
+"""Bringing stored features and term statistics up to date after review edits.
 
-Each table commits the winning edits that it reflects together with its rows. An edit that was applied before, or is
-older than one that was, therefore changes nothing, in whichever delivery it arrives.
+Each delivery commits its winning edits to the table's ledger together with its rows. An edit that was applied before,
+or is older than one that was, therefore changes nothing, in whichever delivery it arrives. The ledger is scanned for
+the reviews concerned; what is scored, shuffled and written follows the size of the delivery.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quillprint.concurrency import run_together
 from quillprint.functions.term_counts import TermRule
-from quillprint.operators.edits import changed_totals, latest_edits, signed_texts, term_stat_changes, unapplied_edits
+from quillprint.operators.edits import changed_totals, last_applied, signed_texts, term_stat_changes, unapplied_edits
 from quillprint.operators.partitioning import spread
 from quillprint.operators.sentiment import Lexicon, review_features
 from quillprint.operators.terms import term_stats, with_terms
@@ -31,14 +32,14 @@ def store_features(reviews: DataFrame, lexicon: Lexicon, location: str) -> Store
 
 def refresh_features(table: StoredTable, edits: DataFrame, lexicon: Lexicon) -> None:
     """Score the edited and added reviews again, and delete the withdrawn ones, in one commit."""
-    applied = table.noted_rows("applied_edits", edits.select(*_EDIT_ORDER).schema)
+    applied = last_applied(table.noted_rows("applied_edits", edits.select(*_EDIT_ORDER).schema), edits)
     winners = materialize(unapplied_edits(edits, applied))
     if winners.isEmpty():
         return
     table.merge(
         upserts=review_features(winners.where(~F.col("withdrawn")), lexicon),
         deletes=winners.where(F.col("withdrawn")),
-        applied_edits=latest_edits(applied.unionByName(winners.select(*applied.columns))),
+        applied_edits=winners.select(*applied.columns),
     )
 
 
@@ -63,7 +64,8 @@ def store_term_stats(reviews: DataFrame, terms: TermRule, location: str) -> Stor
 
 def update_term_stats(table: StoredTable, reviews: DataFrame, edits: DataFrame, terms: TermRule) -> None:
     """Subtract the edited reviews' old texts and add their new ones. ``reviews`` is the corpus first counted."""
-    applied = table.noted_rows("applied_edits", edits.select(*_EDIT_ORDER, "withdrawn", "review_text").schema)
+    ledger = table.noted_rows("applied_edits", edits.select(*_EDIT_ORDER, "withdrawn", "review_text").schema)
+    applied = last_applied(ledger, edits)
     winners = materialize(unapplied_edits(edits, applied))
     if winners.isEmpty():
         return
@@ -77,5 +79,5 @@ def update_term_stats(table: StoredTable, reviews: DataFrame, edits: DataFrame,
         upserts=updated.where(F.col("df") > 0),
         deletes=updated.where(F.col("df") == 0),
         n_docs=table.note("n_docs", 0) + size_change,
-        applied_edits=latest_edits(applied.unionByName(winners.select(*applied.columns))),
+        applied_edits=winners.select(*applied.columns),
     )

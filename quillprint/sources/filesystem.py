@@ -40,10 +40,9 @@ class Folder:
         """The sorted base names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._glob(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest base name that matches, at the cost of one call however many entries there are."""
-        entries = self._glob(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._new_path(self / name)).getLength()
 
     def create(self) -> None:
         """Create the folder unless it exists."""

@@ -2,11 +2,13 @@
 
 Spark cannot update a plain Parquet folder, and a stop during an overwrite destroys it. So every change goes to a new
 subfolder, and then one small version file names the subfolders that make up the table. Until that file exists,
-readers see the old table. Nothing is ever deleted here; ``unused_folders`` lists what may be.
+readers see the old table. Small subfolders are combined as they pile up, so a read opens a bounded number of them.
+Nothing is ever deleted here; ``unused_folders`` lists what may be.
 """
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +18,10 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from quillprint.sources.filesystem import Folder
 from quillprint.sources.tables import local_table
 
-MAX_CHANGE_FOLDERS = 32
+MAX_FOLDERS = 16
+
+# Changes are folded into the rows once they reach this share of their size, so rewriting costs a few times the changes.
+_FOLDING_SHARE = 0.25
 
 _BOOKKEEPING = [StructField("_version", IntegerType()), StructField("_deleted", BooleanType())]
 
@@ -25,17 +30,17 @@ class StoredTable:
     """The table at a location, as of the moment it was opened plus the changes made through this object.
 
     Every change takes ``notes`` that are committed with it: JSON values such as a stream's last batch, or DataFrames
-    such as a list of loaded files. They are what makes a repeated job harmless. A table has one writer at a time; a
-    change based on an outdated version raises ``FileExistsError``.
+    that are added to a ledger, such as the files just loaded. They are what makes a repeated job harmless. A table has
+    one writer at a time; a change based on an outdated version raises ``FileExistsError``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        latest = self.folder.last_name("_versions/*.json")
-        if latest is None:
+        latest = _latest_version(self.folder)
+        if latest < 0:
             raise FileNotFoundError(f"there is no table at {location}")
-        self._state = self.folder.read_json(f"_versions/{latest}")
+        self._state = self.folder.read_json(_version_file(latest))
         self.schema = StructType.fromJson(self._state["schema"])
         self.key = self._state["key"]
 
@@ -58,28 +63,19 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._scan(self._state["data"])
-        if self._state["changes"]:
-            changes = self._latest_changes()
-            overridden = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
-            overridden.append(F.col("old._version") < F.col("new._version"))
-            kept = rows.alias("old").join(changes.alias("new"), overridden, "anti")
-            rows = kept.unionByName(changes.where(~F.col("_deleted")))
-        return rows.select(*self.schema.names)
+        return self._current_rows().select(*self.schema.names)
 
     def note(self, name: str, default: Any = None) -> Any:
         """The value last committed under a name."""
         return self._state["values"].get(name, default)
 
     def noted_rows(self, name: str, schema: StructType | str) -> DataFrame:
-        """The DataFrame last committed under a name, or no rows."""
-        if name not in self._state["frames"]:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.folder / self._state["frames"][name])
+        """All rows ever committed to the ledger of that name."""
+        return self._scan(self._state["frames"].get(name, []), schema)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
-        self._commit(notes, data=[*self._state["data"], self._write(self._stamp(rows))])
+        self._commit(notes, data=[*self._with_room(self._state["data"], self._scan), self._write(self._stamp(rows))])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows, in their order, the whole table. They may be derived from ``read``."""
@@ -94,10 +90,11 @@ class StoredTable:
         if deletes is not None:
             removals = deletes.select(*self.key).withColumns(self._bookkeeping(deleted=True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        earlier = self._state["changes"]
-        if len(earlier) >= MAX_CHANGE_FOLDERS:
-            earlier = [self._write(self._latest_changes())]
-        self._commit(notes, changes=[*earlier, self._write(changes)])
+        data, earlier = self._state["data"], self._state["changes"]
+        size = self.folder.size
+        if len(earlier) >= MAX_FOLDERS and sum(map(size, earlier)) >= _FOLDING_SHARE * sum(map(size, data)):
+            data, earlier = [self._write(self._current_rows())], []
+        self._commit(notes, data=data, changes=[*self._with_room(earlier, self._latest_changes), self._write(changes)])
 
     def compact(self) -> None:
         """Rewrite the table with all merges applied, so that reading it is a plain scan again."""
@@ -105,22 +102,46 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The locations of data from earlier versions and failed attempts."""
-        used = {*self._state["data"], *self._state["changes"], *self._state["frames"].values()}
+        used = set().union(self._state["data"], self._state["changes"], *self._state["frames"].values())
         return [self.folder / name for name in self.folder.names("rows-*") if name not in used]
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, *_BOOKKEEPING])
+    def _scan(self, names: list[str], schema: StructType | str | None = None) -> DataFrame:
+        schema = schema or StructType([*self.schema, *_BOOKKEEPING]).toNullable()
         if not names:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(self.folder / name for name in names))
 
-    def _latest_changes(self) -> DataFrame:
-        changes = self._scan(self._state["changes"])
-        if len(self._state["changes"]) == 1:
+    def _current_rows(self) -> DataFrame:
+        rows = self._scan(self._state["data"])
+        if not self._state["changes"]:
+            return rows
+        changes = self._latest_changes(self._state["changes"])
+        overridden = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
+        overridden.append(F.col("old._version") < F.col("new._version"))
+        # No change can name a null key, and in the join all such rows would meet in one task.
+        has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+        kept = rows.where(has_key).alias("old").join(changes.alias("new"), overridden, "anti")
+        return kept.unionByName(rows.where(~has_key)).unionByName(changes.where(~F.col("_deleted")))
+
+    def _latest_changes(self, names: list[str]) -> DataFrame:
+        changes = self._scan(names)
+        if len(names) == 1:
             return changes
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
+    def _with_room(self, names: list[str], read: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Make room for one more folder. A large one is rewritten only once the smaller ones together outweigh it."""
+        if len(names) < MAX_FOLDERS:
+            return names
+        sizes, names = map(list, zip(*sorted((self.folder.size(name), name) for name in names), strict=True))
+        last = max((n for n in range(1, len(sizes)) if sizes[n] <= sum(sizes[:n])), default=1)
+        return [*names[last + 1 :], self._write(read(names[: last + 1]))]
+
+    def _extended_ledger(self, name: str, rows: DataFrame) -> list[str]:
+        earlier = self._with_room(self._state["frames"].get(name, []), lambda names: self._scan(names, rows.schema))
+        return [*earlier, self._write(rows)]
+
     def _bookkeeping(self, deleted: bool) -> dict:
         return {"_version": F.lit(self.version + 1), "_deleted": F.lit(deleted)}
 
@@ -136,7 +157,7 @@ class StoredTable:
         return name
 
     def _commit(self, notes: dict[str, Any], **folders: list[str]) -> None:
-        frames = {name: self._write(note) for name, note in notes.items() if isinstance(note, DataFrame)}
+        frames = {name: self._extended_ledger(name, rows) for name, rows in notes.items() if isinstance(rows, DataFrame)}
         values = {name: note for name, note in notes.items() if name not in frames}
         state = self._state | folders
         state.update(version=self.version + 1, frames=state["frames"] | frames, values=state["values"] | values)
@@ -146,3 +167,15 @@ class StoredTable:
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:08d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions have no gaps, so bisection finds the last without listing them; -1 if there is none."""
+
+    def is_missing(version: int) -> bool:
+        return not folder.exists(_version_file(version))
+
+    bound = 1
+    while not is_missing(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, key=is_missing) - 1

@@ -16,10 +16,13 @@ from quillprint.sources.workspace import materialize
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark ignores files much older than the newest it has seen, such as a backfill, and has no setting for "no limit".
+_ANY_AGE = "365000d"
+
 
 def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for a folder that files arrive in. With a limit, files are taken in order of modification time."""
-    reader = spark.readStream
+    """A reader for a folder that files of any age arrive in. With a limit, they are taken oldest first."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 

@@ -12,13 +12,12 @@ from quillprint.sources.lines import check_lines, scan_lines
 from quillprint.streaming.batches import BatchGuard, start, start_stateful, watch
 
 
-def start_ingest(
-    spark: SparkSession, dump: str, output: str, interval: str | None = None, files_per_batch: int | None = None
-) -> StreamingQuery:
+def start_ingest(spark: SparkSession, dump: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Ingest dump files as they arrive, into one subfolder of ``reviews`` and of ``quarantine`` per batch.
 
     A finished batch records the next free id, and the following batch starts there. A repeated batch thus gives its
-    reviews the same ids again.
+    reviews the same ids again. A batch takes all waiting files, in name order: a limit would make Spark choose them by
+    modification time, and the ids would then depend on the batching.
     """
     folder = Folder(spark, output)
     Folder(spark, folder / "reviews").create()
@@ -31,7 +30,7 @@ def start_ingest(
         write_ingested(lines, first_id, folder / f"reviews/batch={batch_no}", folder / f"quarantine/batch={batch_no}")
         folder.commit_json(f"_next_id/{batch_no}.json", first_id + lines.n_accepted)
 
-    return start(scan_lines(watch(spark, files_per_batch), dump), ingest_batch, folder / "_checkpoint", interval)
+    return start(scan_lines(watch(spark), dump), ingest_batch, folder / "_checkpoint", interval)
 
 
 def start_applying_edits(edits: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -70,6 +71,11 @@ def plain_macro_f1(pairs: Iterable[tuple[str, str | None]]) -> float:
     return sum(2 * correct[author] / (n + named[author]) for author, n in written.items()) / len(written)
 
 
+def n_rows_stored(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, whether they are still in use or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -9,7 +9,7 @@ from quillprint.queries.sentiment_sql import REFRESH_EDITED_FEATURES
 from quillprint.schemas import REVIEW_EDITS
 from quillprint.sources.tables import local_table
 from tests.made_up import LEXICON, edit, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, n_rows_stored
 
 DELIVERIES = [
     [edit(5, 0, day=3, text="great film"), edit(6, 1, day=3, withdrawn=True), edit(7, 9, day=1, text="bad new toy")],
@@ -43,3 +43,15 @@ def test_term_statistics_follow_the_winning_edits(spark, inputs, tmp_path):
     expected = f"SELECT * EXCLUDE df_change FROM ({REFRESH_TERM_STATS})"
     assert_matches_sql(refresh.read_term_stats(table).drop("idf"), expected, inputs.data_dir)
     assert table.version == 4, "late and repeated edits commit nothing"
+
+
+def test_a_small_delivery_after_a_long_history_writes_only_its_own_rows(spark, inputs, tmp_path):
+    reviews, terms, lexicon = inputs.table("reviews"), inputs.corpus_terms(), inputs.lexicon()
+    features = refresh.store_features(reviews, lexicon, f"{tmp_path}/features")
+    stats = refresh.store_term_stats(reviews, terms, f"{tmp_path}/stats")
+    for delivery in ([edit(n, n, day=1, text=f"old{n}") for n in range(2000)], [edit(2000, 5, day=2, text="new")]):
+        before = n_rows_stored(tmp_path / "features"), n_rows_stored(tmp_path / "stats")
+        refresh.refresh_features(features, local_table(spark, delivery, REVIEW_EDITS), lexicon)
+        refresh.update_term_stats(stats, reviews, local_table(spark, delivery, REVIEW_EDITS), terms)
+    assert n_rows_stored(tmp_path / "features") - before[0] == 2, "one feature row and one ledger entry"
+    assert n_rows_stored(tmp_path / "stats") - before[1] == 3, "two terms and one ledger entry"

@@ -40,7 +40,7 @@ def test_a_merge_replaces_all_rows_of_a_key_and_leaves_the_rest(spark, table):
 
 
 def test_any_series_of_changes_behaves_like_a_dictionary(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
     rng, expected = random.Random(2), {}
     for step in range(14):
         changed, removed = rng.sample(range(5), 2)
@@ -56,6 +56,18 @@ def test_any_series_of_changes_behaves_like_a_dictionary(spark, table, monkeypat
     assert len(table.unused_folders()) == len(table.folder.names("rows-*")) - 1
 
 
+def test_small_folders_are_combined_and_a_large_one_is_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
+    table.append(spark.range(100, 20_100).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    large_files = set(table.read().inputFiles())
+    for step in range(5):
+        table.append(pairs(spark, (step, "row")), ledger=pairs(spark, (step, "entry")))
+    rows, ledger = reopened(table).read(), reopened(table).noted_rows("ledger", PAIRS)
+    assert (rows.count(), rows_of(ledger)) == (20_005, [(step, "entry") for step in range(5)])
+    assert all(len({os.path.dirname(file) for file in frame.inputFiles()}) <= 3 for frame in (rows, ledger))
+    assert large_files <= set(rows.inputFiles())
+
+
 def test_rows_and_notes_change_together_or_not_at_all(spark, table, monkeypatch):
     table.append(pairs(spark, (1, "old")), batch=1, ledger=pairs(spark, (1, "x")))
     stop_once(monkeypatch, Folder, "rename", when=lambda *_: True)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quillprint.functions.term_counts import TermRule
 from quillprint.models.logistic import AuthorModel
 from quillprint.operators import evaluation
 from quillprint.operators.cohort import CohortRule, select_cohort
@@ -17,6 +18,7 @@ from quillprint.plans import ingest, refresh, training
 from quillprint.plans.features import feature_table
 from quillprint.queries import corpus_sql, edits_sql, sentiment_sql
 from quillprint.queries.inputs import Inputs
+from quillprint.sources import stored_table
 from quillprint.sources.filesystem import Folder
 from quillprint.sources.tables import TABLES
 from quillprint.streaming import attribution, cohort, features, reviews
@@ -24,6 +26,8 @@ from quillprint.streaming.batches import watch_parquet
 from tests.made_up import dump_line, write_files, write_rows
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of
 
+THIRTY_DAYS = 30 * 24 * 3600
+
 
 @pytest.fixture
 def inputs(spark, awkward_tables):
@@ -89,15 +93,31 @@ def test_ids_continue_across_batches_and_restarts(spark, tmp_path, run_killed):
     assert rows_of(rejected) == [("b.json", 2), ("c.json", 2), ("d.json", 1)]
 
 
-def test_a_running_stream_takes_one_file_at_a_time_in_order_of_arrival(spark, tmp_path):
-    dump = write_files(tmp_path / "dump", {name: [dump_line(name)] for name in "abc"})
-    for age, name in enumerate("cba"):
-        os.utime(f"{dump}/{name}", (0, time.time() - 10 * age))
-    query = reviews.start_ingest(spark, dump, f"{tmp_path}/streamed", "50 milliseconds", files_per_batch=1)
-    query.processAllAvailable()
-    query.stop()
-    stored = spark.read.json(f"{tmp_path}/streamed/reviews").select("batch", "reviewId", "reviewText")
-    assert rows_of(stored) == [(0, 0, "a"), (1, 1, "b"), (2, 2, "c")]
+@pytest.mark.parametrize("interval", [None, "50 milliseconds"])
+def test_files_with_one_timestamp_and_old_files_get_the_ids_of_a_batch_ingest(spark, tmp_path, interval):
+    now = int(time.time())
+    for names, modified in (("dbca", now), ("e", now - THIRTY_DAYS)):
+        dump = write_files(tmp_path / "dump", {name: [dump_line(name)] for name in names})
+        for name in names:
+            os.utime(f"{dump}/{name}", (0, modified))
+        query = reviews.start_ingest(spark, dump, f"{tmp_path}/streamed", interval)
+        query.processAllAvailable()
+        query.stop()
+    streamed = ingest.read_numbered_reviews(spark, f"{tmp_path}/streamed/reviews").select("review_id", "review_text")
+    assert rows_of(streamed) == list(enumerate("abcde"))
+
+
+def test_backfilled_files_count_and_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
+    for numbers, age in ((range(5), 0), (range(5, 8), THIRTY_DAYS)):
+        for n in numbers:
+            write_rows(tmp_path / f"inbox/{n}.parquet", "reviews", [{"review_id": n, "review_text": f"all only{n}"}])
+            os.utime(tmp_path / f"inbox/{n}.parquet", (0, time.time() - age))
+        arriving = watch_parquet(spark, f"{tmp_path}/inbox", TABLES["reviews"], files_per_batch=1)
+        features.start_term_stats(arriving, TermRule(), f"{tmp_path}/table").awaitTermination()
+    stats = refresh.term_stats_table(spark, f"{tmp_path}/table").read()
+    assert rows_of(stats) == [("all", 8, 8), *((f"only{n}", 1, 1) for n in range(8))]
+    assert len({os.path.dirname(file) for file in stats.inputFiles()}) <= 4
 
 
 def test_late_and_repeated_edits_leave_the_same_table(spark, inputs, tmp_path, replay):
