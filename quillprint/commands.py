@@ -13,7 +13,6 @@ from quillprint.operators.cohort import DEFAULT_COHORT, CohortRule, gather_cohor
 from quillprint.operators.examples import narrow
 from quillprint.operators.feature_selection import DEFAULT_THRESHOLD
 from quillprint.operators.partitioning import spread
-from quillprint.operators.pretrained import PretrainedScorer
 from quillprint.operators.sentiment import Lexicon
 from quillprint.operators.splits import DEFAULT_SPLIT
 from quillprint.operators.terms import cohort_term_rule, corpus_term_rule
@@ -67,11 +66,10 @@ def append_delivery(spark: SparkSession, dump: str, table: str) -> ingest.LineCo
 
 @command
 def extract_features(
-    spark: SparkSession, ingested: str, shared_folder: str, lexicon: str | None = None, dataset: str = "review_features"
+    spark: SparkSession, ingested: str, lexicon: str, shared_folder: str, dataset: str = "review_features"
 ) -> str:
-    """Score ingested reviews and publish their features. Without a lexicon the optional pretrained analyser scores."""
-    scorer = PretrainedScorer() if lexicon is None else _lexicon(spark, lexicon)
-    return features.extract_features(spark, ingested, scorer, shared_folder, dataset)
+    """Score ingested reviews and publish their features."""
+    return features.extract_features(spark, ingested, _lexicon(spark, lexicon), shared_folder, dataset)
 
 
 @command

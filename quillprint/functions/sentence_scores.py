@@ -1,4 +1,4 @@
-"""Scoring the sentences of a text against a lexicon that fits in memory, without leaving its row.
+"""Scoring the sentences of a text against a lexicon, without leaving its row.
 
 A word with a polarity in the lexicon is a hit. If the word before it has an intensity, both of the hit's scores are
 multiplied by that, and then clamped to their ranges. A negation before the hit, or before its intensifier, flips and
@@ -8,6 +8,7 @@ halves the polarity. A sentence scores the means of its hits, or 0.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ NEGATION_FACTOR = -0.5
 SENTENCE_SCORES_TYPE = "struct<polarities:array<double>,subjectivities:array<double>>"
 
 
-def sentence_scores(text: Column, lexicon: pa.Table) -> Column:
+def sentence_scores(text: Column, lexicon: Broadcast[pa.Table]) -> Column:
     """A struct of the arrays ``polarities`` and ``subjectivities``, with one element per sentence of the text."""
 
     def score_sentences(texts: pa.Array) -> pa.Array:
@@ -30,7 +31,7 @@ def sentence_scores(text: Column, lexicon: pa.Table) -> Column:
         is_sentence = pc.not_equal(pc.ascii_trim(pieces.flatten(), SENTENCE_PADDING), "")
         rows = pc.list_parent_indices(pieces).filter(is_sentence)
         starts = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        means = _mean_scores(pieces.flatten().filter(is_sentence), lexicon)
+        means = _mean_scores(pieces.flatten().filter(is_sentence), lexicon.value)
         arrays = [pa.ListArray.from_arrays(starts, values) for values in means]
         return pa.StructArray.from_arrays(arrays, ["polarities", "subjectivities"])
 

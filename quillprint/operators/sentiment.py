@@ -1,46 +1,34 @@
 """Lexicon-based sentiment of sentences, and the features that sum it up per review."""
 
 from dataclasses import dataclass
-from typing import Protocol, Self
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint import schemas
 from quillprint.functions.numbers import MARGIN, helpful_rate, running_extreme, snap_to_zero
-from quillprint.functions.sentence_scores import NEGATION_FACTOR, NEGATION_PATTERN, WORD_PATTERN, sentence_scores
+from quillprint.functions.sentence_scores import sentence_scores
 from quillprint.functions.text import sentences
 
-MAX_WORDS_IN_MEMORY = 200_000
-
-
-class SentenceScorer(Protocol):
-    """A source of sentence sentiment: a ``Lexicon``, or a ``pretrained.PretrainedScorer``."""
-
-    def score(self, reviews: DataFrame) -> DataFrame:
-        """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
-
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of ``(word, polarity, subjectivity, intensity)``, and a copy for the tasks if it is small enough."""
+    """A table of ``(word, polarity, subjectivity, intensity)``. It is a word list, which does not grow with the data."""
 
-    table: DataFrame
-    in_memory: pa.Table | None
+    entries: Broadcast[pa.Table]
 
     @classmethod
-    def of(cls, table: DataFrame, max_words: int = MAX_WORDS_IN_MEMORY) -> Self:
-        """Check the table's size once, for all the scoring that will be done with it."""
-        head = table.limit(max_words + 1).toArrow()
-        return cls(table, head if len(head) <= max_words else None)
+    def of(cls, table: DataFrame) -> Self:
+        """Send the table to the executors once, for all the scoring that will be done with it."""
+        return cls(table.sparkSession.sparkContext.broadcast(table.toArrow()))
 
     def score(self, reviews: DataFrame) -> DataFrame:
-        """Score each review within its row, or through a join if the lexicon is too large for that."""
-        if self.in_memory is None:
-            return reviews.join(_scores_by_join(reviews, self.table), "review_id")
-        scored = reviews.withColumn("scores", sentence_scores(F.col("review_text"), self.in_memory))
-        return scored.select(*reviews.columns, "scores.*")
+        """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
+        scored = reviews.withColumn("scores", sentence_scores(F.col("review_text"), self.entries))
+        return scored.select("*", "scores.*").drop("scores")
 
 
 def sentence_rows(reviews: DataFrame) -> DataFrame:
@@ -48,14 +36,14 @@ def sentence_rows(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", F.posexplode(sentences(F.col("review_text"))).alias("sentence_no", "sentence"))
 
 
-def scored_sentences(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
+def scored_sentences(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(review_id, sentence_no, polarity, subjectivity)`` for every sentence."""
     pairs = F.posexplode(F.arrays_zip("polarities", "subjectivities")).alias("sentence_no", "pair")
-    exploded = scorer.score(reviews).select("review_id", pairs).select("review_id", "sentence_no", "pair.*")
+    exploded = lexicon.score(reviews).select("review_id", pairs).select("review_id", "sentence_no", "pair.*")
     return exploded.toDF("review_id", "sentence_no", "polarity", "subjectivity")
 
 
-def with_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
+def with_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``helpful_rate`` and the eight sentiment features, which are all 0 for a review without sentences."""
     zero = F.lit(0.0)
     features = {
@@ -68,19 +56,19 @@ def with_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
         features[f"max_{name}"] = F.coalesce(F.array_max(values), zero)
         features[f"avg_{name}"] = F.aggregate(values, zero, lambda a, b: a + b) / F.greatest(F.size(values), F.lit(1))
         derived[f"avg_{name}"] = snap_to_zero(F.col(f"avg_{name}"))
-    return scorer.score(reviews).withColumns(features).withColumns(derived).drop("polarities", "subjectivities")
+    return lexicon.score(reviews).withColumns(features).withColumns(derived).drop("polarities", "subjectivities")
 
 
-def review_features(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
+def review_features(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One feature row per review: id, author, helpful rate, stars and the eight sentiment features."""
-    return with_features(reviews, scorer).select(*schemas.SCORED_REVIEW.names)
+    return with_features(reviews, lexicon).select(*schemas.SCORED_REVIEW.names)
 
 
-def strongest_polarity(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
+def strongest_polarity(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each review's earliest sentence of greatest absolute polarity, and whether the running extreme misses it."""
     sizes = F.transform("polarities", lambda polarity: F.abs(polarity))
     position = (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
-    located = scorer.score(reviews).withColumn("sentence_no", position)
+    located = lexicon.score(reviews).withColumn("sentence_no", position)
     extreme = F.coalesce(F.get("polarities", F.col("sentence_no")), F.lit(0.0))
     return located.select(
         "review_id",
@@ -89,41 +77,3 @@ def strongest_polarity(reviews: DataFrame, scorer: SentenceScorer) -> DataFrame:
         F.abs(extreme).alias("magnitude"),
         (F.abs(extreme - running_extreme(F.col("polarities"))) > MARGIN).alias("differs"),
     )
-
-
-def _scores_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The result of ``sentence_scores`` per review id for a lexicon of any size, by joining every word with it."""
-    intensifiers = lexicon.where(F.col("intensity").isNotNull()).select(F.col("word").alias("previous"), "intensity")
-    words = _words_in_context(reviews).join(lexicon.drop("intensity"), "word", "left")
-    words = words.join(intensifiers, "previous", "left")
-
-    def intensified(score: Column, lowest: float) -> Column:
-        clamped = F.greatest(F.least(score * F.coalesce("intensity", F.lit(1.0)), F.lit(1.0)), F.lit(lowest))
-        return F.when(F.col("polarity").isNotNull(), clamped)
-
-    negated = F.col("previous").rlike(NEGATION_PATTERN) | (
-        F.col("intensity").isNotNull() & F.col("before_previous").rlike(NEGATION_PATTERN)
-    )
-    polarity = intensified(F.col("polarity"), -1.0) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-    subjectivity = intensified(F.coalesce("subjectivity", F.lit(0.0)), 0.0)
-    per_sentence = words.groupBy("review_id", "sentence_no").agg(
-        F.coalesce(F.avg(polarity), F.lit(0.0)).alias("polarities"),
-        F.coalesce(F.avg(subjectivity), F.lit(0.0)).alias("subjectivities"),
-    )
-    sentence = F.when(F.col("sentence_no").isNotNull(), F.struct("sentence_no", "polarities", "subjectivities"))
-    per_review = per_sentence.groupBy("review_id").agg(F.sort_array(F.collect_list(sentence)).alias("sentences"))
-    return per_review.select("review_id", "sentences.polarities", "sentences.subjectivities")
-
-
-def _words_in_context(reviews: DataFrame) -> DataFrame:
-    """Every word with the two before it. Sentences without words and reviews without sentences keep a null row."""
-    numbered = F.posexplode_outer(sentences(F.lower("review_text"))).alias("sentence_no", "sentence")
-    cut = reviews.select("review_id", numbered)
-    split = cut.withColumn("words", F.regexp_extract_all("sentence", F.lit(WORD_PATTERN), 0))
-    return split.select("*", F.posexplode_outer("words").alias("position", "word")).select(
-        "review_id",
-        "sentence_no",
-        "word",
-        F.get("words", F.col("position") - 1).alias("previous"),
-        F.get("words", F.col("position") - 2).alias("before_previous"),
-    )

@@ -9,8 +9,6 @@ from quillprint.functions.term_counts import TermRule, term_counts
 from quillprint.functions.text import MASKS, has_digit, mask, mask_count
 from quillprint.operators.joins import TermLookup
 
-MAX_STOP_WORDS = 100_000
-
 
 def corpus_term_rule(stop_words: DataFrame) -> TermRule:
     """The terms of whole-corpus jobs: every token that is not on the ``short`` stop list."""
@@ -23,10 +21,8 @@ def cohort_term_rule(stop_words: DataFrame) -> TermRule:
 
 
 def _stop_list(stop_words: DataFrame, list_name: str) -> tuple[str, ...]:
-    """A stop list is a setting that travels with every task, so a table too long to be one is refused."""
-    words = stop_words.where(F.col("list_name") == list_name).select("word").take(MAX_STOP_WORDS + 1)
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"the stop list {list_name!r} has more than {MAX_STOP_WORDS} entries")
+    """A stop list is a setting that travels with every task."""
+    words = stop_words.where(F.col("list_name") == list_name).select("word").collect()
     return tuple(sorted({row.word for row in words}))
 
 

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import helpful_rate, running_extreme
 from quillprint.operators import sentiment
-from quillprint.operators.pretrained import PretrainedScorer
 from quillprint.operators.sentiment import Lexicon
+from quillprint.queries.sentiment_sql import SENTENCE_SENTIMENT
 from quillprint.schemas import LEXICON, NUMBERED_REVIEW, SENTIMENT_FEATURES
 from quillprint.sources.tables import local_table
 from tests import made_up
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
-@pytest.fixture(params=[1000, 0], ids=["in memory", "by join"])
-def lexicon(spark, request):
-    return Lexicon.of(local_table(spark, made_up.LEXICON, LEXICON), max_words=request.param)
+@pytest.fixture
+def lexicon(spark):
+    return Lexicon.of(local_table(spark, made_up.LEXICON, LEXICON))
 
 
 def reviews_of(spark, texts):
@@ -46,13 +46,14 @@ def test_modifiers_never_reach_into_the_next_sentence_or_review(spark, lexicon):
     assert scores == [(0, 0, 0.5, 0.5), (0, 1, 0.5, 0.5), (1, 0, 0.5, 0.5)]
 
 
-def test_both_ways_of_scoring_agree_on_random_texts(spark):
+def test_random_texts_score_as_in_sql(spark, lexicon, tmp_path):
     rng = random.Random(5)
     fragments = [word for word, *_ in made_up.LEXICON] + ["not", "n't", "'", ". ", "\n", "İ", " ", " ", " ", ","]
-    reviews = reviews_of(spark, made_up.ODD_TEXTS + ["".join(rng.choices(fragments, k=20)) for _ in range(1000)])
-    table = local_table(spark, made_up.LEXICON, LEXICON)
-    in_memory, by_join = (rows_of(sentiment.scored_sentences(reviews, Lexicon.of(table, n))) for n in (1000, 0))
-    assert_same_rows(in_memory, by_join)
+    texts = made_up.ODD_TEXTS + ["".join(rng.choices(fragments, k=20)) for _ in range(1000)]
+    # DuckDB drops the dot when it lower-cases a dotted capital I, so it gets the texts in lower case.
+    rows = [{"review_id": n, "review_text": text and text.lower()} for n, text in enumerate(texts)]
+    data_dir = made_up.write_tables(tmp_path, reviews=rows, lexicon=made_up.LEXICON)
+    assert_matches_sql(sentiment.scored_sentences(reviews_of(spark, texts), lexicon), SENTENCE_SENTIMENT, data_dir)
 
 
 def test_features_count_neutral_sentences_and_are_zero_without_any(spark, lexicon):
@@ -78,11 +79,3 @@ def test_helpful_rate_is_zero_without_usable_votes(spark):
     rows = local_table(spark, enumerate(made_up.ODD_VOTES), "id int, helpful array<int>")
     rates = [rate for _, rate in rows_of(rows.select("id", helpful_rate(F.col("helpful"))))]
     assert rates == [0.0, 0.0, 0.0, 0.0, 0.0, 1.5, 0.25, 0.0, 0.0, -0.5]
-
-
-def test_any_analyser_can_stand_in_for_the_lexicon(spark):
-    def load_analyser():
-        return lambda text: [(len(word) / 10, 1.0) for word in text.split()]
-
-    features = sentiment.review_features(reviews_of(spark, ["ab abcd", None]), PretrainedScorer(load_analyser))
-    assert rows_of(features.select("review_id", "max_polarity", "min_subjectivity")) == [(0, 0.4, 1.0), (1, 0.0, 0.0)]
