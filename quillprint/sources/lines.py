@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quillprint.sources.tables import local_table
-from quillprint.sources.workspace import materialize
+from quillprint.sources.workspace import stored
 
 # Works row by row, adding the decoded ``record`` and a ``reason`` that is null unless the line is rejected.
 LineCheck = Callable[[DataFrame], DataFrame]
@@ -49,15 +49,16 @@ def file_names(scan: DataFrame) -> list[str]:
 def check_lines(lines: DataFrame, check: LineCheck) -> CheckedLines:
     """Decode and number the rows of ``scan_lines``.
 
-    The decoded lines are checkpointed, so they are parsed once and keep their numbers if an executor is lost. One
-    summary row per block is collected: as many as the splits that Spark itself lists in order to plan the scan.
+    The decoded lines are stored as Parquet, so they are parsed once, keep their numbers if an executor is lost, and
+    give each later step only its own columns. One summary row per block is collected: as many as the splits that Spark
+    itself lists in order to plan the scan.
     """
     # Each generator counts the rows that evaluate it, so the second one counts accepted lines only.
     counters = {
         "line_no": F.monotonically_increasing_id(),
         "accepted_no": F.when(F.col("reason").isNull(), F.monotonically_increasing_id()),
     }
-    counted = materialize(check(lines).withColumns(counters))
+    counted = stored(check(lines).withColumns(counters))
     summary = counted.groupBy("file_name", "block_start", "block").agg(
         F.min("line_no").alias("first_line"),
         F.count("line_no").alias("n_lines"),

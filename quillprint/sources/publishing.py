@@ -11,13 +11,23 @@ from quillprint.sources.filesystem import Folder
 def publish(spark: SparkSession, shared_location: str, name: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a hidden folder, give that folder its public name, and return its location.
 
-    Readers never see a partial dataset, and a failed write leaves the earlier edition in place. An edition that is
-    replaced stays available under ``_earlier``, for rolling back.
+    Readers never see a partial dataset. After a failure the earlier edition is back in place; after a kill between
+    the two renames, the next start puts it back. An edition that is replaced stays available under ``_earlier``.
     """
     shared = Folder(spark, shared_location)
-    edition = f"{name}-{uuid.uuid4().hex}"
-    write(shared / f"_drafts/{edition}")
-    if shared.exists(name):
-        shared.rename(name, f"_earlier/{edition}")
-    shared.rename(f"_drafts/{edition}", name)
+    _settle(shared, name)
+    draft = f"_drafts/{name}-{uuid.uuid4().hex}"
+    write(shared / draft)
+    try:
+        if shared.exists(name):
+            shared.rename(name, f"_outgoing/{name}")
+        shared.rename(draft, name)
+    finally:
+        _settle(shared, name)
     return shared / name
+
+
+def _settle(shared: Folder, name: str) -> None:
+    """Archive the outgoing edition if a new one took its place, and otherwise restore it."""
+    if shared.exists(f"_outgoing/{name}"):
+        shared.rename(f"_outgoing/{name}", f"_earlier/{name}-{uuid.uuid4().hex}" if shared.exists(name) else name)

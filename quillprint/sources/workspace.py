@@ -41,10 +41,11 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_folder(spark, "table")
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         rows.write.parquet(location)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(location)

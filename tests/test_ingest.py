@@ -144,3 +144,9 @@ def test_ids_start_at_zero_in_an_empty_table(spark, tmp_path):
     table = ingest.review_table(spark, str(tmp_path / "table"))
     ingest.append_delivery(table, write_files(tmp_path / "dump", {"a.json": [dump_line()]}))
     assert table.read().first().review_id == 0
+
+
+def test_strict_mode_reports_a_file_that_spark_would_skip(spark, tmp_path):
+    dump = write_files(tmp_path / "dump", {"a.json": [dump_line()], "_f.json": [dump_line()]})
+    with pytest.raises(ingest.BadLineError, match="_f.json"):
+        ingest.ingest_dump(spark, dump, f"{tmp_path}/output", strict=True)

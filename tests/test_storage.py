@@ -106,6 +106,18 @@ def test_a_dataset_is_published_only_once_complete(spark, tmp_path):
     assert rows_of(spark.read.parquet(location)) == [(3, "second")]
 
 
+def test_a_stop_between_the_two_renames_leaves_the_earlier_edition(spark, tmp_path, monkeypatch):
+    location = publish(spark, str(tmp_path), "pairs", pairs(spark, (1, "first")).write.parquet)
+    stop_once(monkeypatch, Folder, "rename", when=lambda _, name, __: name.startswith("_drafts"))
+    with pytest.raises(Stopped):
+        publish(spark, str(tmp_path), "pairs", pairs(spark, (2, "second")).write.parquet)
+    assert rows_of(spark.read.parquet(location)) == [(1, "first")]
+
+    Folder(spark, str(tmp_path)).rename("pairs", "_outgoing/pairs")
+    publish(spark, str(tmp_path), "pairs", lambda draft: spark.read.parquet(location).write.parquet(draft))
+    assert rows_of(spark.read.parquet(location)) == [(1, "first")], "restored before the next edition is written"
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     rng = random.Random(4)
     authors = [None, *ODD_AUTHORS, '"', '""', "\\", "#x", "\\N", " ", "\t", "\r", "\n", "﻿", "a\x00b"]
