@@ -27,9 +27,12 @@ def constraint_violations(table: DataFrame, key: str) -> DataFrame:
 
 def require_constraints(table: DataFrame, key: str) -> None:
     """Raise ``ConstraintError`` if any value is null or the key repeats."""
+    # Counting each column's nulls is slow for a wide table, so it is done only to describe a failure.
+    complete_keys = table.dropna().agg(F.count_distinct(quoted(key))).scalar()
+    if table.agg(F.count("*").alias("n_rows")).where(F.col("n_rows") != complete_keys).isEmpty():
+        return
     broken = constraint_violations(table, key).where(F.col("violations") > 0).collect()
-    if broken:
-        raise ConstraintError("; ".join(f"{r.violations} rows break {r.rule_name} on {r.column_name}" for r in broken))
+    raise ConstraintError("; ".join(f"{r.violations} rows break {r.rule_name} on {r.column_name}" for r in broken))
 
 
 def check_scored_reviews(scored: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ A length-relative score only comes near its maximum for a term that is rare in t
 review, so the threshold picks out idiosyncratic words.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions.columns import quoted, string_literal
+from quillprint.functions.columns import string_array, string_literal
 from quillprint.functions.numbers import exceeds
 from quillprint.functions.text import feature_name
 from quillprint.operators.joins import Measured
@@ -71,11 +72,19 @@ def restrict(vectors: DataFrame, features: DataFrame) -> DataFrame:
     return needed.groupBy("review_id").agg(F.map_from_entries(kept).alias("scores"))
 
 
-def densify(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One column per feature, 0.0 where a vector lacks it, and then ``review_id``."""
-    if not features:
-        return vectors.select("review_id")
-    # A map lookup scans the map, so first shrink it to the few entries that will be asked for.
-    wanted = f"map_filter(scores, (feature, score) -> feature IN ({', '.join(map(string_literal, features))}))"
-    cells = [f"coalesce(scores[{string_literal(name)}], 0.0D) AS {quoted(name)}" for name in features]
-    return vectors.withColumn("scores", F.expr(wanted)).selectExpr(*cells, "review_id")
+def dense_lines(vectors: DataFrame, features: Sequence[str], key: str) -> DataFrame:
+    """One JSON ``line`` per vector: every feature, 0.0 where the vector lacks it, and then the id under ``key``.
+
+    The line is built from one array, so the size of the plan does not depend on the number of features.
+    """
+    # A map lookup scans the map, so first shrink it, once per row, to the few entries that will be asked for.
+    names = ", ".join(map(string_literal, features)) or "NULL"
+    wanted = F.expr(f"array(map_filter(scores, (feature, score) -> feature IN ({names})))")
+    shrunk = vectors.select("review_id", F.explode_outer(wanted).alias("scores"))
+
+    def member(name: Column, label: Column) -> Column:
+        return F.concat(label, F.coalesce(F.try_element_at("scores", name).cast("string"), F.lit("0.0")))
+
+    members = F.zip_with(string_array(features), string_array(f"{json.dumps(name)}:" for name in features), member)
+    own_id = F.concat(F.lit(f"{json.dumps(key)}:"), F.col("review_id").cast("string"))
+    return shrunk.select(F.concat(F.lit("{"), F.concat_ws(",", members, own_id), F.lit("}")).alias("line"))

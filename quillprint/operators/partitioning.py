@@ -20,7 +20,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def spread_reviews(scan: DataFrame) -> DataFrame:
-    """Like ``spread``, but by the unique review id, so that later steps per review need no shuffle of their own."""
+    """Like ``spread``, but by the unique review id, which spares the sort that dealing rows in turn needs."""
     return scan.repartition(parallelism(scan), "review_id") if has_few_splits(scan) else scan
 
 

@@ -2,12 +2,15 @@
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.term_counts import TermRule, term_counts
 from quillprint.functions.text import MASKS, has_digit, mask, mask_count
 from quillprint.operators.joins import TermLookup
+from quillprint.sources.workspace import stored
 
 
 def corpus_term_rule(stop_words: DataFrame) -> TermRule:
@@ -39,8 +42,12 @@ def postings(documents: DataFrame, *keep: str) -> DataFrame:
 
 def postings_with_length(documents: DataFrame, *keep: str) -> DataFrame:
     """``(*keep, doc_len, term, n)``, where ``doc_len`` is the document's number of term occurrences."""
-    length = F.aggregate(F.col("terms.n"), F.lit(0).cast("long"), lambda total, n: total + n)
-    return postings(documents.withColumn("doc_len", length), *keep, "doc_len")
+    return postings(documents.withColumn("doc_len", document_length()), *keep, "doc_len")
+
+
+def document_length() -> Column:
+    """A document's number of term occurrences."""
+    return F.aggregate(F.col("terms.n"), F.lit(0).cast("long"), lambda total, n: total + n)
 
 
 def term_stats(documents: DataFrame) -> DataFrame:
@@ -59,6 +66,37 @@ class DocumentFrequencies(NamedTuple):
         """From the term statistics of a corpus of ``n_docs`` documents."""
         return cls(TermLookup.of(stats.select("term", "df"), frequency="df"), n_docs)
 
+    def attach(self, documents: DataFrame) -> DataFrame:
+        """Add ``dfs``, the frequency of each of the row's ``terms``; null for a term that the table lacks.
+
+        They are looked up within the row. Of a table too large to broadcast only the hot terms are, and just the
+        occurrences of the other terms go through a join.
+        """
+        is_small = self.lookup.measured.is_small
+        at_hand = (self.lookup.table if is_small else self.lookup.hot_terms).toArrow()
+        shared = documents.sparkSession.sparkContext.broadcast(at_hand)
+
+        def look_up(term_lists: pa.Array) -> pa.Array:
+            found = shared.value["df"].take(pc.index_in(term_lists.values, shared.value["term"]))
+            return pa.ListArray.from_arrays(term_lists.offsets, found.combine_chunks())
+
+        attached = documents.withColumn("dfs", F.arrow_udf(look_up, "array<bigint>")("terms.term"))
+        return attached if is_small else self._fill_gaps(stored(attached))
+
+    def _fill_gaps(self, attached: DataFrame) -> DataFrame:
+        gaps = attached.select("review_id", "terms", F.posexplode("dfs").alias("position", "known"))
+        gaps = gaps.where(F.isnull("known")).selectExpr("review_id", "position", "terms[position].term AS term")
+        found = self.lookup.measured.join_to(gaps, ["term"], "inner").groupBy("review_id")
+        fillings = found.agg(F.map_from_entries(F.collect_list(F.struct("position", "df"))).alias("fillings"))
+        filled = F.transform("dfs", lambda df, position: F.coalesce(df, F.try_element_at("fillings", position)))
+        return attached.join(fillings, "review_id", "left").withColumn("dfs", filled).drop("fillings")
+
+
+def count_corpus(reviews: DataFrame, rule: TermRule) -> tuple[DataFrame, DocumentFrequencies]:
+    """Tokenise a corpus once: its stored ``(review_id, terms)``, and the frequencies of these terms."""
+    documents = stored(with_terms(reviews, rule).select("review_id", "terms"))
+    return documents, DocumentFrequencies.of(term_stats(documents), documents.count())
+
 
 def mask_usage(reviews: DataFrame) -> DataFrame:
     """``(placeholder, n_matches, n_reviews)``: how often each masking rule fires on what the earlier ones left."""

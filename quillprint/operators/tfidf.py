@@ -1,4 +1,4 @@
-"""TF-IDF over every term of a corpus, in long form. For a fixed number of terms see ``vocabulary``.
+"""TF-IDF over every term of a corpus. For a fixed number of terms see ``vocabulary``.
 
 There are two weightings, and Spark ML's ``IDF`` is neither of them:
 
@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillprint.functions.text import feature_name
-from quillprint.operators.terms import DocumentFrequencies, postings, postings_with_length
+from quillprint.operators.terms import DocumentFrequencies, document_length, postings_with_length
 
 
-def plain_idf(n_docs: Column | int) -> Column:
-    """The length-relative weighting's IDF of the column ``df``."""
-    return F.log(F.lit(n_docs) / (F.col("df") + 1))
+def plain_idf(n_docs: Column | int, df: Column | None = None) -> Column:
+    """The length-relative weighting's IDF, by default of the column ``df``."""
+    return F.log(F.lit(n_docs) / ((F.col("df") if df is None else df) + 1))
 
 
-def smoothed_idf(n_docs: Column | int) -> Column:
-    """The smoothed IDF of the column ``df``; at least 1."""
-    return F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1
+def smoothed_idf(n_docs: Column | int, df: Column | None = None) -> Column:
+    """The smoothed IDF, by default of the column ``df``; at least 1."""
+    return F.log((F.lit(n_docs) + 1) / ((F.col("df") if df is None else df) + 1)) + 1
 
 
 def length_relative_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
@@ -32,11 +32,21 @@ def length_relative_scores(documents: DataFrame, frequencies: DocumentFrequencie
 
 def unit_length_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
     """``(review_id, *keep, term, score)`` under the smoothed weighting; a review's squared scores add up to 1."""
-    weighted = frequencies.lookup.join(postings(documents, "review_id", *keep))
-    weights = weighted.withColumn("weight", F.col("n") * smoothed_idf(frequencies.n_docs))
-    weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("review_id")))
-    return weights.select("review_id", *keep, "term", (weight / length).alias("score"))
+    scored = with_entries(documents, frequencies, unit_length=True)
+    return scored.select("review_id", *keep, F.inline_outer("entries")).where(F.col("term").isNotNull())
+
+
+def with_entries(documents: DataFrame, frequencies: DocumentFrequencies, unit_length: bool) -> DataFrame:
+    """Add ``entries``, the ``(term, score)`` of each term in ``frequencies``, without leaving the document's row."""
+    idf = smoothed_idf if unit_length else plain_idf
+    weights = F.zip_with("terms.n", "dfs", lambda n, df: n * idf(frequencies.n_docs, df))
+    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: F.coalesce(total + weight * weight, total)))
+    weighted = frequencies.attach(documents).withColumn("weights", weights)
+    # Repeating the divisor has it computed once; inside the lambda it would be computed for every term.
+    divisors = F.array_repeat(norm if unit_length else document_length(), F.size("weights"))
+    scores = F.zip_with("weights", divisors, lambda weight, divisor: weight / divisor)
+    entries = F.arrays_zip(F.col("terms.term"), scores).cast("array<struct<term:string,score:double>>")
+    return weighted.withColumn("entries", F.filter(entries, lambda e: e["score"].isNotNull())).drop("dfs", "weights")
 
 
 def as_features(scores: DataFrame) -> DataFrame:
@@ -44,14 +54,15 @@ def as_features(scores: DataFrame) -> DataFrame:
     return scores.select("review_id", feature_name(F.col("term")).alias("feature"), "score")
 
 
-def to_sparse_vectors(entries: DataFrame) -> DataFrame:
-    """``(review_id, scores)``: each review's entries as one map from feature to score."""
-    scores = F.map_from_entries(F.collect_list(F.struct("feature", "score")))
-    return entries.groupBy("review_id").agg(scores.alias("scores"))
+def length_relative_vectors(documents: DataFrame, frequencies: DocumentFrequencies) -> DataFrame:
+    """``(review_id, scores)``: one map from feature to score for each document that has a term."""
+    scored = with_entries(documents.where(F.size("terms") > 0), frequencies, unit_length=False)
+    scores = F.map_from_arrays(F.transform("entries.term", feature_name), "entries.score")
+    return scored.select("review_id", scores.alias("scores"))
 
 
 def vector_entries(vectors: DataFrame) -> DataFrame:
-    """``(review_id, feature, score)``: the inverse of ``to_sparse_vectors``. An empty vector has no row."""
+    """``(review_id, feature, score)``: the entries of ``(review_id, scores)``. An empty vector has no row."""
     entries = vectors.select("review_id", F.explode_outer("scores").alias("feature", "score"))
     return entries.where(F.col("feature").isNotNull())
 

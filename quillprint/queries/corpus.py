@@ -44,8 +44,7 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(review_id, term, n, doc_len, df)``. The length is counted after stop words are removed.
     """
     inputs = Inputs(spark, data_dir)
-    corpus = inputs.corpus()
-    frequencies = terms.DocumentFrequencies.of(terms.term_stats(corpus), inputs.table("reviews").count())
+    corpus, frequencies = terms.count_corpus(inputs.texts(), inputs.corpus_terms())
     weighted = frequencies.lookup.join(terms.postings_with_length(corpus, "review_id"))
     return weighted.select("review_id", "term", "n", "doc_len", "df")
 
@@ -65,8 +64,7 @@ def all_reviews_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(review_id, feature, score)`` for each review and distinct term.
     """
     inputs = Inputs(spark, data_dir)
-    documents = terms.with_terms(inputs.texts(), inputs.cohort_terms())
-    frequencies = terms.DocumentFrequencies.of(terms.term_stats(documents), inputs.table("reviews").count())
+    documents, frequencies = terms.count_corpus(inputs.texts(), inputs.cohort_terms())
     return tfidf.as_features(tfidf.unit_length_scores(documents, frequencies))
 
 

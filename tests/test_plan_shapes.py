@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quillprint.operators import cohort, examples, joins, partitioning, sentiment, terms
+from quillprint.operators import cohort, examples, joins, partitioning, quarantine, sentiment, terms, tfidf
+from quillprint.plans.features import check_feature_lines
+from quillprint.queries import corpus, corpus_sql
 from quillprint.queries.inputs import Inputs
-from tests.support import physical_plan, rows_of
+from quillprint.sources.lines import read_lines
+from tests.made_up import feature_line, write_files
+from tests.support import assert_matches_sql, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -33,6 +37,38 @@ def test_exploding_does_not_make_spark_process_the_texts_twice(inputs):
         assert "ReadSchema: struct<review_id:bigint,review_text:string>" in physical_plan(exploded)
 
 
+@pytest.mark.parametrize("limit", [2**30, 1000], ids=["below the broadcast limit", "above it"])
+@pytest.mark.parametrize("name", ["term_postings", "all_reviews_tfidf"])
+def test_corpus_scores_tokenise_every_text_once(spark, awkward_tables, monkeypatch, name, limit):
+    n_tokenised, count_terms = spark.sparkContext.accumulator(0), terms.term_counts
+
+    def observed(texts):
+        n_tokenised.add(len(texts))
+        return texts
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(terms, "term_counts", lambda text, rule: count_terms(F.arrow_udf(observed, "string")(text), rule))
+    assert_matches_sql(getattr(corpus, name)(spark, awkward_tables), getattr(corpus_sql, name.upper()), awkward_tables)
+    assert n_tokenised.value == Inputs(spark, awkward_tables).table("reviews").count()
+
+
+def test_norms_and_sparse_vectors_need_no_shuffle(inputs):
+    counted = terms.count_corpus(inputs.texts(), inputs.corpus_terms())
+    for scores in (tfidf.unit_length_scores(*counted), tfidf.length_relative_vectors(*counted)):
+        assert (count_nodes(scores, "Exchange"), count_nodes(scores, "ArrowEvalPython")) == (0, 1)
+
+
+def test_numbering_lines_and_finding_repeats_read_no_line_text(spark, tmp_path, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    for action in (frame.collect, frame.checkpoint):
+        monkeypatch.setattr(frame, action.__name__, lambda rows, run=action: plans.append(physical_plan(rows)) or run(rows))
+    files = write_files(tmp_path / "files", {"f.json": [feature_line(1), feature_line(1)]})
+    quarantine.mark_superseded(read_lines(spark, files, check_feature_lines).rows)
+    schemas = re.findall(r"ReadSchema: (.*)", "".join(plans))
+    assert len(schemas) == 2
+    assert not [schema for schema in schemas if "line:string" in schema or "polarity" in schema]
+
+
 def test_choosing_the_cohort_shuffles_only_author_counts(inputs):
     chosen = cohort.select_cohort(inputs.table("reviews"))
     counts = [count_nodes(chosen, name) for name in ("Exchange", "TakeOrderedAndProject", "BroadcastHashJoin")]

@@ -131,11 +131,11 @@ def test_the_dense_table_follows_the_vocabulary(spark, tmp_path):
     assert rows_of(vectors.load_dense_table(spark, files, name, f"{tmp_path}/out", threshold=17)) == [(0,), (1,), (2,)]
 
 
-def test_a_vocabulary_too_wide_for_a_table_is_refused_rather_than_cut(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_DENSE_COLUMNS", 1)
-    files = write_files(tmp_path / "files", {"v.txt": VECTOR_LINES})
-    with pytest.raises(ValueError, match="keep them sparse"):
-        vectors.load_dense_table(spark, files, "too_wide", f"{tmp_path}/out", threshold=0)
+def test_a_wide_vocabulary_gets_all_its_columns(spark, tmp_path):
+    scores = {f"tfidf_{n:04d}": 16.0 + n for n in range(400)}
+    files = write_files(tmp_path / "files", {"v.txt": [f"7\t{json.dumps(scores)}", "8\t{}"]})
+    table = vectors.load_dense_table(spark, files, "wide", f"{tmp_path}/out")
+    assert rows_of(table) == [(*scores.values(), 7), (*[0.0] * len(scores), 8)]
 
 
 def test_the_threshold_is_unscaled_at_its_own_corpus_size():
