@@ -15,6 +15,9 @@ _HELP = {
     "lexicon": "Parquet table of word, polarity, subjectivity and intensity",
     "stop_words": "Parquet table of word and list_name",
     "table": "location of a stored table",
+    "columns": "column declarations, such as 'id bigint NOT NULL, color string'",
+    "key": "the key columns, separated by commas",
+    "paths_file": "JSON object whose list 'jsonpaths' has one path per column",
     "name": "name in the catalog",
     "model": "folder of a saved text model",
     "output": "where to write; earlier output there is replaced",

@@ -5,6 +5,7 @@ import textwrap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quillprint import queries, schemas
 from quillprint.functions.term_counts import TermRule
@@ -18,6 +19,8 @@ from quillprint.operators.splits import DEFAULT_SPLIT
 from quillprint.operators.terms import cohort_term_rule, corpus_term_rule
 from quillprint.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary
 from quillprint.plans import cohort, end_to_end, features, ingest, refresh, training, training_table, vectors
+from quillprint.plans.loading import load_json_files
+from quillprint.sources.json_paths import read_paths_file
 from quillprint.sources.output import write_parquet
 from quillprint.sources.stored_table import StoredTable
 from quillprint.sources.workspace import materialize
@@ -73,9 +76,22 @@ def extract_features(
 
 
 @command
-def load_features(spark: SparkSession, files: str, table: str, quarantine: str) -> None:
-    """Load JSON feature files into the feature table, replacing rows with the same review id."""
-    features.load_feature_files(features.feature_table(spark, table), files, quarantine)
+def load_features(spark: SparkSession, files: str, table: str, quarantine: str, paths_file: str | None = None) -> None:
+    """Load JSON feature files into the feature table, replacing rows with the same review id, and sort it by author."""
+    paths = features.FEATURE_PATHS if paths_file is None else read_paths_file(spark, paths_file)
+    features.load_feature_files(features.feature_table(spark, table), files, quarantine, paths)
+
+
+@command
+def create_table(spark: SparkSession, table: str, columns: str, key: str | None = None) -> None:
+    """Declare an empty stored table for load-json."""
+    StoredTable.create(spark, table, StructType.fromDDL(columns), key.split(",") if key else [])
+
+
+@command
+def load_json(spark: SparkSession, files: str, paths_file: str, table: str, quarantine: str) -> None:
+    """Load JSON lines into any stored table, writing only the new rows: by its key if it has one, else appended."""
+    load_json_files(StoredTable(spark, table), files, paths_file, quarantine)
 
 
 @command

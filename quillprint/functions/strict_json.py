@@ -35,12 +35,14 @@ def is_blank(line: Column) -> Column:
 
 
 def typed(value: Column, data_type: T.DataType) -> Column:
-    """The variant as a string, a double, a bigint or an array of ints; null if its JSON type is another."""
+    """The variant as a string, a boolean, a double, a bigint or an array of ints; null if its JSON type is another."""
     json_type = F.schema_of_variant(value)
     decoded = value.try_cast(data_type.simpleString())
     match data_type:
         case T.StringType():
             fits = json_type == "STRING"
+        case T.BooleanType():
+            fits = json_type == "BOOLEAN"
         case T.LongType():
             fits = json_type == "BIGINT"
         case T.DoubleType():

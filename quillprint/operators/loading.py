@@ -1,53 +1,96 @@
-"""Bulk-loading JSON lines from outside into typed, non-null columns, through one JSON path per column."""
+"""Bulk-loading JSON lines from outside into typed columns, through one JSON path per column."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from quillprint.functions.columns import quoted, string_array
 from quillprint.functions.strict_json import double_from_text, is_blank, is_finite, typed, whole_from_text, with_object
-from quillprint.sources.json_lines import key_of
+from quillprint.sources.json_paths import path_steps
+
+_NUMBER = r"-?[0-9][0-9.]*+(?:[eE][+-]?[0-9]+)?"
+_FIRST_INEXACT_INTEGER = 2**53
 
 
 def check_mapped_lines(lines: DataFrame, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """Add each line's ``record`` of the given schema, and the ``reason`` if any column would be null.
+    """Add each line's ``record`` of the given schema, and the ``reason`` if it cannot be loaded.
 
-    ``paths`` holds one JSON path per column, in column order. A string column takes only a JSON string. A numeric
-    column takes a finite number, also a quoted one; an integer column takes ``5.0`` but not ``4.5``.
+    ``paths`` holds one JSON path per column, in column order. A path that leads nowhere, or to null, gives null, which
+    only a nullable column takes. A string column takes only a JSON string. A numeric column takes a finite number,
+    also a quoted one; an integer column takes ``5.0`` but not ``4.5``.
     """
-    fields = {quoted(key_of(path)): field for path, field in zip(paths, schema, strict=True)}
-    double_keys = [key for key, field in fields.items() if field.dataType == DoubleType()]
-
-    def declared(doubles_as: str) -> str:
-        """The other values are read as variants, which tell a string from a number and keep every digit."""
-        members = (f"{key}:{doubles_as if key in double_keys else 'variant'}" for key in fields)
-        return f"struct<{','.join(members)}>"
-
-    def value(key: str, data_type: DataType) -> Column:
-        if key in double_keys:
-            return F.get("doubles", double_keys.index(key))
-        member = F.coalesce(f"first_try.{key}", f"second_try.{key}")
-        if data_type == StringType():
-            return typed(member, data_type)
-        return whole_from_text(member.cast("string"), data_type)
+    if len(paths) != len(schema):
+        raise ValueError(f"there are {len(paths)} JSON paths for {len(schema)} columns")
+    routes = list(zip(schema, map(path_steps, paths), strict=True))
+    uses = Counter(steps[0] for _, steps in routes)
+    # Keys may differ in case only, which column names may not, so the decoded members are renamed by position.
+    members = {key: f"member_{number}" for number, key in enumerate(uses)}
+    plain = (key for field, (key, *rest) in routes if field.dataType == DoubleType() and not rest and uses[key] == 1)
+    doubles = {key: number for number, key in enumerate(plain)}
+
+    def with_members(rows: DataFrame, text: Column, doubles_as: str, name: str) -> DataFrame:
+        """The other values are read as variants, which tell a string from a number."""
+        kinds = {key: doubles_as if key in doubles else "variant" for key in members}
+        keyed, renamed = (",".join(f"{label(key)}:{kinds[key]}" for key in kinds) for label in (quoted, members.get))
+        return with_object(rows, text, f"struct<{keyed}>", name).withColumn(name, F.col(name).cast(f"struct<{renamed}>"))
 
     # Reading doubles by way of their text is slow, so only the lines that fail otherwise get that second try.
     line, failed = F.col("line"), F.isnull("first_try")
-    decoded = with_object(lines, line, declared("double"), "first_try")
-    decoded = with_object(decoded, F.when(failed, line), declared("string"), "second_try")
-    record = F.struct(*(value(key, field.dataType).alias(field.name) for key, field in fields.items()))
-    decoded = decoded.withColumn("doubles", _finite_doubles(double_keys)).withColumn("record", record)
+    decoded = with_members(with_members(lines, line, "double", "first_try"), F.when(failed, line), "string", "second_try")
+    values, are_unusable = [], []
+    for field, (key, *rest) in routes:
+        first, second = F.col(f"first_try.{members[key]}"), F.col(f"second_try.{members[key]}")
+        if key in doubles:
+            value, is_given = F.get("doubles", doubles[key]), first.isNotNull() | second.isNotNull()
+        else:
+            found = _follow(F.coalesce(first, second), rest)
+            value, is_given = _convert(found, field.dataType, line), found.isNotNull() & ~F.is_variant_null(found)
+        values.append(value.alias(field.name))
+        is_null = F.isnull(f"record.{quoted(field.name)}")
+        are_unusable.append(is_null & is_given if field.nullable else is_null)
 
-    are_null = F.array(*(F.isnull(f"record.{quoted(name)}") for name in schema.names))
-    unusable = F.get(string_array(f"unusable {name}" for name in schema.names), F.array_position(are_null, True) - 1)
+    decoded = decoded.withColumn("doubles", _finite_doubles([members[key] for key in doubles]))
+    complaints = string_array(f"unusable {name}" for name in schema.names)
+    unusable = F.get(complaints, F.array_position(F.array(*are_unusable), True) - 1)
     reason = F.when(is_blank(line), "blank").when(failed & F.isnull("second_try"), "malformed").otherwise(unusable)
-    return decoded.select(*lines.columns, "record", reason.alias("reason"))
+    return decoded.withColumn("record", F.struct(*values)).select(*lines.columns, "record", reason.alias("reason"))
+
+
+def _follow(value: Column, steps: list[str | int]) -> Column:
+    for step in steps:
+        if isinstance(step, int):
+            value = F.get(value.try_cast("array<variant>"), step)
+        else:
+            value = F.try_element_at(value.try_cast("map<string,variant>"), F.lit(step))
+    return value
+
+
+def _convert(value: Column, data_type: DataType, line: Column) -> Column:
+    if isinstance(data_type, IntegralType):
+        return whole_from_text(_exact_text(value, line), data_type)
+    if data_type == DoubleType():
+        number = double_from_text(value.cast("string"))
+        return F.when(is_finite(number), number)
+    return typed(value, data_type)
+
+
+def _exact_text(value: Column, line: Column) -> Column:
+    """A value's text. The parser rounds numbers with an exponent to doubles, so a large one is taken from the line.
+
+    If two different numbers of the line round to that double, it is null rather than a guess.
+    """
+    rounded = value.try_cast("double")
+    numbers = F.regexp_extract_all(line, F.lit(_NUMBER), 0)
+    spellings = F.array_distinct(F.filter(numbers, lambda number: number.try_cast("double") == rounded))
+    is_rounded = (F.abs(rounded) >= _FIRST_INEXACT_INTEGER) & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(is_rounded, F.when(F.size(spellings) == 1, F.get(spellings, 0))).otherwise(value.cast("string"))
 
 
-def _finite_doubles(keys: list[str]) -> Column:
+def _finite_doubles(members: list[str]) -> Column:
     """All double values as one array. Column by column, the generated code would grow too large for the JIT."""
-    as_read, texts = (F.array(*(f"{attempt}.{key}" for key in keys)) for attempt in ("first_try", "second_try"))
-    numbers = F.when(F.isnotnull("first_try"), as_read).otherwise(F.transform(texts, double_from_text))
+    as_read, texts = (F.array(*(f"{attempt}.{name}" for name in members)) for attempt in ("first_try", "second_try"))
+    numbers = F.when(F.isnotNull("first_try"), as_read).otherwise(F.transform(texts, double_from_text))
     return F.transform(numbers, lambda number: F.when(is_finite(number), number))

@@ -3,6 +3,8 @@
 Checked lines have ``file_name``, ``line_no``, ``line``, the decoded ``record`` and a ``reason``, null for good lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,21 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
-def mark_superseded(checked: DataFrame) -> DataFrame:
-    """Of the good lines that share a review id, reject all but the last by file name and line number.
+def mark_superseded(checked: DataFrame, key: Sequence[str] = ("review_id",)) -> DataFrame:
+    """Of the good lines that share a key, reject all but the last by file name and line number.
 
     Only ids and positions are shuffled to find the repeated ids. These are usually few enough to broadcast, and then
     the records never move. The input is read twice, so it should be materialised.
     """
-    keyed, reason = checked.withColumn("review_id", F.col("record.review_id")), F.col("reason")
+    keys = {f"key_{number}": F.col("record")[name] for number, name in enumerate(key)}
+    keyed, reason = checked.withColumns(keys), F.col("reason")
     repeated = (
         keyed.where(reason.isNull())
-        .groupBy("review_id")
+        .groupBy(*keys)
         .agg(F.count("*").alias("n_lines"), F.max(F.struct("file_name", "line_no")).alias("last"))
         .where(F.col("n_lines") > 1)
-        .select("review_id", F.col("last.file_name").alias("last_file"), F.col("last.line_no").alias("last_line"))
+        .select(*keys, F.col("last.file_name").alias("last_file"), F.col("last.line_no").alias("last_line"))
     )
-    joined = Measured.of(repeated).join_to(keyed, ["review_id"], "left")
+    joined = Measured.of(repeated).join_to(keyed, list(keys), "left")
     is_earlier = (F.col("file_name") != F.col("last_file")) | (F.col("line_no") != F.col("last_line"))
     return joined.withColumn("reason", F.coalesce(reason, F.when(is_earlier, "superseded"))).select(*checked.columns)

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quillprint.operators.joins import Measured
 from quillprint.operators.loading import check_mapped_lines
 from quillprint.operators.numbering import with_block_offsets
 from quillprint.operators.partitioning import sort_by_author, spread
-from quillprint.operators.quarantine import accepted_records, mark_superseded, rejected_lines
 from quillprint.operators.sentiment import Lexicon, review_features
 from quillprint.plans.ingest import read_numbered_reviews
+from quillprint.plans.loading import admitted_records
 from quillprint.schemas import FEATURE_TABLE, SCORED_REVIEW
 from quillprint.sources.json_lines import default_paths, read_json_lines, write_json_lines
 from quillprint.sources.lines import read_lines
@@ -19,6 +20,8 @@ from quillprint.sources.stored_table import StoredTable
 
 FEATURE_PATHS = default_paths(FEATURE_TABLE)
 
+_DECLARED = StructType([StructField(field.name, field.dataType, nullable=False) for field in FEATURE_TABLE])
+
 
 def extract_features(
     spark: SparkSession, reviews: str, lexicon: Lexicon, shared_folder: str, name: str = "review_features"
@@ -34,34 +37,26 @@ def read_extracted_features(spark: SparkSession, location: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, location: str) -> StoredTable:
-    """The stored feature table, created empty if there is none."""
-    return StoredTable.create(spark, location, FEATURE_TABLE, key=["review_id"])
+    """The stored feature table, created empty if there is none. Its NOT NULL binds the loaders, not the storage."""
+    return StoredTable.create(spark, location, _DECLARED, key=["review_id"])
 
 
 def check_feature_lines(lines: DataFrame, paths: tuple[str, ...] = FEATURE_PATHS) -> DataFrame:
     """Decode JSON lines into rows of the feature table, through one JSON path per column."""
-    return check_mapped_lines(lines, FEATURE_TABLE, paths)
+    return check_mapped_lines(lines, _DECLARED, paths)
 
 
 def load_feature_files(table: StoredTable, files: str, quarantine: str, paths: tuple[str, ...] = FEATURE_PATHS) -> None:
-    """Bulk-load a folder of JSON feature files with ``merge_feature_lines``."""
-    lines = read_lines(table.spark, files, lambda scan: check_feature_lines(scan, paths))
-    merge_feature_lines(table, lines.rows, quarantine)
-
-
-def merge_feature_lines(table: StoredTable, checked: DataFrame, quarantine: str) -> DataFrame:
-    """Upsert checked lines by review id, store the table ordered by author, and return the rows that were loaded.
+    """Bulk-load a folder of JSON feature files, and store the whole table ordered by author.
 
     Lines that would put a null or a repeated id into the table go to quarantine instead. Each loaded row replaces
-    all rows with its id, so loading the same lines again changes nothing.
+    all rows with its id, so loading the same lines again changes nothing. For small batches see ``plans.loading``.
     """
-    checked = mark_superseded(checked)
-    write_json_lines(rejected_lines(checked), quarantine)
-    rows = batch = accepted_records(checked)
+    lines = read_lines(table.spark, files, lambda scan: check_feature_lines(scan, paths))
+    rows = batch = admitted_records(lines.rows, table.key, quarantine)
     if table.version > 0:
         rows = Measured.of(batch.select("review_id")).join_to(table.read(), ["review_id"], "anti").unionByName(batch)
     table.replace(sort_by_author(rows))
-    return batch
 
 
 def with_outcome(merged: DataFrame, before: DataFrame, batch: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from quillprint.operators.cohort import select_cohort
 from quillprint.operators.constraints import constraint_violations
 from quillprint.plans import features
 from quillprint.plans.cohort import export_cohort, fill_cohort_table
+from quillprint.plans.loading import load_lines
 from quillprint.queries.inputs import Inputs
 from quillprint.schemas import FEATURE_TABLE
 from quillprint.sources.catalog import table_name
 from quillprint.sources.csv_files import read_csv
 from quillprint.sources.tables import read_table
-from quillprint.sources.workspace import materialize, new_folder
+from quillprint.sources.workspace import new_folder, stored
 
 
 def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def merge_feature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     table = features.feature_table(spark, f"{output}/table")
     table.append(read_table(spark, data_dir, "stored_features"))
     before = table.read()
-    lines = materialize(features.check_feature_lines(Inputs(spark, data_dir).lines("feature_lines")))
-    batch = features.merge_feature_lines(table, lines, f"{output}/quarantine")
+    lines = stored(features.check_feature_lines(Inputs(spark, data_dir).lines("feature_lines")))
+    batch = load_lines(table, lines, f"{output}/quarantine")
     return features.with_outcome(table.read(), before, batch)
 
 

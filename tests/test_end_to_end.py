@@ -75,7 +75,7 @@ def run(spark, dump, awkward_tables, tmp_path, capsys):
 
 def test_the_commands_of_the_main_route_feed_each_other(spark, run):
     assert "n_accepted=603" in run("ingest-dump @dump @ingest")
-    run("extract-features @ingest/reviews @shared --lexicon {lexicon}")
+    run("extract-features @ingest/reviews {lexicon} @shared")
     run("load-features @shared/review_features @features @rejected")
     run("build-cohort @features cli_cohort @cohort --max-authors 2")
     run("export-cohort @cohort @cohort_csv")

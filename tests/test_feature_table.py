@@ -62,11 +62,16 @@ def test_the_loader_takes_only_finite_and_fitting_numbers(spark):
     assert {row.record.review_id for row in checked if row.reason is None} == {2**63 - 1, -7, 1000}
 
 
+def test_a_large_id_in_exponent_form_keeps_all_its_digits(spark):
+    lines = local_table(spark, [(feature_line("ID").replace('"ID"', "9.007199254740993e15"),)], "line string")
+    assert features.check_feature_lines(lines).first().record.review_id == 9007199254740993
+
+
 def test_paths_decide_which_key_fills_a_column(spark):
     lines = local_table(spark, [(feature_line(None, id=8),)], "line string")
     assert features.check_feature_lines(lines, ("$.id", *features.FEATURE_PATHS[1:])).first().record.review_id == 8
-    with pytest.raises(ValueError, match="top-level key"):
-        features.check_feature_lines(lines, ("$.ids[0]", *features.FEATURE_PATHS[1:]))
+    with pytest.raises(ValueError, match="not a JSON path"):
+        features.check_feature_lines(lines, ("$.ids[*]", *features.FEATURE_PATHS[1:]))
 
 
 def test_the_last_valid_line_wins_and_a_reload_adds_nothing(spark, tmp_path):
