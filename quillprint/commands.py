@@ -20,6 +20,8 @@ from quillprint.operators.terms import cohort_term_rule, corpus_term_rule
 from quillprint.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary
 from quillprint.plans import cohort, end_to_end, features, ingest, refresh, training, training_table, vectors
 from quillprint.plans.loading import load_json_files
+from quillprint.plans.retraining import retrain
+from quillprint.plans.screening import DEFAULT_SCREENING, ScreeningRule, screen_reviews, train_screen
 from quillprint.sources.json_paths import read_paths_file
 from quillprint.sources.output import write_parquet
 from quillprint.sources.stored_table import StoredTable
@@ -154,6 +156,41 @@ def train_text_model(spark: SparkSession, reviews: str, lexicon: str, stop_words
     training.train_text_model(known, _lexicon(spark, lexicon), _cohort_terms(spark, stop_words), output)
 
 
+@command
+def train_all_authors(spark: SparkSession, reviews: str, lexicon: str, stop_words: str, output: str) -> None:
+    """Train a text model of everyone with five or more reviews, on their training reviews."""
+    known, _ = DEFAULT_SPLIT.divide(gather_cohort(_reviews(spark, reviews), training.ALL_AUTHORS))
+    training.train_all_authors_model(known, _lexicon(spark, lexicon), _cohort_terms(spark, stop_words), output)
+
+
+@command
+def retrain_after_delivery(spark: SparkSession, dump: str, table: str, model: str, lexicon: str, stop_words: str) -> str:
+    """Append a dump to a review table, retrain the cohort's text model, and promote the new one if it is better."""
+    terms = _cohort_terms(spark, stop_words)
+    guess = retrain(ingest.review_table(spark, table), dump, model, _lexicon(spark, lexicon), terms).first()
+    return "the new model is in service" if guess and guess.promoted else "the current model stays in service"
+
+
+@command
+def train_screening_model(
+    spark: SparkSession,
+    reviews: str,
+    lexicon: str,
+    stop_words: str,
+    output: str,
+    outsider_share: float = DEFAULT_SCREENING.outsider_share,
+) -> None:
+    """Train a text model of the cohort that accepts only the given share of other people's reviews."""
+    known, terms = spread(_reviews(spark, reviews)), _cohort_terms(spark, stop_words)
+    train_screen(known, _lexicon(spark, lexicon), terms, output, ScreeningRule(outsider_share))
+
+
+@command
+def screen(spark: SparkSession, model: str, reviews: str, lexicon: str, output: str) -> None:
+    """Write each review's likeliest cohort author, and whether a screening model accepts that attribution."""
+    write_parquet(screen_reviews(model, spread(_reviews(spark, reviews)), _lexicon(spark, lexicon)), output)
+
+
 @command
 def attribute(spark: SparkSession, model: str, reviews: str, lexicon: str, name: str, output: str) -> None:
     """Fill a catalog table with a saved text model's likely author of each review."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quillprint.models.logistic import AuthorModel
+from quillprint.models.service import in_service
 from quillprint.operators.evaluation import author_tallies, macro_scores
 from quillprint.operators.partitioning import spread
 from quillprint.operators.sentiment import Lexicon
@@ -31,9 +32,10 @@ def prediction_table(spark: SparkSession, location: str) -> StoredTable:
 def start_attribution(
     reviews: DataFrame, model_location: str, lexicon: Lexicon, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a saved text model's prediction for every arriving review that it was not trained on."""
+    """Append the prediction of the cohort's text model now in service for every arriving review that it has not seen."""
     spark = reviews.sparkSession
-    model, seen = AuthorModel.load(spark, model_location), read_training_ids(spark, model_location)
+    current = in_service(spark, model_location)
+    model, seen = AuthorModel.load(spark, current), read_training_ids(spark, current)
 
     def predict_batch(batch: DataFrame, batch_no: int) -> None:
         table, guard = prediction_table(spark, location), BatchGuard("attribution", batch_no)
