@@ -26,7 +26,7 @@ def test_the_first_line_of_each_component_stays_as_in_brute_force(spark, forbid_
     original, long_line = prose(rng, 70), prose(rng, 3_000)
     chinese = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(300))
     crowd = [edited(rng, original, rng.randint(0, 5)) for _ in range(100)]
-    pairs = [variant for _ in range(15) for variant in (line := prose(rng, 60), edited(rng, line, 1))]
+    pairs = [edited(rng, line, n_edits) for line in [prose(rng, 60) for _ in range(15)] for n_edits in (0, 1)]
     lines = [*crowd, *pairs, *(prose(rng, 12) for _ in range(40)), *["Read more", " Read more\r", "", " "] * 8]
     lines += [long_line, edited(rng, long_line, 20), chinese, chinese[:150] + "é" + chinese[151:]]
     rng.shuffle(lines)
