@@ -69,7 +69,7 @@ class Measured:
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
         if hot_keys is None:
-            hot_keys = materialize(rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS))
+            hot_keys = most_frequent(rows.groupBy(*keys).count(), "count")
         hot = F.broadcast(hot_keys.select(*(F.col(key).alias(f"hot_{key}") for key in keys)))
         # A null key matches nothing, but its rows would still all land in one partition.
         is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in keys]
@@ -77,6 +77,11 @@ class Measured:
         return hot_part.unionByName(rows.join(hot, is_hot, "anti").join(self.table, keys, how))
 
 
+def most_frequent(counts: DataFrame, frequency: str) -> DataFrame:
+    """The hot keys of a table of counts, stored for any number of joins."""
+    return materialize(counts.orderBy(F.desc(frequency)).limit(MAX_HOT_KEYS))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table, and mark it for broadcast if it turns out small; otherwise a join with it shuffles."""
     return Measured.of(table).hinted()

@@ -1,23 +1,37 @@
 """The k-core of the review graph: the largest subset in which every author and product has k reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.operators.joins import Measured, row_bytes
-from quillprint.sources.workspace import materialize
+from quillprint.operators.joins import Measured, most_frequent, row_bytes
+from quillprint.sources.workspace import materialize, stored
 
 _NODE = ["is_author", "node"]
 
+# The arcs are rewritten without those of departed nodes whenever the total degree has fallen to this share.
+_SHRINKING_SHARE = 0.6
+
 
 def k_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The reviews that remain once authors and products with fewer than ``k`` are removed, again and again."""
     linked = reviews.where(F.col("reviewer_id").isNotNull() & F.col("product_id").isNotNull())
     links = materialize(linked.groupBy("reviewer_id", "product_id").agg(F.count("*").alias("n")))
-    survivors = _surviving_nodes(_both_directions(links), k)
-    for column, side in (("product_id", ~F.col("is_author")), ("reviewer_id", F.col("is_author"))):
-        nodes = Measured(survivors.table.where(side).select(F.col("node").alias(column)), survivors.n_bytes)
-        linked = nodes.join_to(linked, [column], "semi")
-    return linked.select(*reviews.columns)
+    arcs = _both_directions(links)
+    degrees = Measured.of(arcs.groupBy(*_NODE).agg(F.sum("n").alias("degree")))
+    # Every later table is part of this one, so if it is small, no join will need the hot keys.
+    hot = None if degrees.is_small else most_frequent(degrees.table, "degree")
+    survivors = _surviving_nodes(arcs, degrees.table, hot, k)
+
+    def with_surviving(rows: DataFrame, column: str, side: Column) -> DataFrame:
+        def own(nodes: DataFrame) -> DataFrame:
+            return nodes.where(side).select(F.col("node").alias(column))
+
+        return Measured(own(survivors.table), survivors.n_bytes).join_to(rows, [column], "semi", hot and own(hot))
+
+    with_product = with_surviving(linked, "product_id", ~F.col("is_author"))
+    if not survivors.is_small:
+        with_product = stored(with_product)
+    return with_surviving(with_product, "reviewer_id", F.col("is_author")).select(*reviews.columns)
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -31,25 +45,23 @@ def _both_directions(links: DataFrame) -> DataFrame:
     )
 
 
-def _surviving_nodes(arcs: DataFrame, k: int) -> Measured:
-    """Sweep until no node is weak. The arcs are never rewritten; only the much smaller table of degrees is.
+def _surviving_nodes(arcs: DataFrame, degrees: DataFrame, hot: DataFrame | None, k: int) -> Measured:
+    """Sweep until no node is weak: the nodes that have just fallen below ``k`` leave, and their neighbours lose arcs.
 
-    In each sweep the nodes that have just fallen below ``k`` leave, and take their arcs from their neighbours.
+    Only the losses are shuffled as long as they are few enough to broadcast, which they soon are.
     """
-    degrees = arcs.groupBy(*_NODE).agg(F.sum("n").alias("degree"))
-    is_weak = F.col("degree") < k
+    is_weak, total_when_written = F.col("degree") < k, None
     while True:
-        degrees = materialize(degrees)
         size = row_bytes(degrees)
-        all_bytes, weak_bytes = degrees.agg(F.sum(size), F.sum(F.when(is_weak, size))).first()
+        all_bytes, weak_bytes, total = degrees.agg(F.sum(size), F.sum(F.when(is_weak, size)), F.sum("degree")).first()
         if weak_bytes is None:
             return Measured(degrees, all_bytes)
-        lost_arcs = Measured(degrees.where(is_weak), weak_bytes).join_to(arcs, _NODE, "semi")
-        degrees = _subtract(degrees.where(~is_weak), lost_arcs)
-
-
-def _subtract(degrees: DataFrame, lost_arcs: DataFrame) -> DataFrame:
-    """A neighbour that has already left has only losses, so its negative sum drops it."""
-    losses = lost_arcs.select(~F.col("is_author"), "neighbor", -F.col("n")).toDF(*_NODE, "degree")
-    remaining = degrees.unionByName(losses).groupBy(*_NODE).agg(F.sum("degree").alias("degree"))
-    return remaining.where(F.col("degree") > 0)
+        total_when_written = total_when_written or total
+        if total < _SHRINKING_SHARE * total_when_written:
+            arcs = materialize(Measured(degrees, all_bytes).join_to(arcs, _NODE, "semi", hot))
+            total_when_written = total
+        lost_arcs = Measured(degrees.where(is_weak), weak_bytes).join_to(arcs, _NODE, "semi", hot)
+        losses = lost_arcs.groupBy(~F.col("is_author"), "neighbor").agg(F.sum("n")).toDF(*_NODE, "lost")
+        losses = F.broadcast(losses) if hot is None else Measured.of(losses).hinted()
+        remaining = degrees.where(~is_weak).join(losses, _NODE, "left")
+        degrees = materialize(remaining.selectExpr(*_NODE, "degree - coalesce(lost, 0) AS degree").where("degree > 0"))

@@ -1,11 +1,12 @@
 """The most similar reviews by cosine, through an inverted index with a provable bound on what it can miss.
 
-Candidates are filed under their terms. A query first searches only its heaviest term. A candidate that shares none
-of the searched terms cannot score above the length of the query's remaining weights, so the second and last search
-covers just enough further terms to push that length below the k-th best similarity found so far. This is the prefix
-filter of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search" (2007), with a threshold per query.
+Of the candidates that share just one term with a query, only that term's ``k`` heaviest can matter. Any other scores
+at most the length of the query's weights on the first term that they share, the second, and all lighter ones. So only
+those pairs of terms are searched for which that length beats the k-th best similarity so far. This extends the prefix
+filter of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search" (2007), from one shared term to two.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillprint.concurrency import run_together
 from quillprint.functions.sparse import dense_matrix
-from quillprint.operators.partitioning import parallelism
+from quillprint.operators.partitioning import tiles
 from quillprint.operators.vocabulary import with_sparse_parts
 from quillprint.sources.workspace import materialize
 
-_BLOCK = ["term", "query_block", "candidate_block"]
 _MATCHES = "review_id bigint, neighbor_id bigint, neighbor_author string, similarity double"
-_QUERIES_PER_PRODUCT = 128
 
 
 @dataclass(frozen=True)
@@ -32,81 +32,80 @@ class NeighborSearch:
 
     k: int = 5
     quality: float = 0.95
-    queries_per_block: int = 8_192
-    candidates_per_block: int = 32_768
+    queries_per_block: int = 65_536
+    candidates_per_block: int = 131_072
 
 
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, width: int, search: NeighborSearch) -> DataFrame:
     """``(review_id, place, neighbor_id, neighbor_author, similarity)`` for vectors from ``Vocabulary.vectorize``."""
-    probes = materialize(_probes(queries))
-    sparse = materialize(with_sparse_parts(candidates.select("review_id", "reviewer_id", "tfidf")))
-    index = sparse.withColumn("term", F.explode("indices"))
-    is_heaviest = F.col("weight_rank") == 1
 
-    first = materialize(_best(_search(probes.where(is_heaviest), index, width, search), search.k))
-    to_beat = first.where(F.col("place") == search.k).select("review_id", F.col("similarity").alias("to_beat"))
-    could_matter = search.quality * F.col("reach") > F.coalesce("to_beat", F.lit(0.0))
-    further = probes.where(~is_heaviest).join(to_beat, "review_id", "left").where(could_matter)
-    found = first.drop("place").unionByName(_search(further, index, width, search))
-    return _best(found.repartition("review_id").dropDuplicates(["review_id", "neighbor_id"]), search.k)
-
-
-def _probes(queries: DataFrame) -> DataFrame:
-    """One row per query and term; ``reach`` is the length of the weights of this term and all lighter ones."""
-    sparse = with_sparse_parts(queries.select("review_id", "tfidf"))
-    terms = sparse.select("*", F.inline(F.arrays_zip("indices", "values")).alias("term", "weight"))
-    heaviest_first = Window.partitionBy("review_id").orderBy(F.desc("weight"), "term")
-    remainder = F.sum(F.col("weight") ** 2).over(heaviest_first.rowsBetween(0, Window.unboundedFollowing))
-    return terms.withColumns({"weight_rank": F.row_number().over(heaviest_first), "reach": F.sqrt(remainder)})
-
-
-def _search(probes: DataFrame, index: DataFrame, width: int, search: NeighborSearch) -> DataFrame:
-    """The ``k`` best candidates of each probe in each block of its term."""
-
-    def blocks_per_term(rows: DataFrame, side: str, block_size: int) -> DataFrame:
-        return rows.groupBy("term").agg(F.ceil(F.count("*") / block_size).alias(f"{side}_blocks"))
-
-    # One row per vocabulary term.
-    grid = blocks_per_term(probes, "query", search.queries_per_block).join(
-        blocks_per_term(index, "candidate", search.candidates_per_block), "term"
+    def in_blocks(vectors: DataFrame, block_size: int) -> tuple[DataFrame, str, int]:
+        with_terms = materialize(vectors.where(F.size("indices") > 0))
+        return with_terms, "review_id", max(math.ceil(with_terms.count() / block_size), 1)
+
+    def match(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
+        return _match_block(query_block, candidate_block, width, search)
+
+    probes = with_sparse_parts(queries).select("review_id", "indices", "values")
+    sparse = with_sparse_parts(candidates).select("review_id", "reviewer_id", "indices", "values")
+    # Identical vectors tie for every query, so no result needs more than k of them.
+    copy_no = F.row_number().over(Window.partitionBy("indices", "values").orderBy("review_id"))
+    needed = sparse.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
+    query_side, candidate_side = run_together(
+        queries.sparkSession,
+        lambda: in_blocks(probes, search.queries_per_block),
+        lambda: in_blocks(needed, search.candidates_per_block),
     )
-
-    def in_blocks(rows: DataFrame, side: str, other_side: str, *columns: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("review_id"), F.col(f"{side}_blocks")).alias(f"{side}_block")
-        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)).alias(f"{other_side}_block")
-        placed = rows.join(F.broadcast(grid), "term").select("term", own_block, other_blocks, *columns)
-        return placed.repartition(parallelism(rows), *_BLOCK)
-
-    def match(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _match_block(queries, candidates, width, search.k)
-
-    vector = ("review_id", "indices", "values")
-    query_groups = in_blocks(probes, "query", "candidate", *vector).groupBy(*_BLOCK)
-    candidate_groups = in_blocks(index, "candidate", "query", *vector, "reviewer_id").groupBy(*_BLOCK)
-    return query_groups.cogroup(candidate_groups).applyInArrow(match, _MATCHES)
-
-
-def _match_block(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
-    k = min(k, len(candidates))
-    query_matrix = dense_matrix(queries["indices"], queries["values"], width)
-    candidate_matrix = dense_matrix(candidates["indices"], candidates["values"], width)
-    chosen, similarities = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
-    for start in range(0, len(queries) if k else 0, _QUERIES_PER_PRODUCT):
-        rows = slice(start, start + _QUERIES_PER_PRODUCT)
-        cosines = query_matrix[rows] @ candidate_matrix.T
-        chosen[rows] = np.argpartition(cosines, -k, axis=1)[:, -k:]
-        similarities[rows] = np.take_along_axis(cosines, chosen[rows], axis=1)
+    matches = tiles(*query_side, *candidate_side).applyInArrow(match, _MATCHES)
+    place = F.row_number().over(Window.partitionBy("review_id").orderBy(F.desc("similarity"), "neighbor_id"))
+    ranked = matches.select("review_id", place.alias("place"), "neighbor_id", "neighbor_author", "similarity")
+    return ranked.where(F.col("place") <= search.k)
+
+
+class _BlockIndex:
+    """Per term: the candidates' weights, a bitmap of those that have it, and the ``k`` heaviest."""
+
+    def __init__(self, candidates: pa.Table, width: int, search: NeighborSearch):
+        self.search = search
+        self.weights = dense_matrix(candidates["indices"], candidates["values"], width)
+        self.holders = np.packbits(self.weights.T > 0, axis=1)
+        self.leaders = np.array([np.argsort(-column, kind="stable")[: search.k].copy() for column in self.weights.T])
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and cosines of a query's best candidates."""
+        order = np.argsort(-weights)
+        terms, weights = terms[order], weights[order]
+        reach = np.sqrt(np.cumsum(weights[::-1] ** 2))[::-1]
+        best, cosines = self._best_of(np.unique(self.leaders[terms]), terms, weights)
+        with_heavier_term = np.zeros_like(self.holders[0])
+        for first, term in enumerate(terms):
+            to_beat = cosines[-1] if len(cosines) == self.search.k else 0.0
+            seconds = terms[first + 1 :][self.search.quality * np.hypot(weights[first], reach[first + 1 :]) > to_beat]
+            if not len(seconds):
+                break
+            hopeful = self.holders[term] & np.bitwise_or.reduce(self.holders[seconds]) & ~with_heavier_term
+            with_heavier_term |= self.holders[term]
+            best, cosines = self._best_of(np.union1d(best, np.flatnonzero(np.unpackbits(hopeful))), terms, weights)
+        return best, cosines
+
+    def _best_of(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cosines = self.weights[np.ix_(rows, terms)] @ weights
+        chosen = np.argsort(-cosines, kind="stable")[: min(self.search.k, np.count_nonzero(cosines))]
+        return rows[chosen], cosines[chosen]
+
+
+def _match_block(queries: pa.Table, candidates: pa.Table, width: int, search: NeighborSearch) -> pa.Table:
+    index = _BlockIndex(candidates, width, search)
+    chosen, cosines = np.zeros((len(queries), search.k), np.int64), np.zeros((len(queries), search.k))
+    for row, (terms, weights) in enumerate(zip(queries["indices"], queries["values"], strict=True)):
+        best, similarities = index.nearest(terms.values.to_numpy(), weights.values.to_numpy())
+        chosen[row, : len(best)], cosines[row, : len(best)] = best, similarities
+    is_match = cosines > 0
     return pa.table(
         {
-            "review_id": np.repeat(queries["review_id"].to_numpy(), k),
-            "neighbor_id": candidates["review_id"].take(chosen.ravel()),
-            "neighbor_author": candidates["reviewer_id"].take(chosen.ravel()),
-            "similarity": similarities.ravel().clip(max=1.0),
+            "review_id": queries["review_id"].take(np.nonzero(is_match)[0]),
+            "neighbor_id": candidates["review_id"].take(chosen[is_match]),
+            "neighbor_author": candidates["reviewer_id"].take(chosen[is_match]),
+            "similarity": cosines[is_match].clip(max=1.0),
         }
     )
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("review_id").orderBy(F.desc("similarity"), "neighbor_id"))
-    ranked = matches.select("review_id", place.alias("place"), "neighbor_id", "neighbor_author", "similarity")
-    return ranked.where(F.col("place") <= k)

@@ -1,6 +1,6 @@
 """How rows are spread over tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,11 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks the work on a stored table deserves, which may be far fewer than the shuffle partitions."""
+    return max(parallelism(rows), rows.count() // rows_per_task)
+
+
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether a scan leaves some cores without work."""
     return scan.rdd.getNumPartitions() < parallelism(scan)
@@ -24,6 +29,20 @@ def spread_reviews(scan: DataFrame) -> DataFrame:
     return scan.repartition(parallelism(scan), "review_id") if has_few_splits(scan) else scan
 
 
+def tiles(
+    left: DataFrame, left_key: str, n_left: int, right: DataFrame, right_key: str, n_right: int
+) -> PandasCogroupedOps:
+    """Deal each side into blocks by a unique key, and give every pair of a left and a right block its own task."""
+
+    def copied(rows: DataFrame, key: str, n_own: int, own_step: int, n_other: int, other_step: int) -> GroupedData:
+        first = F.pmod(F.hash(key), n_own) * own_step
+        numbers = F.sequence(first, first + (n_other - 1) * other_step, F.lit(other_step))
+        return rows.withColumn("tile", F.explode(numbers)).repartitionById(n_left * n_right, "tile").groupBy("tile")
+
+    left_tiles = copied(left, left_key, n_left, n_right, n_right, 1)
+    return left_tiles.cogroup(copied(right, right_key, n_right, 1, n_left, n_right))
+
+
 def sort_by_author(rows: DataFrame) -> DataFrame:
     """Order rows by author within and across partitions, letting a large author span several.
 
