@@ -164,7 +164,9 @@ def train_all_authors(spark: SparkSession, reviews: str, lexicon: str, stop_word
 
 
 @command
-def retrain_after_delivery(spark: SparkSession, dump: str, table: str, model: str, lexicon: str, stop_words: str) -> str:
+def retrain_after_delivery(
+    spark: SparkSession, dump: str, table: str, model: str, lexicon: str, stop_words: str
+) -> str:
     """Append a dump to a review table, retrain the cohort's text model, and promote the new one if it is better."""
     terms = _cohort_terms(spark, stop_words)
     guess = retrain(ingest.review_table(spark, table), dump, model, _lexicon(spark, lexicon), terms).first()

@@ -35,11 +35,13 @@ def check_mapped_lines(lines: DataFrame, schema: StructType, paths: Sequence[str
         """The other values are read as variants, which tell a string from a number."""
         kinds = {key: doubles_as if key in doubles else "variant" for key in members}
         keyed, renamed = (",".join(f"{label(key)}:{kinds[key]}" for key in kinds) for label in (quoted, members.get))
-        return with_object(rows, text, f"struct<{keyed}>", name).withColumn(name, F.col(name).cast(f"struct<{renamed}>"))
+        parsed = with_object(rows, text, f"struct<{keyed}>", name)
+        return parsed.withColumn(name, F.col(name).cast(f"struct<{renamed}>"))
 
     # Reading doubles by way of their text is slow, so only the lines that fail otherwise get that second try.
     line, failed = F.col("line"), F.isnull("first_try")
-    decoded = with_members(with_members(lines, line, "double", "first_try"), F.when(failed, line), "string", "second_try")
+    decoded = with_members(lines, line, "double", "first_try")
+    decoded = with_members(decoded, F.when(failed, line), "string", "second_try")
     values, are_unusable = [], []
     for field, (key, *rest) in routes:
         first, second = F.col(f"first_try.{members[key]}"), F.col(f"second_try.{members[key]}")
@@ -92,5 +94,5 @@ def _exact_text(value: Column, line: Column) -> Column:
 def _finite_doubles(members: list[str]) -> Column:
     """All double values as one array. Column by column, the generated code would grow too large for the JIT."""
     as_read, texts = (F.array(*(f"{attempt}.{name}" for name in members)) for attempt in ("first_try", "second_try"))
-    numbers = F.when(F.isnotNull("first_try"), as_read).otherwise(F.transform(texts, double_from_text))
+    numbers = F.when(F.isnotnull("first_try"), as_read).otherwise(F.transform(texts, double_from_text))
     return F.transform(numbers, lambda number: F.when(is_finite(number), number))

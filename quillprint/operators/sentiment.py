@@ -16,7 +16,7 @@ from quillprint.functions.text import sentences
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of ``(word, polarity, subjectivity, intensity)``. It is a word list, which does not grow with the data."""
+    """A table of ``(word, polarity, subjectivity, intensity)``: a word list, which does not grow with the data."""
 
     entries: Broadcast[pa.Table]
 

@@ -53,7 +53,7 @@ DEFAULT_SCREENING = ScreeningRule()
 def train_screen(
     reviews: DataFrame, lexicon: Lexicon, terms: TermRule, output: str, rule: ScreeningRule = DEFAULT_SCREENING
 ) -> None:
-    """Fit and save a text model of the cohort and its outsiders, with the confidence that an attribution must exceed."""
+    """Fit and save a text model of the cohort and its outsiders, with its confidence threshold."""
     spark = reviews.sparkSession
     members = [row.reviewer_id for row in choose_authors(author_counts(reviews), rule.cohort).collect()]
     # Sorting after every member's name, this label cannot be one of them.

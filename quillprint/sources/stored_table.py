@@ -157,8 +157,8 @@ class StoredTable:
         return name
 
     def _commit(self, notes: dict[str, Any], **folders: list[str]) -> None:
-        frames = {name: self._extended_ledger(name, rows) for name, rows in notes.items() if isinstance(rows, DataFrame)}
-        values = {name: note for name, note in notes.items() if name not in frames}
+        values = {name: note for name, note in notes.items() if not isinstance(note, DataFrame)}
+        frames = {name: self._extended_ledger(name, rows) for name, rows in notes.items() if name not in values}
         state = self._state | folders
         state.update(version=self.version + 1, frames=state["frames"] | frames, values=state["values"] | values)
         self.folder.commit_json(_version_file(state["version"]), state)

@@ -32,7 +32,7 @@ def prediction_table(spark: SparkSession, location: str) -> StoredTable:
 def start_attribution(
     reviews: DataFrame, model_location: str, lexicon: Lexicon, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the prediction of the cohort's text model now in service for every arriving review that it has not seen."""
+    """Append the prediction of the cohort's text model in service for every arriving review that it has not seen."""
     spark = reviews.sparkSession
     current = in_service(spark, model_location)
     model, seen = AuthorModel.load(spark, current), read_training_ids(spark, current)

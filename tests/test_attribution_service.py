@@ -33,7 +33,7 @@ def test_anonymous_reviews_are_attributed_among_everyone_with_five_reviews(spark
     reviews = Inputs(spark, any_tables).table("reviews")
     known = dict(sql_rows(any_tables, "SELECT reviewer_id, count(*) AS n FROM reviews GROUP BY ALL HAVING n >= 5"))
     sides = rows_of(reviews.select("review_id", "reviewer_id", DEFAULT_SPLIT.is_training()))
-    wanted = [(n, author) for n, author, is_training in sides if author is None or (author in known and not is_training)]
+    wanted = [(n, author) for n, author, is_seen in sides if author is None or (author in known and not is_seen)]
     assert_same_rows([row[:2] for row in predictions], wanted)
     assert_equal_texts_agree(any_tables, [(row.review_id, row.predicted_author) for row in predictions])
     assert not predictions or plain_macro_f1(row[1:] for row in predictions if row.reviewer_id is not None) >= 0.15

@@ -32,7 +32,7 @@ def test_keys_nested_fields_and_elements_fill_columns_by_position(spark, tmp_pat
     loaded = {
         whole: ("a", True, 5, 2.0, 1.5),
         ' {"name": "", "helpful": [1], "variant": [2], "price": null, "net weight": 3} ': ("", None, None, None, None),
-        '{"name": "c", "helpful": {"1": 7}, "variant": {"net weight": null}, "price": "3"}': ("c", None, None, 3.0, None),
+        '{"name":"c","helpful":{"1":7},"variant":{"net weight":null},"price":"3"}': ("c", None, None, 3.0, None),
     }
     rejected = {
         '{"Name": "d"}': "unusable who",
@@ -75,6 +75,7 @@ def test_the_feature_loader_takes_a_paths_file(spark, tmp_path):
 def test_dense_lines_load_through_the_paths_file_written_with_them(spark, tmp_path):
     files = write_files(tmp_path / "files", {"v.txt": ['1\t{"tfidf_a": 16}', '2\t{"tfidf_a": 1e-7, "tfidf_b": 17}']})
     dense = vectors.load_dense_table(spark, files, "dense_for_paths", f"{tmp_path}/out")
-    table = StoredTable.create(spark, f"{tmp_path}/table", vectors.dense_schema(dense.columns[:-1]), [vectors.DENSE_KEY])
+    schema = vectors.dense_schema(dense.columns[:-1])
+    table = StoredTable.create(spark, f"{tmp_path}/table", schema, [vectors.DENSE_KEY])
     load_json_files(table, f"{tmp_path}/out/dense", f"{tmp_path}/out/paths.json", f"{tmp_path}/rejected")
     assert rows_of(table.read()) == rows_of(dense) == [(16.0, 0.0, 1), (1e-7, 17.0, 2)]

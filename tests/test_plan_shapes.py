@@ -60,8 +60,8 @@ def test_norms_and_sparse_vectors_need_no_shuffle(inputs):
 
 def test_numbering_lines_and_finding_repeats_read_no_line_text(spark, tmp_path, monkeypatch):
     plans, frame = [], type(spark.range(0))
-    for action in (frame.collect, frame.checkpoint):
-        monkeypatch.setattr(frame, action.__name__, lambda rows, run=action: plans.append(physical_plan(rows)) or run(rows))
+    for run in (frame.collect, frame.checkpoint):
+        monkeypatch.setattr(frame, run.__name__, lambda rows, run=run: plans.append(physical_plan(rows)) or run(rows))
     files = write_files(tmp_path / "files", {"f.json": [feature_line(1), feature_line(1)]})
     quarantine.mark_superseded(read_lines(spark, files, check_feature_lines).rows)
     schemas = re.findall(r"ReadSchema: (.*)", "".join(plans))
