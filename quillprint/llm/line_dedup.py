@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from quillprint.llm.components import Components
 from quillprint.llm.documents import doc_key, join_to_documents
+from quillprint.llm.expressions import with_value
 from quillprint.llm.linking import link_similar
 from quillprint.operators.joins import Measured
 from quillprint.sources.workspace import stored
 
 _BLANKS = " \t\r\x0b\x0c"
 
+# How many of a line's lowest hashes compete for each coordinate. The least share covers lines that repeat themselves.
+_CONTENDERS_PER_COORDINATE = 3
+_LEAST_CONTENDING_SHARE = 0.125
+
 
 @dataclass(frozen=True)
 class LineRule:
     """When lines are linked, and how candidates are sought. Larger buckets than ``largest_bucket`` are joined exactly.
 
-    The default bands find 99.7% of the pairs at 80% similarity, and 99.997% of those at 90%.
+    The default bands find over 99% of the pairs at 80% similarity, and about 99.99% of those at 90%.
     """
 
     percent: int = 80
@@ -84,20 +89,31 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
 def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Per distinct line, its number of copies and one key per band.
 
-    Shingles are exploded and aggregated within generated code, as lambda functions would be interpreted. They are cut
-    from the UTF-8 bytes, which takes constant time; outside ASCII they hold fewer characters, and so find more
-    candidates. Each is hashed once. A coordinate permutes the hashes by XOR with its own mask, and the masks are
-    spread evenly, so that the coordinates draw on different shingles.
+    The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once and falls to one
+    coordinate, which keeps its least hash. Only low hashes have a chance of that, so the others skip the aggregate. A
+    coordinate left without a hash borrows one from the same row of another band, as the nearest under XOR.
+
+    Shingles are exploded within generated code, as lambda functions would be interpreted. They are cut from the UTF-8
+    bytes, which takes constant time; outside ASCII they hold fewer characters, and so find more candidates.
     """
-    encoded = lines.select("node", F.col("line").cast("binary"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("line") - rule.shingle_chars + 1, F.lit(1)))
-    shingles = encoded.select("node", "line", F.explode(starts).alias("start"))
-    hashed = shingles.select("node", "start", F.hash(F.substring("line", "start", rule.shingle_chars)).alias("hash"))
     n_coordinates = rule.n_bands * rule.band_rows
-    masks = [number * 2**32 // n_coordinates - 2**31 for number in range(n_coordinates)]
-    least = [F.min(F.col("hash").bitwiseXOR(mask)) for mask in masks]
-    bands = [F.xxhash64(F.lit(at), *least[at : at + rule.band_rows]) for at in range(0, n_coordinates, rule.band_rows)]
-    return hashed.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("n_copies"), F.array(*bands).alias("bands"))
+    n_shingles = F.greatest(F.octet_length("line") - rule.shingle_chars + 1, F.lit(1))
+    share = F.greatest(_CONTENDERS_PER_COORDINATE * n_coordinates / n_shingles, F.lit(_LEAST_CONTENDING_SHARE))
+    encoded = lines.select("node", F.col("line").cast("binary"), (share * 2**32).cast("long").alias("limit"))
+    shingles = encoded.select("*", F.explode(F.sequence(F.lit(1), n_shingles)).alias("start"))
+    hashed = shingles.withColumn("hash", F.expr(f"xxhash64(substring(line, start, {rule.shingle_chars})) >>> 32"))
+    contenders = hashed.where("hash < `limit` OR start = 1").selectExpr(
+        "node",
+        "start",
+        f"(hash % {rule.band_rows} << 48) | (hash div {rule.band_rows} % {rule.n_bands} << 32) | hash AS placed",
+    )
+
+    def key(band: int) -> Column:
+        masks = (row << 48 | band << 32 for row in range(rule.band_rows))
+        return F.xxhash64(F.lit(band), *(F.expr(f"min(placed ^ {mask}L)") for mask in masks))
+
+    n_copies = F.count_if(F.col("start") == 1).alias("n_copies")
+    return contenders.groupBy("node").agg(n_copies, F.array(*map(key, range(rule.n_bands))).alias("bands"))
 
 
 def _components(members: DataFrame, located: DataFrame, rule: LineRule) -> Components:
@@ -109,8 +125,13 @@ def _components(members: DataFrame, located: DataFrame, rule: LineRule) -> Compo
 
 
 def _shingles(width: int, line: Column) -> Column:
-    overlapping = F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
-    return F.when(F.length(line) > width, overlapping).otherwise(F.array(line))
+    """The line's distinct character shingles as 64-bit hashes. In UTF-32 each is cut out in constant time."""
+
+    def hashes(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - 4 * width + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, 4 * width)))
+
+    return F.array_distinct(with_value(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes))
 
 
 def _remaining_text() -> Column:
@@ -118,6 +139,5 @@ def _remaining_text() -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    # The one-element array makes the split happen once, not once for each line.
-    rewritten = F.transform(F.array(F.split("doc.text", "\n")), kept_lines)[0]
+    rewritten = with_value(F.split("doc.text", "\n"), kept_lines)
     return F.when(F.isnull("removed"), F.col("doc.text")).otherwise(rewritten)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.llm.documents import doc_key, without
+from quillprint.llm.expressions import with_value
 from quillprint.llm.robust_covariance import RobustCovariance, chi_squared_quantile
 from quillprint.operators.joins import Measured
 from quillprint.sources.workspace import stored
@@ -122,5 +123,4 @@ def _words_in_repeated(windows: str) -> Column:
         return F.size(F.array_distinct(F.flatten(places)))
 
     entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
-    # The one-element array makes the sort happen once, not once for each window.
-    return F.transform(F.array(F.sort_array(entries)), covered)[0]
+    return with_value(F.sort_array(entries), covered)
