@@ -10,9 +10,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.operators.joins import Measured, row_bytes
+from quillprint.operators.joins import Measured
 from quillprint.sources.workspace import materialize
 
+_POINTERS_PER_TASK = 250_000
+_POINTER_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Components:
@@ -22,14 +25,15 @@ class Components:
 
     @classmethod
     def of(cls, links: DataFrame) -> Self:
-        """Join the ends ``a`` and ``b`` of all links. Repeats, loops and links with a null end change nothing."""
+        """Join the integer ends ``a`` and ``b`` of all links. Repeats, loops and null ends change nothing."""
         pointers = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         while True:
-            pointers = materialize(pointers.where("node != parent").distinct())
-            n_bytes, n_unsettled = _take_stock(pointers)
-            if not n_unsettled:
+            pointers = materialize(pointers.where("node != parent"))
+            n_pointers = pointers.count()
+            pointers, n_bytes = pointers.coalesce(n_pointers // _POINTERS_PER_TASK + 1), n_pointers * _POINTER_BYTES
+            if _is_settled(pointers):
                 return cls(Measured(pointers, n_bytes))
-            pointers = _unite_parents(_shorten_paths(pointers, n_bytes), n_bytes)
+            pointers = _unite_parents(_shorten_paths(pointers, n_bytes), n_bytes).distinct()
 
     def merged(self, links: DataFrame) -> Self:
         """The components after further links."""
@@ -41,11 +45,11 @@ class Components:
         return joined.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _take_stock(pointers: DataFrame) -> tuple[int | None, int]:
-    """The size of one pointer per node, and how many nodes have two parents, or both a parent and a child."""
+def _is_settled(pointers: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
     ends = pointers.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
     nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("is_child").alias("is_child"))
-    return tuple(nodes.where("is_child").agg(F.sum(row_bytes(pointers)), F.count_if(F.col("degree") > 1)).first())
+    return nodes.where("is_child AND degree > 1").isEmpty()
 
 
 def _shorten_paths(pointers: DataFrame, n_bytes: int) -> DataFrame:

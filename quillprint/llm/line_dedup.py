@@ -16,6 +16,7 @@ from quillprint.llm.documents import doc_key, join_to_documents
 from quillprint.llm.expressions import with_value
 from quillprint.llm.linking import link_similar
 from quillprint.operators.joins import Measured
+from quillprint.operators.partitioning import tasks_for
 from quillprint.sources.workspace import stored
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -24,6 +25,8 @@ _BLANKS = " \t\r\x0b\x0c"
 _CONTENDERS_PER_COORDINATE = 3
 _LEAST_CONTENDING_SHARE = 0.125
 
+_LINES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -70,20 +73,22 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     lines = trimmed.where("line != ''").withColumn("node", F.xxhash64("line"))
 
     nodes = stored(_band_keys(lines, rule))
+    n_tasks = tasks_for(nodes, _LINES_PER_TASK)
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = Measured.of(banded.groupBy("bucket").count().where("count > 1"))
+    buckets = Measured.of(banded.groupBy("bucket").count().where("count > 1").coalesce(n_tasks))
     members = stored(buckets.join_to(banded, ["bucket"], "inner"))
 
     suspects = members.select("node", "count").union(nodes.where("n_copies > 1").select("node", F.lit(1)))
-    suspects = Measured.of(suspects.groupBy("node").agg(F.max("count").alias("count")))
+    suspects = Measured.of(suspects.groupBy("node").agg(F.max("count").alias("count")).coalesce(n_tasks))
     located = suspects.join_to(lines, ["node"], "inner")
     located = stored(located.withColumn("line", F.when(F.col("count") > 1, F.col("line"))))
 
-    placed = _components(members, located, rule).label(located.drop("line", "count"))
+    placed = _components(members, located, rule, n_tasks).label(located.drop("line", "count"))
     place = F.struct("doc_id", "doc_key", "pos")
-    firsts = Measured.of(placed.groupBy("component").agg(F.min(place).alias("first")))
+    firsts = Measured.of(placed.groupBy("component").agg(F.min(place).alias("first")).coalesce(n_tasks))
     repeats = firsts.join_to(placed, ["component"], "inner").where(place > F.col("first"))
-    return join_to_documents(docs, repeats.groupBy("doc_id", "doc_key").agg(F.collect_set("pos").alias("removed")), "left")
+    removals = repeats.groupBy("doc_id", "doc_key").agg(F.collect_set("pos").alias("removed"))
+    return join_to_documents(docs, removals.coalesce(n_tasks), "left")
 
 
 def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
@@ -116,12 +121,13 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     return contenders.groupBy("node").agg(n_copies, F.array(*map(key, range(rule.n_bands))).alias("bands"))
 
 
-def _components(members: DataFrame, located: DataFrame, rule: LineRule) -> Components:
+def _components(members: DataFrame, located: DataFrame, rule: LineRule, n_tasks: int) -> Components:
     ends = [members.where(F.col("count") <= rule.largest_bucket).selectExpr("bucket", f"node AS {end}") for end in "ab"]
-    pairs = ends[0].join(ends[1], "bucket").where("a < b").select("a", "b").distinct()
+    pairs = ends[0].join(ends[1], "bucket").where("a < b").select("a", "b")
     is_crowded = (F.col("count") > rule.largest_bucket).alias("is_crowded")
     contents = located.where("count > 1").select("node", is_crowded, F.col("line").alias("content")).distinct()
-    return link_similar(pairs, stored(contents), partial(_shingles, rule.shingle_chars), rule.percent)
+    shingles = partial(_shingles, rule.shingle_chars)
+    return link_similar(pairs, stored(contents.coalesce(n_tasks)), shingles, rule.percent)
 
 
 def _shingles(width: int, line: Column) -> Column:

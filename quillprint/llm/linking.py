@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from quillprint.llm.components import Components
 from quillprint.operators.joins import Measured, TermLookup
+from quillprint.operators.partitioning import tasks_for
 from quillprint.sources.workspace import materialize, stored
 
+_SETS_PER_TASK = 10_000
+
 
 def link_similar(
     pairs: DataFrame, contents: DataFrame, shingles: Callable[[Column], Column], percent: int
@@ -24,6 +27,7 @@ def link_similar(
     ``contents`` has one row per node involved: ``node``, ``is_crowded``, and the ``content`` that ``shingles`` turns
     into an array of distinct elements.
     """
+    n_tasks = tasks_for(contents, _SETS_PER_TASK)
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         for end in "ab":
@@ -31,15 +35,16 @@ def link_similar(
         sets = candidates.select("a", "b", *(shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in "ab"))
         is_link = _reaches(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent)
         # As a filter, the test would be pushed into the join and build each set twice.
-        return sets.select(F.inline(F.when(is_link, F.array(F.struct("a", "b")))))
+        return sets.select(F.inline(F.when(is_link, F.array(F.struct("a", "b"))))).coalesce(n_tasks)
 
     crowd = contents.where("is_crowded").select("node", shingles(F.col("content")).alias("set"))
     if crowd.isEmpty():
-        return Components.of(confirmed(pairs))
-    postings = stored(_prefix_postings(crowd, percent))
-    first_pairs = materialize(_unordered(pairs.unionByName(_pairs_with_hubs(postings, percent))))
+        return Components.of(confirmed(_unordered(pairs)))
+    postings = stored(_prefix_postings(crowd, percent, n_tasks).coalesce(n_tasks))
+    first_pairs = _unordered(pairs.unionByName(_pairs_with_hubs(postings, percent, n_tasks)))
+    first_pairs = materialize(first_pairs.coalesce(n_tasks))
     components = Components.of(confirmed(first_pairs))
-    further_pairs = _unordered(_pairs_across_components(components.label(postings), percent))
+    further_pairs = _unordered(_pairs_across_components(components.label(postings), percent, n_tasks))
     return components.merged(confirmed(further_pairs.join(first_pairs, ["a", "b"], "anti")))
 
 
@@ -56,25 +61,26 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
+def _prefix_postings(sets: DataFrame, percent: int, n_tasks: int) -> DataFrame:
     """Each set's rarest shingles, so many that any link must share one. Those that no other set has are left out."""
     elements = sets.select("node", F.size("set").alias("size"), F.explode_outer("set").alias("term"))
     elements = elements.withColumn("term", F.xxhash64("term"))
-    shared = TermLookup.of(elements.groupBy("term").count().where("count > 1"), "count").join(elements)
+    frequencies = elements.groupBy("term").count().where("count > 1").coalesce(n_tasks)
+    shared = TermLookup.of(frequencies, "count").join(elements)
     n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "term"))
     ranked = shared.select("term", "node", "size", n_left.alias("n_left"))
     return ranked.where(F.col("n_left").cast("long") * 100 >= F.col("size").cast("long") * percent)
 
 
-def _pairs_with_hubs(postings: DataFrame, percent: int) -> DataFrame:
+def _pairs_with_hubs(postings: DataFrame, percent: int, n_tasks: int) -> DataFrame:
     """Pair each posting with the set of its list that has the fewest rarer shingles."""
     own = F.struct((F.col("size") - F.col("n_left")).alias("n_rarer"), "node", "size", "n_left")
-    hubs = Measured.of(postings.groupBy("term").agg(F.min(own).alias("hub")))
+    hubs = Measured.of(postings.groupBy("term").agg(F.min(own).alias("hub")).coalesce(n_tasks))
     joined = hubs.join_to(postings, ["term"], "inner").where(_may_link(own, F.col("hub"), percent))
     return joined.selectExpr("node AS a", "hub.node AS b")
 
 
-def _pairs_across_components(postings: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_components(postings: DataFrame, percent: int, n_tasks: int) -> DataFrame:
     """Only postings outside their list's largest component look for partners, so that component never meets itself."""
     shares = postings.groupBy("term", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     lists = shares.groupBy("term").agg(
@@ -82,7 +88,7 @@ def _pairs_across_components(postings: DataFrame, percent: int) -> DataFrame:
         F.min("size").alias("least_size"),
         F.count("*").alias("n_components"),
     )
-    divided = Measured.of(lists.where("n_components > 1")).join_to(postings, ["term"], "inner")
+    divided = Measured.of(lists.where("n_components > 1").coalesce(n_tasks)).join_to(postings, ["term"], "inner")
     hopeful = divided.where(_reaches(F.col("n_left"), F.col("size"), F.col("least_size"), percent))
     members = materialize(hopeful.select("term", "largest", F.struct("node", "size", "n_left", "component").alias("own")))
     seekers, partners = members.where("own.component != largest"), members.selectExpr("term", "own AS other")

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillprint.llm import batches
+from quillprint.llm.components import Components
 from quillprint.llm.documents import doc_key, join_to_documents, without
 from quillprint.llm.linking import link_similar
 from quillprint.operators.joins import Measured, TermLookup, broadcast_if_small
+from quillprint.operators.partitioning import tasks_for
 from quillprint.sources.workspace import materialize, stored
 
 _SHINGLES_PER_STEP = 2**15
+_DOCUMENTS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -57,22 +60,12 @@ def find_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
     texts = docs.select("doc_id", doc_key(), "text")
     signed = batches.map_texts(texts, partial(_sign, rule), "n_shingles bigint, digest string, signature array<bigint>")
     signed = stored(signed.withColumn("row_no", F.monotonically_increasing_id()))
+    n_tasks = tasks_for(signed, _DOCUMENTS_PER_TASK)
 
-    copies = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row_no").alias("node"), F.count("*").alias("n"))
-    rows = Measured.of(copies.where("n > 1").drop("n")).join_to(signed, ["digest"], "left")
-    rows = rows.withColumn("node", F.coalesce("node", "row_no"))
-    nodes = rows.where("node = row_no AND n_shingles > 0")
-
-    prefixes = stored(_prefixes(nodes, rule))
-    pairs = materialize(_matching_pairs(prefixes.where(F.col("count") <= rule.longest_list), nodes, rule))
-    involved = (
-        pairs.select(F.explode(F.array("a", "b")).alias("node"), F.lit(False).alias("is_crowded"))
-        .union(prefixes.where(F.col("count") > rule.longest_list).select("node", F.lit(True)))
-        .groupBy("node")
-        .agg(F.bool_or("is_crowded").alias("is_crowded"))
-    )
-    wanted = involved.join(signed.selectExpr("row_no AS node", "doc_id", "doc_key"), "node")
-    components = link_similar(pairs, stored(_full_sets(docs, wanted, rule)), lambda content: content, rule.percent)
+    copies = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row_no"), F.count("*"))
+    copies = copies.toDF("digest", "node", "n").where("n > 1").drop("n").coalesce(n_tasks)
+    rows = Measured.of(copies).join_to(signed, ["digest"], "left").withColumn("node", F.coalesce("node", "row_no"))
+    components = _link_nodes(docs, rows.where("node = row_no AND n_shingles > 0"), rule, n_tasks)
 
     members = materialize(components.label(rows.drop("signature", "digest")))
     firsts = members.groupBy("component").agg(
@@ -80,7 +73,7 @@ def find_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
     )
     groups = firsts.where("n > 1").selectExpr("component", "first.doc_id AS first_id", "first.row_no AS first_row")
     return (
-        Measured.of(groups)
+        Measured.of(groups.coalesce(n_tasks))
         .join_to(members, ["component"], "left")
         .selectExpr(
             "doc_id",
@@ -131,24 +124,36 @@ def _sign(rule: SimilarityRule, texts: pa.Array) -> tuple:
     return sizes, digests, batches.lists(signatures.view(np.int64).ravel(), starts)
 
 
-def _prefixes(nodes: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """Each node's postings in its shortest lists, with the list's length and the number of its postings after it."""
+def _link_nodes(docs: DataFrame, nodes: DataFrame, rule: SimilarityRule, n_tasks: int) -> Components:
+    prefixes, is_crowded = stored(_prefixes(nodes, rule, n_tasks)), F.col("count") > rule.longest_list
+    pairs = materialize(_matching_pairs(prefixes.where(~is_crowded), nodes, rule, n_tasks))
+    roles = pairs.select(F.explode(F.array("a", "b")), F.lit(False)).toDF("node", "is_crowded")
+    roles = roles.union(prefixes.where(is_crowded).select("node", F.lit(True)))
+    involved = roles.groupBy("node").agg(F.bool_or("is_crowded").alias("is_crowded")).coalesce(n_tasks)
+    wanted = nodes.select("node", "doc_id", "doc_key").join(broadcast_if_small(involved), "node")
+    sets = stored(_full_sets(docs, wanted, rule).coalesce(n_tasks))
+    return link_similar(pairs, sets, lambda content: content, rule.percent)
+
+
+def _prefixes(nodes: DataFrame, rule: SimilarityRule, n_tasks: int) -> DataFrame:
+    """Each node's postings in its shortest lists, with the list's length. Lists of one node are left out."""
     coordinates = nodes.select("node", F.posexplode("signature"))
     postings = coordinates.select("node", F.xxhash64("pos", "col").alias("term"))
-    shared = TermLookup.of(postings.groupBy("term").count().where("count > 1"), "count").join(postings)
-    n_after = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "term")) - 1
-    return shared.withColumn("n_after", n_after).where(F.col("n_after") >= rule.min_matches - 1)
+    lengths = TermLookup.of(postings.groupBy("term").count().where("count > 1").coalesce(n_tasks), "count")
+    n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "term"))
+    ranked = lengths.join(postings).withColumn("n_left", n_left)
+    return ranked.where(F.col("n_left") >= rule.min_matches).drop("n_left").coalesce(n_tasks)
 
 
-def _matching_pairs(prefixes: DataFrame, nodes: DataFrame, rule: SimilarityRule) -> DataFrame:
+def _matching_pairs(prefixes: DataFrame, nodes: DataFrame, rule: SimilarityRule, n_tasks: int) -> DataFrame:
     """Merge the prefix lists, and complete each pair's count of collisions by looking up the skipped lists."""
     ends = [prefixes.selectExpr("term", f"node AS {end}") for end in "ab"]
     pairs = ends[0].join(ends[1], "term").where("a < b").select("a", "b").distinct()
-    signatures = nodes.join(broadcast_if_small(prefixes.select("node").distinct()), "node", "semi")
+    signatures = nodes.join(broadcast_if_small(prefixes.select("node").distinct().coalesce(n_tasks)), "node", "semi")
     for end in "ab":
         pairs = pairs.join(signatures.selectExpr(f"node AS {end}", f"signature AS signature_{end}"), end)
     n_matches = F.size(F.array_remove(F.zip_with("signature_a", "signature_b", lambda a, b: a == b), False))
-    return pairs.where(n_matches >= rule.min_matches).select("a", "b")
+    return pairs.where(n_matches >= rule.min_matches).select("a", "b").coalesce(n_tasks)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, rule: SimilarityRule) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quillprint.operators.joins import Measured
 
 _BINS_PER_LOG_UNIT = 64
+_FIT_BYTES_PER_TASK = 2**17
 _REWEIGHTING_QUANTILE = 0.975
 
 # Gauss-Jordan elimination in place on the flat P by P matrix ``covariance``. The pivots multiply to the determinant.
@@ -45,11 +46,13 @@ class RobustCovariance:
     def fit(self, points: DataFrame) -> DataFrame:
         """Per ``group`` of the points, whose array ``x`` has no nulls: ``center``, ``precision`` and ``log_det``."""
         fits, has_improved = Measured.of(self._starts(points)), True
+        n_tasks = (fits.n_bytes or 0) // _FIT_BYTES_PER_TASK + 1
         while has_improved:
-            fits = Measured.of(self._concentrate(fits.join_to(points, ["group"], "inner")))
+            fits = Measured.of(self._concentrate(fits.join_to(points, ["group"], "inner"), n_tasks))
             has_improved = not fits.table.where(F.col("gain") > self.tolerance).isEmpty()
         best = fits.table.groupBy("group").agg(F.min(F.struct("log_det", "center", "precision")).alias("best"))
-        return self._reweight(Measured(best.select("group", "best.*"), fits.n_bytes).join_to(points, ["group"], "inner"))
+        raw = Measured(best.select("group", "best.*"), fits.n_bytes)
+        return self._reweight(raw.join_to(points, ["group"], "inner")).coalesce(n_tasks)
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of ``x`` under the columns ``center`` and ``precision``."""
@@ -75,7 +78,7 @@ class RobustCovariance:
         both = points.groupBy("group").agg(F.expr(f"array({robust}, {start(1, 'avg({0})', 'var_pop({0})')}) AS starts"))
         return both.select("group", F.inline("starts"), F.lit(math.inf).alias("log_det"))
 
-    def _concentrate(self, fitted_points: DataFrame) -> DataFrame:
+    def _concentrate(self, fitted_points: DataFrame, n_tasks: int) -> DataFrame:
         """Refit to the closest share of each group; the bin at the edge of that share counts in part."""
         distance_bin = F.floor(F.log(self.squared_distance() + 1e-6) * _BINS_PER_LOG_UNIT).alias("bin")
         moments = self._moments()
@@ -85,7 +88,7 @@ class RobustCovariance:
         whole = Window.partitionBy("group", "start")
         n_closer = F.sum("n").over(whole.orderBy("bin")) - F.col("n")
         weight = F.least((F.ceil(F.sum("n").over(whole) * self.support) - n_closer) / F.col("n"), F.lit(1.0))
-        closest = bins.withColumn("weight", weight).where("weight > 0").groupBy("group", "start")
+        closest = bins.coalesce(n_tasks).withColumn("weight", weight).where("weight > 0").groupBy("group", "start")
         sums = closest.agg(F.max("earlier").alias("earlier"), *(F.expr(f"sum(weight * {n}) AS {n}") for n in moments))
         fits = self._estimates(sums, self.support).withColumn("gain", F.col("earlier") - F.col("log_det"))
         return fits.drop("earlier")
