@@ -67,16 +67,21 @@ def _prefix_postings(sets: DataFrame, percent: int, n_tasks: int) -> DataFrame:
     elements = elements.withColumn("term", F.xxhash64("term"))
     frequencies = elements.groupBy("term").count().where("count > 1").coalesce(n_tasks)
     shared = TermLookup.of(frequencies, "count").join(elements)
-    n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "term"))
-    ranked = shared.select("term", "node", "size", n_left.alias("n_left"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "term")
+    n_left, previous = F.row_number().over(commonest_first), F.lead("term").over(commonest_first)
+    ranked = shared.select("term", "node", "size", n_left.alias("n_left"), previous.alias("previous"))
     return ranked.where(F.col("n_left").cast("long") * 100 >= F.col("size").cast("long") * percent)
 
 
 def _pairs_with_hubs(postings: DataFrame, percent: int, n_tasks: int) -> DataFrame:
-    """Pair each posting with the set of its list that has the fewest rarer shingles."""
-    own = F.struct((F.col("size") - F.col("n_left")).alias("n_rarer"), "node", "size", "n_left")
-    hubs = Measured.of(postings.groupBy("term").agg(F.min(own).alias("hub")).coalesce(n_tasks))
-    joined = hubs.join_to(postings, ["term"], "inner").where(_may_link(own, F.col("hub"), percent))
+    """Pair each posting with the set of its list that has the fewest rarer shingles, of all and of its own magnitude.
+
+    The second hub serves where the first is of another kind, such as a long text that merely contains the others.
+    """
+    own = F.struct((F.col("size") - F.col("n_left")).alias("n_rarer"), "size", "n_left", "node")
+    classed = postings.withColumn("magnitude", F.explode(F.array(F.lit(-1), F.floor(F.log(1.25, "n_left")))))
+    hubs = Measured.of(classed.groupBy("term", "magnitude").agg(F.min(own).alias("hub")).coalesce(n_tasks))
+    joined = hubs.join_to(classed, ["term", "magnitude"], "inner").where(_may_link(own, F.col("hub"), percent))
     return joined.selectExpr("node AS a", "hub.node AS b")
 
 
@@ -90,7 +95,11 @@ def _pairs_across_components(postings: DataFrame, percent: int, n_tasks: int) ->
     )
     divided = Measured.of(lists.where("n_components > 1").coalesce(n_tasks)).join_to(postings, ["term"], "inner")
     hopeful = divided.where(_reaches(F.col("n_left"), F.col("size"), F.col("least_size"), percent))
-    members = materialize(hopeful.select("term", "largest", F.struct("node", "size", "n_left", "component").alias("own")))
+    posting = F.struct("node", "size", "n_left", "previous", "component").alias("own")
+    members = materialize(hopeful.select("term", "largest", posting))
     seekers, partners = members.where("own.component != largest"), members.selectExpr("term", "own AS other")
-    joined = seekers.join(partners, "term").where("own.component != other.component")
-    return joined.where(_may_link(F.col("own"), F.col("other"), percent)).selectExpr("own.node AS a", "other.node AS b")
+    joined = seekers.join(partners, "term").where("other.component = largest OR other.component > own.component")
+    # Two sets that agree in the shingle before this one have already met in its list.
+    first_meetings = joined.where("coalesce(own.previous != other.previous, true)")
+    hopeful_pairs = first_meetings.where(_may_link(F.col("own"), F.col("other"), percent))
+    return hopeful_pairs.selectExpr("own.node AS a", "other.node AS b")
