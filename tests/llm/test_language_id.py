@@ -25,7 +25,8 @@ def plain_bits_per_byte(text, sample):
 def test_costs_are_those_of_greedy_parsing_by_substring_search(spark):
     rng = random.Random(7)
     samples = {"latin": prose(rng, 300), "binary": "".join(rng.choices("aß ", k=900)) + "a" * 700}
-    labelled = [(1, text, lang) for lang, text in samples.items()] * 2 + [(2, "zzz", None), (3, None, "x"), (4, "1", "y")]
+    labelled = [(1, text, lang) for lang, text in samples.items()] * 2
+    labelled += [(2, "zzz", None), (3, None, "x"), (4, "1", "y")]
     identifier = LanguageIdentifier.fit(corpus(spark, labelled), SampleRule(excerpt_chars=5_000))
     texts = [prose(rng, 20_000), samples["latin"].upper(), "a" * 3_000, "".join(rng.choices("aß ", k=777))]
     rows = [*enumerate(texts + [text for text in ODD_TEXTS if "İ" not in (text or "")]), (None, "aß"), (None, "aß")]

@@ -39,7 +39,7 @@ def test_emptied_documents_go_and_repeated_rows_share_their_result(spark):
     docs = corpus(spark, rows)
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept.select("doc_id", "text")) == [(1, "a\nb"), (1, "a\nb"), (3, None), (4, ""), (5, "d"), (None, "c")]
+    assert rows_of(kept.select("doc_id", "text")) == [*[(1, "a\nb")] * 2, (3, None), (4, ""), (5, "d"), (None, "c")]
 
 
 def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):

@@ -14,7 +14,8 @@ def shingles(text):
 
 def test_groups_equal_brute_force_with_a_crowd_a_chain_and_odd_texts(spark):
     rng = random.Random(3)
-    original, passage, long_text, distinct = prose(rng, 140), prose(rng, 80), prose(rng, 30_000), prose(rng, 104).split()
+    original, passage, long_text = prose(rng, 140), prose(rng, 80), prose(rng, 30_000)
+    distinct = prose(rng, 104).split()
     crowd = [edited(rng, original, rng.randint(0, 4)) for _ in range(120)]
     sharing_a_passage = [f"{passage} {prose(rng, rng.randint(3, 20))}" for _ in range(40)]
     chain = [prose(rng, 100)]

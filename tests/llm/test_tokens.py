@@ -81,7 +81,11 @@ def test_chunked_unigram_paths_score_as_high_as_viterbi(spark, unigram):
 def test_the_matrix_product_is_associative():
     rng = random.Random(10)
     ends = [(a, b) for a in range(3) for b in range(3)]
-    a, b, c = ([{"entry": i, "exit": j, "score": rng.randrange(10**6), "overhangs": [j]} for i, j in ends] for _ in "abc")
+
+    def random_matrix():
+        return [{"entry": i, "exit": j, "score": rng.randrange(10**6), "overhangs": [j]} for i, j in ends]
+
+    a, b, c = random_matrix(), random_matrix(), random_matrix()
     assert reduce(max_plus_product, [a, b, c]) == max_plus_product(a, max_plus_product(b, c))
 
 
