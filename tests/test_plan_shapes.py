@@ -42,12 +42,13 @@ def test_exploding_does_not_make_spark_process_the_texts_twice(inputs):
 def test_corpus_scores_tokenise_every_text_once(spark, awkward_tables, monkeypatch, name, limit):
     n_tokenised, count_terms = spark.sparkContext.accumulator(0), terms.term_counts
 
+    @F.arrow_udf("string")
     def observed(texts):
         n_tokenised.add(len(texts))
         return texts
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    monkeypatch.setattr(terms, "term_counts", lambda text, rule: count_terms(F.arrow_udf(observed, "string")(text), rule))
+    monkeypatch.setattr(terms, "term_counts", lambda text, rule: count_terms(observed(text), rule))
     assert_matches_sql(getattr(corpus, name)(spark, awkward_tables), getattr(corpus_sql, name.upper()), awkward_tables)
     assert n_tokenised.value == Inputs(spark, awkward_tables).table("reviews").count()
 
