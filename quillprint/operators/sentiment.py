@@ -18,12 +18,13 @@ from quillprint.functions.text import sentences
 class Lexicon:
     """A table of ``(word, polarity, subjectivity, intensity)``: a word list, which does not grow with the data."""
 
+    table: DataFrame
     entries: Broadcast[pa.Table]
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
         """Send the table to the executors once, for all the scoring that will be done with it."""
-        return cls(table.sparkSession.sparkContext.broadcast(table.toArrow()))
+        return cls(table, table.sparkSession.sparkContext.broadcast(table.toArrow()))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add the arrays ``polarities`` and ``subjectivities``, with one element per sentence of ``review_text``."""
