@@ -1,8 +1,14 @@
 """Finding each file's licence: by sparse TF-IDF cosine to templates, or else from the nearest licence file above it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillprint.llm import batches
 from quillprint.llm.documents import doc_key
 from quillprint.llm.license_notices import ALL_RIGHTS_RESERVED
 from quillprint.operators.joins import Measured
@@ -52,27 +58,44 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MI
     )
 
 
-def _terms(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+def _terms(known: pa.Array | None, least_known_share: float, texts: pa.Array) -> list[pa.Array]:
+    """Each text's terms, or none if too few of them are ``known``. The pattern runs once per distinct word."""
+    words = batches.split_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(words.distinct), rf"({_TERM})|[^\p{{L}}\d]+", r"\1 ")
+    parts = batches.split_words(spaced)
+    in_order = batches.lists(parts.codes, parts.offsets).take(words.codes)
+    codes, offsets = in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[words.offsets]
+    sizes = np.diff(offsets)
+    if known is not None:
+        is_known = pc.is_in(parts.distinct, known).to_numpy(zero_copy_only=False)
+        is_hopeful = batches.sums(is_known[codes], offsets) >= (least_known_share - 1e-8) * sizes
+        codes, sizes = codes[np.repeat(is_hopeful, sizes)], sizes * is_hopeful
+    return [batches.lists(parts.distinct.take(codes), batches.offsets_of(sizes))]
+
+
+def _term_rows(rows: DataFrame, known: pa.Array | None = None, least_known_share: float = 0.0) -> DataFrame:
+    with_terms = batches.map_texts(rows, partial(_terms, known, least_known_share), "term array<string>")
+    return with_terms.withColumn("term", F.explode("term"))
 
 
 def _passages(files: DataFrame) -> DataFrame:
     header, whole = F.split("text", _END_OF_HEADER, 2)[0], F.when(F.col("is_license_file"), F.col("text"))
     passages = F.concat(F.array(header, whole), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
-    return files.select(*_FILE, F.explode_outer(F.array_distinct(passages)).alias("passage"))
+    return files.select(*_FILE, F.explode_outer(F.array_distinct(passages)).alias("text"))
 
 
 def _template_vectors(templates: DataFrame) -> tuple[DataFrame, int]:
     """Unit vectors as rows of ``template``, ``license``, ``term``, ``idf`` and ``weight``, and how many there are.
 
     The IDF is that of the templates, the collection being searched: it favours the words that tell licences apart.
+    A term's frequency enters by its square root, so that a few very common words do not make up a long text.
     """
     distinct = templates.select("license", "text").dropna().distinct()
     n_templates = distinct.count()
-    terms = distinct.select(F.xxhash64("license", "text").alias("template"), "license", F.explode(_terms("text")))
-    counts = terms.groupBy("template", "license", F.col("col").alias("term")).count()
+    terms = _term_rows(distinct.withColumn("template", F.xxhash64("license", "text")))
+    counts = terms.groupBy("template", "license", "term").count()
     idf = counts.groupBy("term").agg((F.log((1 + n_templates) / (1 + F.count("*"))) + 1).alias("idf"))
-    score = F.col("count") * F.col("idf")
+    score = F.sqrt("count") * F.col("idf")
     weight = score / F.sqrt(F.sum(score * score).over(Window.partitionBy("template")))
     return materialize(counts.join(idf, "term").withColumn("weight", weight).drop("count")), n_templates
 
@@ -80,18 +103,15 @@ def _template_vectors(templates: DataFrame) -> tuple[DataFrame, int]:
 def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """Per file with a match, the struct ``own``, which sorts better matches first."""
     vectors, n_templates = _template_vectors(templates)
-    # A template's lightest terms cannot reach the threshold alone, so a match must hold one of its other terms.
-    mass = F.sum(F.pow("weight", 2)).over(Window.partitionBy("template").orderBy("weight", "term"))
-    telling = Measured.of(vectors.withColumn("mass", mass).where(F.col("mass") >= min_cosine**2 - 1e-9).select("term"))
-    tokens = passages.select("*", F.explode_outer(_terms("passage")).alias("term"))
-    hopeful = telling.join_to(tokens, ["term"], "semi").drop("term").distinct()
-
-    passage = [*_FILE, "passage_key"]
-    counts = hopeful.withColumn("passage_key", F.xxhash64("passage")).repartition(*passage)
-    counts = counts.select(*passage, F.explode_outer(_terms("passage")).alias("term")).groupBy(*passage, "term").count()
     postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
     index = Measured.of(vectors.groupBy("term", "idf").agg(postings))
-    score = F.col("count") * F.coalesce("idf", F.log(F.lit(1.0 + n_templates)) + 1)
+
+    # A term of no template has the highest IDF, so a squared cosine cannot exceed the passage's share of known terms.
+    known = index.table.select("term").toArrow()["term"].combine_chunks() if index.is_small else None
+    passage = [*_FILE, "passage_key"]
+    terms = _term_rows(passages.withColumn("passage_key", F.xxhash64("text")), known, min_cosine**2)
+    counts = terms.groupBy(*passage, "term").count()
+    score = F.sqrt("count") * F.coalesce("idf", F.log(F.lit(1.0 + n_templates)) + 1)
     unit = score / F.sqrt(F.sum(score * score).over(Window.partitionBy(*passage)))
     products = index.join_to(counts, ["term"], "left").withColumn("unit", unit).select("*", F.inline("postings"))
     cosine = F.round(F.sum(F.col("unit") * F.col("weight")), 9).alias("cosine")
@@ -103,7 +123,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
 
 
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
-    """Per ``directory``, the licence file ``above`` it or in it. Ancestors are joined once per directory, not per file."""
+    """Per ``directory``, the licence file ``above`` it or in it. Ancestors are joined once per directory."""
     best = F.min(F.struct(F.isnull("own").alias("is_unrecognized"), "own", "path")).alias("above")
     declared = scanned.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(best)
     directories = scanned.select("directory").dropna().distinct()

@@ -60,7 +60,8 @@ def test_best_cosines_equal_a_dense_computation(spark):
     frequencies = Counter(word for _, text in templates for word in set(text.split()))
 
     def unit_vector(text):
-        weights = [text.split().count(word) * (math.log(8 / (1 + frequencies[word])) + 1) for word in vocabulary]
+        counts = Counter(text.split())
+        weights = [math.sqrt(counts[word]) * (math.log(8 / (1 + frequencies[word])) + 1) for word in vocabulary]
         return [weight / math.hypot(*weights) for weight in weights]
 
     def best_match(text):
