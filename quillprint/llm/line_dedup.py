@@ -15,7 +15,7 @@ from quillprint.llm.components import Components
 from quillprint.llm.documents import doc_key, join_to_documents
 from quillprint.llm.expressions import with_value
 from quillprint.llm.linking import link_similar
-from quillprint.operators.joins import Measured
+from quillprint.operators.joins import Measured, broadcast_if_small
 from quillprint.operators.partitioning import tasks_for
 from quillprint.sources.workspace import stored
 
@@ -50,16 +50,17 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     position stays. Blank lines always stay. Null stays null and has no lines; an empty text has one blank line. Rows
     equal in id and text are one document and get the same result. Other columns are ignored.
     """
+    n_breaks = F.octet_length("doc.text") - F.octet_length(F.replace("doc.text", F.lit("\n")))
     return _with_removed_lines(docs.select("doc_id", "text"), rule).select(
         "doc.doc_id",
         _remaining_text().alias("text"),
-        F.coalesce(F.array_size(F.split("doc.text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(n_breaks + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 
 def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """The rows, with all their columns, and the texts that ``dedup_lines`` leaves. Rows that lose all their words go."""
+    """The rows, with all their columns and the texts that ``dedup_lines`` leaves. Rows that lose every word go."""
     rewritten = _with_removed_lines(docs, rule).select(
         F.col("doc").withField("text", _remaining_text()).alias("doc"), F.isnull("removed").alias("is_intact")
     )
@@ -74,7 +75,7 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
 
     nodes = stored(_band_keys(lines, rule))
     n_tasks = tasks_for(nodes, _LINES_PER_TASK)
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", F.explode(F.array(*nodes.drop("node", "n_copies").columns)).alias("bucket"))
     buckets = Measured.of(banded.groupBy("bucket").count().where("count > 1").coalesce(n_tasks))
     members = stored(buckets.join_to(banded, ["bucket"], "inner"))
 
@@ -106,7 +107,9 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     share = F.greatest(_CONTENDERS_PER_COORDINATE * n_coordinates / n_shingles, F.lit(_LEAST_CONTENDING_SHARE))
     encoded = lines.select("node", F.col("line").cast("binary"), (share * 2**32).cast("long").alias("limit"))
     shingles = encoded.select("*", F.explode(F.sequence(F.lit(1), n_shingles)).alias("start"))
-    hashed = shingles.withColumn("hash", F.expr(f"xxhash64(substring(line, start, {rule.shingle_chars})) >>> 32"))
+    # The non-deterministic zero keeps Spark from copying the hash into the filter, which would compute it twice.
+    once = f"(xxhash64(substring(line, start, {rule.shingle_chars})) >>> 32) | (spark_partition_id() & 0)"
+    hashed = shingles.withColumn("hash", F.expr(once))
     contenders = hashed.where("hash < `limit` OR start = 1").selectExpr(
         "node",
         "start",
@@ -115,29 +118,32 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
 
     def key(band: int) -> Column:
         masks = (row << 48 | band << 32 for row in range(rule.band_rows))
-        return F.xxhash64(F.lit(band), *(F.expr(f"min(placed ^ {mask}L)") for mask in masks))
+        return F.xxhash64(F.lit(band), *(F.expr(f"min(placed ^ {mask}L)") for mask in masks)).alias(f"band_{band}")
 
     n_copies = F.count_if(F.col("start") == 1).alias("n_copies")
-    return contenders.groupBy("node").agg(n_copies, F.array(*map(key, range(rule.n_bands))).alias("bands"))
+    return contenders.groupBy("node").agg(n_copies, *map(key, range(rule.n_bands)))
 
 
 def _components(members: DataFrame, located: DataFrame, rule: LineRule, n_tasks: int) -> Components:
-    ends = [members.where(F.col("count") <= rule.largest_bucket).selectExpr("bucket", f"node AS {end}") for end in "ab"]
-    pairs = ends[0].join(ends[1], "bucket").where("a < b").select("a", "b")
-    is_crowded = (F.col("count") > rule.largest_bucket).alias("is_crowded")
-    contents = located.where("count > 1").select("node", is_crowded, F.col("line").alias("content")).distinct()
-    shingles = partial(_shingles, rule.shingle_chars)
-    return link_similar(pairs, stored(contents.coalesce(n_tasks)), shingles, rule.percent)
+    is_crowded = F.col("count") > rule.largest_bucket
+    contents = located.where("count > 1").select("node", is_crowded.alias("is_crowded"), F.col("line").alias("content"))
+    contents = stored(contents.distinct().coalesce(n_tasks))
+    # Two crowded lines need not be paired here, since the exact join finds their links.
+    crowd = broadcast_if_small(contents.where("is_crowded").select("node", "is_crowded"))
+    in_small = members.where(~is_crowded).join(crowd, "node", "left")
+    ends = [in_small.selectExpr("bucket", f"node AS {end}", f"is_crowded IS NULL AS is_free_{end}") for end in "ab"]
+    pairs = ends[0].join(ends[1], "bucket").where("a < b AND (is_free_a OR is_free_b)").select("a", "b")
+    return link_similar(pairs, contents, partial(_shingles, rule.shingle_chars), rule.percent)
 
 
 def _shingles(width: int, line: Column) -> Column:
-    """The line's distinct character shingles as 64-bit hashes. In UTF-32 each is cut out in constant time."""
+    """The line's character shingles as 64-bit hashes. In UTF-32 each is cut out in constant time."""
 
     def hashes(encoded: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - 4 * width + 1, F.lit(1)), F.lit(4))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, 4 * width)))
 
-    return F.array_distinct(with_value(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes))
+    return with_value(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes)
 
 
 def _remaining_text() -> Column:

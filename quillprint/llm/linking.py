@@ -18,6 +18,9 @@ from quillprint.sources.workspace import materialize, stored
 
 _SETS_PER_TASK = 10_000
 
+# A shingle of fewer sets yields few pairs even without a hub.
+_LEAST_SETS_FOR_A_HUB = 8
+
 
 def link_similar(
     pairs: DataFrame, contents: DataFrame, shingles: Callable[[Column], Column], percent: int
@@ -25,7 +28,7 @@ def link_similar(
     """Link the candidate ``pairs`` (``a``, ``b``), and any two crowded nodes, that are at least ``percent`` alike.
 
     ``contents`` has one row per node involved: ``node``, ``is_crowded``, and the ``content`` that ``shingles`` turns
-    into an array of distinct elements.
+    into an array, in which repeats count once.
     """
     n_tasks = tasks_for(contents, _SETS_PER_TASK)
 
@@ -33,11 +36,15 @@ def link_similar(
         for end in "ab":
             candidates = candidates.join(contents.selectExpr(f"node AS {end}", f"content AS content_{end}"), end)
         sets = candidates.select("a", "b", *(shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in "ab"))
-        is_link = _reaches(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent)
+        sets = sets.withColumn("n_united", F.size(F.array_union("set_a", "set_b")).cast("long"))
+        # The sizes bound the overlap, which spares most failing pairs the intersection.
+        overlaps = (F.size("set_a") + F.size("set_b") - F.col("n_united"), F.size(F.array_intersect("set_a", "set_b")))
+        may_be_link, is_link = (overlap.cast("long") * 100 >= F.col("n_united") * percent for overlap in overlaps)
         # As a filter, the test would be pushed into the join and build each set twice.
-        return sets.select(F.inline(F.when(is_link, F.array(F.struct("a", "b"))))).coalesce(n_tasks)
+        return sets.select(F.inline(F.when(may_be_link & is_link, F.array(F.struct("a", "b"))))).coalesce(n_tasks)
 
-    crowd = contents.where("is_crowded").select("node", shingles(F.col("content")).alias("set"))
+    crowd = contents.where("is_crowded").select("node", F.array_distinct(shingles(F.col("content"))).alias("set"))
+    crowd = materialize(crowd)
     if crowd.isEmpty():
         return Components.of(confirmed(_unordered(pairs)))
     postings = stored(_prefix_postings(crowd, percent, n_tasks).coalesce(n_tasks))
@@ -63,13 +70,13 @@ def _unordered(pairs: DataFrame) -> DataFrame:
 
 def _prefix_postings(sets: DataFrame, percent: int, n_tasks: int) -> DataFrame:
     """Each set's rarest shingles, so many that any link must share one. Those that no other set has are left out."""
-    elements = sets.select("node", F.size("set").alias("size"), F.explode_outer("set").alias("term"))
-    elements = elements.withColumn("term", F.xxhash64("term"))
-    frequencies = elements.groupBy("term").count().where("count > 1").coalesce(n_tasks)
+    terms = F.explode_outer("set").alias("term")
+    frequencies = sets.select(terms).groupBy("term").count().where("count > 1").coalesce(n_tasks)
+    elements = sets.repartition(n_tasks, "node").withColumn("size", F.size("set")).select("node", "size", terms)
     shared = TermLookup.of(frequencies, "count").join(elements)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "term")
     n_left, previous = F.row_number().over(commonest_first), F.lead("term").over(commonest_first)
-    ranked = shared.select("term", "node", "size", n_left.alias("n_left"), previous.alias("previous"))
+    ranked = shared.select("term", "count", "node", "size", n_left.alias("n_left"), previous.alias("previous"))
     return ranked.where(F.col("n_left").cast("long") * 100 >= F.col("size").cast("long") * percent)
 
 
@@ -79,7 +86,8 @@ def _pairs_with_hubs(postings: DataFrame, percent: int, n_tasks: int) -> DataFra
     The second hub serves where the first is of another kind, such as a long text that merely contains the others.
     """
     own = F.struct((F.col("size") - F.col("n_left")).alias("n_rarer"), "size", "n_left", "node")
-    classed = postings.withColumn("magnitude", F.explode(F.array(F.lit(-1), F.floor(F.log(1.25, "n_left")))))
+    magnitudes = F.explode(F.array(F.lit(-1), F.floor(F.log(1.25, "n_left"))))
+    classed = postings.where(F.col("count") >= _LEAST_SETS_FOR_A_HUB).withColumn("magnitude", magnitudes)
     hubs = Measured.of(classed.groupBy("term", "magnitude").agg(F.min(own).alias("hub")).coalesce(n_tasks))
     joined = hubs.join_to(classed, ["term", "magnitude"], "inner").where(_may_link(own, F.col("hub"), percent))
     return joined.selectExpr("node AS a", "hub.node AS b")
@@ -89,7 +97,7 @@ def _pairs_across_components(postings: DataFrame, percent: int, n_tasks: int) ->
     """Only postings outside their list's largest component look for partners, so that component never meets itself."""
     shares = postings.groupBy("term", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     lists = shares.groupBy("term").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
+        F.max_by("component", "n").alias("largest"),
         F.min("size").alias("least_size"),
         F.count("*").alias("n_components"),
     )
