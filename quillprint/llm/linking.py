@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillprint.llm.components import Components
-from quillprint.operators.joins import Measured, TermLookup
+from quillprint.operators.joins import Measured, TermLookup, broadcast_if_small
 from quillprint.operators.partitioning import tasks_for
 from quillprint.sources.workspace import materialize, stored
 
+ROWS_PER_SALT = 512
+
 _SETS_PER_TASK = 10_000
 
 # A shingle of fewer sets yields few pairs even without a hub.
@@ -33,9 +35,8 @@ def link_similar(
     n_tasks = tasks_for(contents, _SETS_PER_TASK)
 
     def confirmed(candidates: DataFrame) -> DataFrame:
-        for end in "ab":
-            candidates = candidates.join(contents.selectExpr(f"node AS {end}", f"content AS content_{end}"), end)
-        sets = candidates.select("a", "b", *(shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in "ab"))
+        joined = _with_contents(candidates, contents, n_tasks)
+        sets = joined.select("a", "b", *(shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in "ab"))
         sets = sets.withColumn("n_united", F.size(F.array_union("set_a", "set_b")).cast("long"))
         # The sizes bound the overlap, which spares most failing pairs the intersection.
         overlaps = (F.size("set_a") + F.size("set_b") - F.col("n_united"), F.size(F.array_intersect("set_a", "set_b")))
@@ -46,13 +47,38 @@ def link_similar(
     crowd = contents.where("is_crowded").select("node", F.array_distinct(shingles(F.col("content"))).alias("set"))
     crowd = materialize(crowd)
     if crowd.isEmpty():
-        return Components.of(confirmed(_unordered(pairs)))
+        return Components.of(confirmed(materialize(_unordered(pairs).coalesce(n_tasks))))
     postings = stored(_prefix_postings(crowd, percent, n_tasks).coalesce(n_tasks))
     first_pairs = _unordered(pairs.unionByName(_pairs_with_hubs(postings, percent, n_tasks)))
     first_pairs = materialize(first_pairs.coalesce(n_tasks))
     components = Components.of(confirmed(first_pairs))
     further_pairs = _unordered(_pairs_across_components(components.label(postings), percent, n_tasks))
-    return components.merged(confirmed(further_pairs.join(first_pairs, ["a", "b"], "anti")))
+    further_pairs = materialize(further_pairs.join(first_pairs, ["a", "b"], "anti").coalesce(n_tasks))
+    return components.merged(confirmed(further_pairs))
+
+
+def _with_contents(pairs: DataFrame, contents: DataFrame, n_tasks: int) -> DataFrame:
+    """Add ``content_a`` and ``content_b``. A hub may be in any share of all pairs, so its pairs are salted."""
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    busy = broadcast_if_small(degrees.where(F.col("count") > ROWS_PER_SALT).coalesce(n_tasks))
+    copies = contents.join(busy, "node", "left").select("node", "content", _every_salt("count").alias("salt"))
+    for end in "ab":
+        salted = pairs.withColumn("node", F.col(end)).join(busy, "node", "left")
+        joined = salted.withColumn("salt", _own_salt("count", "a", "b")).join(copies, ["node", "salt"])
+        pairs = joined.drop("node", "salt", "count").withColumnRenamed("content", f"content_{end}")
+    return pairs
+
+
+def _n_salts(n_rows: str) -> Column:
+    return F.coalesce(F.ceil(F.col(n_rows) / ROWS_PER_SALT), F.lit(1))
+
+
+def _own_salt(n_rows: str, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(*identity), _n_salts(n_rows))
+
+
+def _every_salt(n_rows: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _n_salts(n_rows) - 1))
 
 
 def _reaches(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -100,13 +126,16 @@ def _pairs_across_components(postings: DataFrame, percent: int, n_tasks: int) ->
         F.max_by("component", "n").alias("largest"),
         F.min("size").alias("least_size"),
         F.count("*").alias("n_components"),
+        F.sum("n").alias("length"),
     )
     divided = Measured.of(lists.where("n_components > 1").coalesce(n_tasks)).join_to(postings, ["term"], "inner")
     hopeful = divided.where(_reaches(F.col("n_left"), F.col("size"), F.col("least_size"), percent))
     posting = F.struct("node", "size", "n_left", "previous", "component").alias("own")
-    members = materialize(hopeful.select("term", "largest", posting))
-    seekers, partners = members.where("own.component != largest"), members.selectExpr("term", "own AS other")
-    joined = seekers.join(partners, "term").where("other.component = largest OR other.component > own.component")
+    members = materialize(hopeful.select("term", "largest", "length", posting))
+    seekers = members.where("own.component != largest").withColumn("salt", _every_salt("length"))
+    partners = members.withColumn("salt", _own_salt("length", "own.node")).selectExpr("term", "salt", "own AS other")
+    joined = seekers.join(partners, ["term", "salt"])
+    joined = joined.where("other.component = largest OR other.component > own.component")
     # Two sets that agree in the shingle before this one have already met in its list.
     first_meetings = joined.where("coalesce(own.previous != other.previous, true)")
     hopeful_pairs = first_meetings.where(_may_link(F.col("own"), F.col("other"), percent))

@@ -2,6 +2,7 @@
 
 import random
 
+from quillprint.llm import linking
 from quillprint.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, similar_groups
 from tests.support import rows_of
@@ -21,7 +22,8 @@ def plain_dedup(texts):
         yield n, None if texts[n] is None else "\n".join(kept), len(own), len(own) - len(kept)
 
 
-def test_the_first_line_of_each_component_stays_as_in_brute_force(spark, forbid_python_in_tasks):
+def test_the_first_line_of_each_component_stays_as_in_brute_force(spark, forbid_python_in_tasks, monkeypatch):
+    monkeypatch.setattr(linking, "ROWS_PER_SALT", 8)
     rng = random.Random(4)
     original, long_line = prose(rng, 70), prose(rng, 3_000)
     chinese = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(300))
