@@ -9,7 +9,7 @@ of one chunk has one state at either end, so it goes straight to the backtrace,
 
 from collections import defaultdict
 from functools import partial, reduce
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -170,7 +170,7 @@ def _transfer_matrices(model: PieceModel, texts: pa.Array, starts: pa.Array, sto
     for run in batches.runs(np.array([stop - start for _, start, stop in stretches])):
         lattice = TrieLattice(model, pa.array([chunks[row][0][start:stop] for row, start, stop in stretches[run]]))
         ids, offsets = lattice.token_ids()
-        for stretch, score, first, end in zip(stretches[run], lattice.best_scores(), offsets, offsets[1:], strict=False):
+        for stretch, score, (first, end) in zip(stretches[run], lattice.best_scores(), pairwise(offsets), strict=True):
             inner[stretch] = (score, ids[first], ids[end - 1]) if end > first else (score, None, None)
 
     def matrix(row: int) -> Matrix:

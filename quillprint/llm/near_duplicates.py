@@ -31,7 +31,7 @@ _DOCUMENTS_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class SimilarityRule:
-    """When documents are linked, and how candidates are sought. Longer lists than ``longest_list`` are joined exactly."""
+    """When documents are linked, and how candidates are sought. Lists beyond ``longest_list`` are joined exactly."""
 
     percent: int = 85
     shingle_words: int = 5

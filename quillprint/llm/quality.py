@@ -32,7 +32,7 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class QualityRule:
-    """The base limits, the chance that a normal document is rejected, and the least size of a group with its own fit."""
+    """The base limits, the chance that a normal document is rejected, and the smallest group with its own fit."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -79,11 +79,11 @@ def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFra
     base_failed = (F.col("n_words") < rule.min_words) | (
         100 * F.col("n_repeat_words") > rule.max_repeat_percent * F.col("n_words")
     )
-    levels = [F.array(F.lit("all"), *(F.col(name).cast("string") for name in ("lang", "source")[:n])) for n in (2, 1, 0)]
+    path = [F.lit("all"), F.col("lang").cast("string"), F.col("source").cast("string")]
+    levels = [F.array(*path[:depth]) for depth in (3, 2, 1)]
     statistics = stored(text_statistics(docs, "doc_id", doc_key(), F.array(*map(F.to_json, levels)).alias("groups")))
-    statistics = statistics.withColumns(
-        {"base_failed": base_failed, "x": F.when(~base_failed & (F.col("n_words") > 0), F.array(*map(F.expr, FEATURES)))}
-    )
+    features = F.when(~base_failed & (F.col("n_words") > 0), F.array(*map(F.expr, FEATURES)))
+    statistics = statistics.withColumns({"base_failed": base_failed, "x": features})
 
     points = statistics.where(F.isnotnull("x")).select(F.explode("groups").alias("group"), "x")
     large = Measured.of(points.groupBy("group").count().where(F.col("count") >= rule.min_group))

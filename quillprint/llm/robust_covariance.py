@@ -68,10 +68,10 @@ class RobustCovariance:
         p = len(self.floors)
 
         def start(number: int, center: str, variance: str) -> str:
-            centers = (center.format(f"x[{i}]") for i in range(p))
+            centers = ", ".join(center.format(f"x[{i}]") for i in range(p))
             diagonal = [f"1 / ({variance.format(f'x[{i}]')} + {floor**2}D)" for i, floor in enumerate(self.floors)]
-            cells = (diagonal[i] if i == j else "0D" for i in range(p) for j in range(p))
-            return f"struct({number} AS start, array({', '.join(centers)}) AS center, array({', '.join(cells)}) AS precision)"
+            cells = ", ".join(diagonal[i] if i == j else "0D" for i in range(p) for j in range(p))
+            return f"struct({number} AS start, array({centers}) AS center, array({cells}) AS precision)"
 
         quartiles = "percentile_approx({0}, array(0.25, 0.5, 0.75), 1000)"
         robust = start(0, f"{quartiles}[1]", f"pow(({quartiles}[2] - {quartiles}[0]) / 1.349, 2)")
@@ -117,7 +117,7 @@ class RobustCovariance:
         center = F.array(*(F.col(f"s{i}") / F.col("n") for i in range(p)))
         fits = sums.withColumns({"center": center, "covariance": F.expr(f"array({', '.join(cells)})")})
         inverted = fits.withColumn("inverse", F.expr(_INVERT.format(P=p))).drop("covariance", *self._moments())
-        return inverted.withColumns({"precision": F.col("inverse.a"), "log_det": F.col("inverse.log_det")}).drop("inverse")
+        return inverted.selectExpr("*", "inverse.a AS precision", "inverse.log_det").drop("inverse")
 
 
 def chi_squared_cdf(x: float, degrees: int) -> float:

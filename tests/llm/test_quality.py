@@ -37,7 +37,7 @@ def test_statistics_equal_plain_python(spark):
 
 def test_estimates_ignore_a_third_of_outliers_in_each_group(spark):
     rng = np.random.default_rng(0)
-    truth = {"tilted": ([5, -2], [[4, 1.8], [1.8, 1]]), "round": ([0, 0], [[1, 0], [0, 1]])}
+    truth = {"tilted": ([5, -2], [[4, 1.8], [1.8, 1]]), "circular": ([0, 0], [[1, 0], [0, 1]])}
     rows = []
     for group, (center, covariance) in truth.items():
         outliers = rng.normal(np.add(center, [-5, 6]), 0.7, (1500, 2))
