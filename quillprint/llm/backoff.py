@@ -115,10 +115,9 @@ def _explode_ngrams(width: int, n_partitions: int, arrow_batches: Iterable[pa.Re
 def _count_and_join(rows: pa.Table) -> pa.Table:
     """Sum one partition of the count table, and answer each scored block with the totals of its n-grams, in order."""
     columns = {name: [_unpack(cell) for cell in rows[name].to_pylist()] for name in ("ngrams", "counts")}
-    exploded = pa.table({name: np.concatenate(parts) for name, parts in columns.items()})
-    count_table = exploded.group_by("ngrams", use_threads=False).aggregate([("counts", "sum")])
-    totals = count_table["counts_sum"].take(pc.index_in(exploded["ngrams"], count_table["ngrams"])).to_numpy()
-    answers = np.split(totals, np.cumsum([len(part) for part in columns["ngrams"]])[:-1])
+    _, table_rows = np.unique(np.concatenate(columns["ngrams"]), return_inverse=True)
+    count_table = np.bincount(table_rows, np.concatenate(columns["counts"]))
+    answers = np.split(count_table[table_rows], np.cumsum([len(part) for part in columns["ngrams"]])[:-1])
     joined = rows.select(["block", "partition"]).append_column("counts", pa.array(map(_pack, answers), pa.binary()))
     return joined.filter(rows["is_scored"])
 
