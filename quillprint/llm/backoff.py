@@ -31,9 +31,9 @@ _SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unseen bigint,
 
 
 def backoff_scores(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, factor: float = 0.4
+    docs: DataFrame, training: DataFrame | None = None, order: int = 3, factor: float = 0.4
 ) -> DataFrame:
-    """Score every document by the n-gram counts of all other documents, or of a ``reference`` corpus if given.
+    """Score every document by the n-gram counts of all other documents, or of a ``training`` corpus if given.
 
     Words are split at ASCII white space, with A to Z in lower case, and n-grams are told apart by 64-bit hashes. A
     word scores the count of its longest known n-gram over the count of that n-gram's context, times ``factor`` for
@@ -45,9 +45,9 @@ def backoff_scores(
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("the order must be at least 1, and the factor above 0 and at most 1")
-    blocks = _blocks(docs.select("doc_id", "text"), is_scored=True, is_counted=reference is None)
-    if reference is not None:
-        unnamed = reference.select(F.lit(None).alias("doc_id"), "text")
+    blocks = _blocks(docs.select("doc_id", "text"), is_scored=True, is_counted=training is None)
+    if training is not None:
+        unnamed = training.select(F.lit(None).alias("doc_id"), "text")
         blocks = blocks.unionByName(_blocks(unnamed, is_scored=False, is_counted=True))
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_words, n_counted = blocks.agg(F.sum("n_words"), F.sum(F.when(F.col("is_counted"), F.col("n_words")))).first()

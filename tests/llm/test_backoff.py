@@ -48,7 +48,7 @@ def test_each_document_is_scored_by_all_the_others(spark, rows):
     assert_same_rows(scores_of(backoff_scores(corpus(spark, rows))), expected)
 
 
-def test_a_reference_corpus_supplies_the_counts(spark, rows):
+def test_a_separate_training_corpus_supplies_the_counts(spark, rows):
     counts = ngram_counts([text for _, text in rows[::2]], 4)
     scores = backoff_scores(corpus(spark, rows), corpus(spark, rows[::2]), order=4)
     assert_same_rows(scores_of(scores), [(n, *plain_score(text, counts, 4)) for n, text in rows])
