@@ -9,18 +9,19 @@ There are two weightings, and Spark ML's ``IDF`` is neither of them:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillprint.functions.term_scores import JOINED_IDFS_TYPE, term_scores
 from quillprint.functions.text import feature_name
-from quillprint.operators.terms import DocumentFrequencies, document_length, postings_with_length
+from quillprint.operators.terms import DocumentFrequencies, postings_with_length
 
 
-def plain_idf(n_docs: Column | int, df: Column | None = None) -> Column:
-    """The length-relative weighting's IDF, by default of the column ``df``."""
-    return F.log(F.lit(n_docs) / ((F.col("df") if df is None else df) + 1))
+def plain_idf(n_docs: Column | int) -> Column:
+    """The length-relative weighting's IDF of the column ``df``."""
+    return F.log(F.lit(n_docs) / (F.col("df") + 1))
 
 
-def smoothed_idf(n_docs: Column | int, df: Column | None = None) -> Column:
-    """The smoothed IDF, by default of the column ``df``; at least 1."""
-    return F.log((F.lit(n_docs) + 1) / ((F.col("df") if df is None else df) + 1)) + 1
+def smoothed_idf(n_docs: Column | int) -> Column:
+    """The smoothed IDF of the column ``df``; at least 1."""
+    return F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1
 
 
 def length_relative_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
@@ -33,20 +34,28 @@ def length_relative_scores(documents: DataFrame, frequencies: DocumentFrequencie
 def unit_length_scores(documents: DataFrame, frequencies: DocumentFrequencies, *keep: str) -> DataFrame:
     """``(review_id, *keep, term, score)`` under the smoothed weighting; a review's squared scores add up to 1."""
     scored = with_entries(documents, frequencies, unit_length=True)
-    return scored.select("review_id", *keep, F.inline_outer("entries")).where(F.col("term").isNotNull())
+    return scored.select("review_id", *keep, F.inline_outer("entries")).where(F.col("score").isNotNull())
 
 
 def with_entries(documents: DataFrame, frequencies: DocumentFrequencies, unit_length: bool) -> DataFrame:
-    """Add ``entries``, the ``(term, score)`` of each term in ``frequencies``, without leaving the document's row."""
-    idf = smoothed_idf if unit_length else plain_idf
-    weights = F.zip_with("terms.n", "dfs", lambda n, df: n * idf(frequencies.n_docs, df))
-    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: F.coalesce(total + weight * weight, total)))
-    weighted = frequencies.attach(documents).withColumn("weights", weights)
-    # Repeating the divisor has it computed once; inside the lambda it would be computed for every term.
-    divisors = F.array_repeat(norm if unit_length else document_length(), F.size("weights"))
-    scores = F.zip_with("weights", divisors, lambda weight, divisor: weight / divisor)
-    entries = F.arrays_zip(F.col("terms.term"), scores).cast("array<struct<term:string,score:double>>")
-    return weighted.withColumn("entries", F.filter(entries, lambda e: e["score"].isNotNull())).drop("dfs", "weights")
+    """Add ``entries``, the ``(term, score)`` of each of the row's terms; the score is null without a frequency.
+
+    The IDFs are looked up within the row. Of a table too large to broadcast only those of the hot terms are, and just
+    the occurrences of the other terms go through a join.
+    """
+    lookup, idf = frequencies.lookup, (smoothed_idf if unit_length else plain_idf)(frequencies.n_docs).alias("idf")
+    if lookup.measured.is_small:
+        at_hand, rows = lookup.table, documents.withColumn("joined_idfs", F.lit(None).cast(JOINED_IDFS_TYPE))
+    else:
+        at_hand = lookup.hot_terms
+        occurrences = documents.select("review_id", F.posexplode("terms.term").alias("position", "term"))
+        found = lookup.measured.join_to(occurrences.join(F.broadcast(at_hand), "term", "anti"), ["term"], "inner")
+        joined = found.groupBy("review_id").agg(F.collect_list(F.struct("position", idf)).alias("joined_idfs"))
+        rows = documents.join(joined, "review_id", "left")
+    shared = documents.sparkSession.sparkContext.broadcast(at_hand.select("term", idf).toArrow())
+    scores = term_scores(F.col("terms"), shared, F.col("joined_idfs"), unit_length)
+    entries = F.arrays_zip(F.col("terms.term").alias("term"), scores.alias("score"))
+    return rows.withColumn("entries", entries).drop("joined_idfs")
 
 
 def as_features(scores: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def as_features(scores: DataFrame) -> DataFrame:
 
 
 def length_relative_vectors(documents: DataFrame, frequencies: DocumentFrequencies) -> DataFrame:
-    """``(review_id, scores)``: one map from feature to score for each document that has a term."""
+    """``(review_id, scores)``: one map from feature to score for each counted document that has a term."""
     scored = with_entries(documents.where(F.size("terms") > 0), frequencies, unit_length=False)
     scores = F.map_from_arrays(F.transform("entries.term", feature_name), "entries.score")
     return scored.select("review_id", scores.alias("scores"))
