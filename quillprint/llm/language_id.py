@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 # Two bytes that UTF-8 never uses: one keeps phrases from spanning two excerpts, the other fills up short segments.
 _SEPARATOR, _PADDING = 0xFF, 0xFE
 
+_SLOTS_PER_EXCERPT = 4
 _SEGMENT_BYTES = 256
 _RUN_UP_BYTES = 32
 _CACHED_TABLE_BYTES = 192 * 2**20
@@ -53,9 +54,11 @@ class LanguageIdentifier:
         excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
             F.col("lang").cast("string"), draw.alias("draw"), F.substring(text, start, rule.excerpt_chars).alias("text")
         )
-        # Spark applies the rank limit in every task first, so a large language sends few rows to its group.
-        place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-        chosen = excerpts.distinct().withColumn("place", place).where(F.col("place") <= rule.excerpts_per_language)
+        # A language first keeps one excerpt per slot of hashes, so that only a bounded number meet for the ranking.
+        slot = F.pmod("draw", _SLOTS_PER_EXCERPT * rule.excerpts_per_language)
+        firsts = excerpts.groupBy("lang", slot).agg(F.min(F.struct("draw", "text")).alias("first"))
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("first.draw")).alias("place")
+        chosen = firsts.select("lang", "first.text", place).where(F.col("place") <= rule.excerpts_per_language)
         sample = chosen.orderBy("place", "lang").limit(rule.max_excerpts)
         return cls(sample.groupBy("lang").applyInArrow(_learn_language, _AUTOMATA))
 
