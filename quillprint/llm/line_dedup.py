@@ -1,8 +1,8 @@
 """Removing repeated and nearly repeated lines from a corpus, with built-in Spark functions only.
 
 Equal lines become one node. Nodes get MinHash signatures of their character shingles, those that agree in a whole
-band are compared by exact Jaccard similarity, and of each component the first line in the corpus stays. Only the
-texts of candidates are shuffled; all other lines travel as 64-bit hashes.
+band are compared by exact Jaccard similarity, and of each component the first line in the corpus stays. The search
+works on 64-bit hashes; texts are fetched for the candidates only.
 """
 
 from dataclasses import dataclass

@@ -3,8 +3,18 @@
 import pytest
 from pyspark.sql.udf import UserDefinedFunction
 
+from quillprint.operators import joins
+
 
 @pytest.fixture
 def forbid_python_in_tasks(monkeypatch):
     """Fail the test if any Python function is wrapped for the executors, as all pandas and Arrow operators do."""
     monkeypatch.setattr(UserDefinedFunction, "__init__", lambda *_, **__: pytest.fail("a Python function was used"))
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join_plan(request, monkeypatch):
+    """Run the test as it is, and again with the joins of a corpus whose side tables are too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
+        monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from quillprint.llm.license_notices import ALL_RIGHTS_RESERVED, default_templates
 from quillprint.llm.licenses import UNRECOGNIZED, scan_licenses
 from quillprint.sources.tables import local_table
@@ -24,6 +26,7 @@ def files_of(spark, rows):
     return corpus(spark, rows).withColumnRenamed("lang", "path")
 
 
+@pytest.mark.usefixtures("either_join_plan")
 def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
     reserved_and_granted = "All rights reserved.\n\nLicensed under the Apache License, Version 2.0."
     cases = [

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from quillprint.llm.near_duplicates import SimilarityRule, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, similar_groups, words_of
 from tests.support import rows_of
@@ -12,6 +14,7 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))}
 
 
+@pytest.mark.usefixtures("either_join_plan")
 def test_groups_equal_brute_force_with_a_crowd_a_chain_and_odd_texts(spark):
     rng = random.Random(3)
     original, passage, long_text = prose(rng, 140), prose(rng, 80), prose(rng, 30_000)

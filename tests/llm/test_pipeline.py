@@ -23,6 +23,7 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.mark.usefixtures("either_join_plan")
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data_dir):
     rng = random.Random(18)
     footer, own_words = prose(rng, 12), prose(rng, 50)
