@@ -20,8 +20,12 @@ N_SHARDS = 16
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies at 85% similarity, and whether it is the one to keep."""
-    return find_near_duplicates(_documents(spark, data_dir)).drop("doc_key")
+    """Every document's group of near copies at 85% similarity, and whether its id is the one to keep.
+
+    The verdict is about ids, so repeated rows share it. ``drop_near_duplicates`` keeps just one of such rows.
+    """
+    groups = find_near_duplicates(_documents(spark, data_dir)).drop("doc_key")
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

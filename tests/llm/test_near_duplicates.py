@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from quillprint.llm import queries
 from quillprint.llm.near_duplicates import SimilarityRule, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, similar_groups, words_of
 from tests.support import rows_of
@@ -43,6 +44,13 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     assert rows_of(kept.select("doc_id", "text")) == [(7, "same id"), (7, "same text"), (8, None), (None, "no id")]
 
 
+def test_the_report_gives_repeated_rows_the_verdict_of_their_id(spark, tmp_path):
+    rows = [(7, "same text"), (7, "same text"), (9, "same text"), (None, "no id")]
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.near_dedup(spark, str(tmp_path))
+    assert rows_of(report) == [(7, 1, 7, True), (7, 1, 7, True), (9, 1, 7, False), (None, 1, None, True)]
+
+
 def test_the_match_threshold_follows_the_similarity():
     assert (SimilarityRule().min_matches, SimilarityRule(percent=100).min_matches) == (85, 128)
     assert SimilarityRule(percent=80).min_matches < 85
