@@ -5,10 +5,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.operators.joins import Measured
 from quillprint.operators.partitioning import parallelism
 from quillprint.sources.tables import local_table
 from quillprint.sources.workspace import materialize
 
+_OFFSET_BYTES = 48
+
 
 def with_block_offsets(rows: DataFrame, block: str, size: Column) -> DataFrame:
     """Add ``offset``: the total of the aggregate ``size`` over all blocks that sort before the row's own.
@@ -19,7 +22,8 @@ def with_block_offsets(rows: DataFrame, block: str, size: Column) -> DataFrame:
     starts = accumulate((block_size for _, block_size in sizes), initial=0)
     ddl = f"{block} {rows.schema[block].dataType.simpleString()}, offset bigint"
     offsets = local_table(rows.sparkSession, zip((name for name, _ in sizes), starts, strict=False), ddl)
-    return rows.join(F.broadcast(offsets), block)
+    n_bytes = sum(_OFFSET_BYTES + len(str(name).encode()) for name, _ in sizes)
+    return rows.join(Measured(offsets, n_bytes).hinted(), block)
 
 
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Folders of text files as numbered lines.
 
 Spark reads a file as independent blocks, in no particular order, and reports no line numbers. Here every task counts
-the lines it reads, and each block is then shifted by the sizes of the blocks before it. Nothing is shuffled.
+the lines it reads, and each block is then shifted by the sizes of the blocks before it. The lines are shuffled only
+if there are too many blocks, over a million, to broadcast their shifts.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,12 +13,15 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quillprint.operators.joins import Measured
 from quillprint.sources.tables import local_table
 from quillprint.sources.workspace import stored
 
 # Works row by row, adding the decoded ``record`` and a ``reason`` that is null unless the line is rejected.
 LineCheck = Callable[[DataFrame], DataFrame]
 
+_SHIFT_BYTES = 56
+
 
 class CheckedLines(NamedTuple):
     """Lines with ``file_name``, ``line_no`` (from 1 in each file), ``line``, ``record`` and ``reason``.
@@ -67,7 +71,7 @@ def check_lines(lines: DataFrame, check: LineCheck) -> CheckedLines:
     )
     blocks = sorted(summary.collect())
     shifts = local_table(lines.sparkSession, _shifts(blocks), "block bigint, line_shift bigint, accepted_shift bigint")
-    rows = counted.join(F.broadcast(shifts), "block").select(
+    rows = counted.join(Measured(shifts, len(blocks) * _SHIFT_BYTES).hinted(), "block").select(
         "file_name",
         (F.col("line_no") + F.col("line_shift")).alias("line_no"),
         (F.col("accepted_no") + F.col("accepted_shift")).alias("accepted_no"),

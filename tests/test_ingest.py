@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark import TaskContext
 
+from quillprint.operators import joins
 from quillprint.operators.dumps import check_dump_lines
 from quillprint.plans import ingest
 from quillprint.sources.filesystem import Folder
@@ -83,6 +84,18 @@ def test_ids_follow_file_and_line_order_however_the_files_are_split(spark, tmp_p
     assert [row[:2] for row in quarantined(spark, tmp_path / "quarantine")] == [p for p in places if p[1] % 7 == 0]
 
 
+def test_lines_keep_their_numbers_with_too_many_blocks_to_broadcast(spark, tmp_path, setting, monkeypatch, capsys):
+    setting("spark.sql.files.maxPartitionBytes", 700)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    files = {name: [dump_line(f"{name}{n}") for n in range(30)] for name in "ab"}
+    lines = read_lines(spark, write_files(tmp_path, files), check_dump_lines).rows
+    lines.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    expected = list(enumerate(f"{name}{n}" for name in "ab" for n in range(30)))
+    assert rows_of(lines.select("accepted_no", "record.review_text")) == expected
+
+
 def test_numbers_are_unchanged_when_tasks_fail_and_run_again(spark, tmp_path, setting):
     def die_half_way_once(batches):
         for number, batch in enumerate(batches):

@@ -62,7 +62,10 @@ def test_macro_f1_gives_every_true_author_the_same_weight(spark):
     assert evaluation.macro_scores(tallies).first().macro_f1 == pytest.approx(5 / 14)
 
 
-def test_positions_have_no_gaps_across_partitions(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1, 2**20])
+def test_positions_have_no_gaps_across_partitions(spark, setting, monkeypatch, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     keys = spark.range(5000, numPartitions=7).select(F.xxhash64("id").alias("key"))
     assert [position for _, position in rows_of(number_rows(keys, "key", "position"))] == list(range(5000))
 
