@@ -5,6 +5,7 @@ band are compared by exact Jaccard similarity, and of each component the first l
 works on 64-bit hashes; texts are fetched for the candidates only.
 """
 
+import random
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,10 +22,6 @@ from quillprint.sources.workspace import stored
 
 _BLANKS = " \t\r\x0b\x0c"
 
-# How many of a line's lowest hashes compete for each coordinate. The least share covers lines that repeat themselves.
-_CONTENDERS_PER_COORDINATE = 3
-_LEAST_CONTENDING_SHARE = 0.125
-
 _LINES_PER_TASK = 100_000
 
 
@@ -95,33 +92,28 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
 def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Per distinct line, its number of copies and one key per band.
 
-    The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once and falls to one
-    coordinate, which keeps its least hash. Only low hashes have a chance of that, so the others skip the aggregate. A
-    coordinate left without a hash borrows one from the same row of another band, as the nearest under XOR.
+    Every shingle enters the signature, so it depends on the line's set of shingles alone. Each is hashed once, and
+    each coordinate permutes the hashes with an odd multiplier of its own and keeps the least. The bands are thus
+    independent even for a line with few distinct shingles.
 
     Shingles are exploded within generated code, as lambda functions would be interpreted. They are cut from the UTF-8
-    bytes, which takes constant time; outside ASCII they hold fewer characters, and so find more candidates.
+    bytes, which takes constant time; outside ASCII they hold fewer characters.
     """
-    n_coordinates = rule.n_bands * rule.band_rows
     n_shingles = F.greatest(F.octet_length("line") - rule.shingle_chars + 1, F.lit(1))
-    share = F.greatest(_CONTENDERS_PER_COORDINATE * n_coordinates / n_shingles, F.lit(_LEAST_CONTENDING_SHARE))
-    encoded = lines.select("node", F.col("line").cast("binary"), (share * 2**32).cast("long").alias("limit"))
+    encoded = lines.select("node", F.col("line").cast("binary"))
     shingles = encoded.select("*", F.explode(F.sequence(F.lit(1), n_shingles)).alias("start"))
-    # The non-deterministic zero keeps Spark from copying the hash into the filter, which would compute it twice.
-    once = f"(xxhash64(substring(line, start, {rule.shingle_chars})) >>> 32) | (spark_partition_id() & 0)"
-    hashed = shingles.withColumn("hash", F.expr(once))
-    contenders = hashed.where("hash < `limit` OR start = 1").selectExpr(
-        "node",
-        "start",
-        f"(hash % {rule.band_rows} << 48) | (hash div {rule.band_rows} % {rule.n_bands} << 32) | hash AS placed",
-    )
+    # Hashes of 31 bits times multipliers of 32 cannot overflow.
+    short_hash = F.shiftrightunsigned(F.xxhash64(F.substring("line", "start", rule.shingle_chars)), 33)
+    hashed = shingles.select("node", "start", short_hash.alias("hash"))
 
     def key(band: int) -> Column:
-        masks = (row << 48 | band << 32 for row in range(rule.band_rows))
-        return F.xxhash64(F.lit(band), *(F.expr(f"min(placed ^ {mask}L)") for mask in masks)).alias(f"band_{band}")
+        rng = random.Random(band)
+        multipliers = [rng.getrandbits(32) | 1 for _ in range(rule.band_rows)]
+        least = (F.min((F.col("hash") * multiplier).bitwiseAND(2**32 - 1)) for multiplier in multipliers)
+        return F.xxhash64(F.lit(band), *least).alias(f"band_{band}")
 
     n_copies = F.count_if(F.col("start") == 1).alias("n_copies")
-    return contenders.groupBy("node").agg(n_copies, *map(key, range(rule.n_bands)))
+    return hashed.groupBy("node").agg(n_copies, *map(key, range(rule.n_bands)))
 
 
 def _components(members: DataFrame, located: DataFrame, rule: LineRule, n_tasks: int) -> Components:

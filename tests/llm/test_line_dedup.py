@@ -1,6 +1,7 @@
 """Fuzzy line deduplication, against comparing all pairs of lines."""
 
 import random
+import string
 
 from quillprint.llm import linking
 from quillprint.llm.line_dedup import dedup_lines, drop_repeated_lines
@@ -52,3 +53,22 @@ def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
         if 0.8 <= len(a & b) / len(a | b) < 0.82:
             texts.append("\n".join(pair))
     assert dedup_lines(corpus(spark, enumerate(texts))).where("n_removed = 1").count() >= 495
+
+
+def self_repeating_pairs(rng, n_pairs):
+    """Spam made up for the test: a word or phrase said a few times, and the same said many times."""
+    for _ in range(n_pairs):
+        phrase = "".join(rng.choices(string.ascii_lowercase, k=6)) + rng.choice(["", f" {prose(rng, 3)}"])
+        yield [" ".join([phrase] * n_times) for n_times in (rng.randint(4, 30), rng.randint(60, 200))]
+
+
+def test_lines_with_equal_shingle_sets_are_always_linked_whatever_their_length_and_start(spark):
+    pairs = list(self_repeating_pairs(random.Random(6), 200))
+    texts = [f"{short}\n{long[n % 3 :]}" for n, (short, long) in enumerate(pairs)]
+    expected = [(n, short, 2, 1) for n, (short, _) in enumerate(pairs)]
+    assert rows_of(dedup_lines(corpus(spark, enumerate(texts)))) == expected
+
+
+def test_banding_finds_nearly_all_pairs_with_few_distinct_shingles(spark):
+    texts = [f"{short}\n{long}!" for short, long in self_repeating_pairs(random.Random(7), 500)]
+    assert dedup_lines(corpus(spark, enumerate(texts))).where("n_removed = 1").count() >= 495
