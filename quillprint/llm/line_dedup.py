@@ -96,14 +96,12 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     each coordinate permutes the hashes with an odd multiplier of its own and keeps the least. The bands are thus
     independent even for a line with few distinct shingles.
 
-    Shingles are exploded within generated code, as lambda functions would be interpreted. They are cut from the UTF-8
-    bytes, which takes constant time; outside ASCII they hold fewer characters.
+    The shingles are those of ``_shingles``, but exploded within generated code, as lambda functions are interpreted.
     """
-    n_shingles = F.greatest(F.octet_length("line") - rule.shingle_chars + 1, F.lit(1))
-    encoded = lines.select("node", F.col("line").cast("binary"))
-    shingles = encoded.select("*", F.explode(F.sequence(F.lit(1), n_shingles)).alias("start"))
+    encoded = lines.select("node", _utf32(F.col("line")).alias("line"))
+    shingles = encoded.select("*", F.explode(_shingle_starts(rule.shingle_chars, F.col("line"))).alias("start"))
     # Hashes of 31 bits times multipliers of 32 cannot overflow.
-    short_hash = F.shiftrightunsigned(F.xxhash64(F.substring("line", "start", rule.shingle_chars)), 33)
+    short_hash = F.shiftrightunsigned(_shingle_hash(rule.shingle_chars, F.col("line"), F.col("start")), 33)
     hashed = shingles.select("node", "start", short_hash.alias("hash"))
 
     def key(band: int) -> Column:
@@ -129,13 +127,25 @@ def _components(members: DataFrame, located: DataFrame, rule: LineRule, n_tasks:
 
 
 def _shingles(width: int, line: Column) -> Column:
-    """The line's character shingles as 64-bit hashes. In UTF-32 each is cut out in constant time."""
+    """The line's character shingles as 64-bit hashes."""
 
     def hashes(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - 4 * width + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, 4 * width)))
+        return F.transform(_shingle_starts(width, encoded), lambda start: _shingle_hash(width, encoded, start))
 
-    return with_value(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes)
+    return with_value(_utf32(line), hashes)
+
+
+def _utf32(line: Column) -> Column:
+    """The line with four bytes to a character, so that a shingle is cut out in constant time."""
+    return F.encode(F.make_valid_utf8(line), "UTF-32")
+
+
+def _shingle_starts(width: int, encoded: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(encoded) - 4 * width + 1, F.lit(1)), F.lit(4))
+
+
+def _shingle_hash(width: int, encoded: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(encoded, start, 4 * width))
 
 
 def _remaining_text() -> Column:

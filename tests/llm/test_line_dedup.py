@@ -72,3 +72,18 @@ def test_lines_with_equal_shingle_sets_are_always_linked_whatever_their_length_a
 def test_banding_finds_nearly_all_pairs_with_few_distinct_shingles(spark):
     texts = [f"{short}\n{long}!" for short, long in self_repeating_pairs(random.Random(7), 500)]
     assert dedup_lines(corpus(spark, enumerate(texts))).where("n_removed = 1").count() >= 495
+
+
+def test_banding_finds_nearly_all_pairs_that_differ_in_multibyte_characters(spark):
+    rng, texts = random.Random(8), []
+
+    def chinese(n_chars):
+        return "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(n_chars))
+
+    while len(texts) < 500:
+        shared = prose(rng, 70)[:200]
+        pair = [shared + chinese(n_chars) for n_chars in rng.choice([(22, 22), (0, 44)])]
+        a, b = map(shingles, pair)
+        if 0.8 <= len(a & b) / len(a | b) < 0.82:
+            texts.append("\n".join(pair))
+    assert dedup_lines(corpus(spark, enumerate(texts))).where("n_removed = 1").count() >= 495
