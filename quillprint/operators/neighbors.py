@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from quillprint.concurrency import run_together
 from quillprint.functions.sparse import dense_matrix
-from quillprint.operators.partitioning import tiles
+from quillprint.operators.partitioning import parallelism, tiles
 from quillprint.operators.vocabulary import with_sparse_parts
 from quillprint.sources.workspace import materialize
 
 _MATCHES = "review_id bigint, neighbor_id bigint, neighbor_author string, similarity double"
 
+# Fewer queries do not repay building the index of a block once more.
+_LEAST_QUERIES_PER_TASK = 1_000
+
+_LEVELS = 254
+
 
 @dataclass(frozen=True)
 class NeighborSearch:
@@ -39,9 +44,10 @@ class NeighborSearch:
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, width: int, search: NeighborSearch) -> DataFrame:
     """``(review_id, place, neighbor_id, neighbor_author, similarity)`` for vectors from ``Vocabulary.vectorize``."""
 
-    def in_blocks(vectors: DataFrame, block_size: int) -> tuple[DataFrame, str, int]:
-        with_terms = materialize(vectors.where(F.size("indices") > 0))
-        return with_terms, "review_id", max(math.ceil(with_terms.count() / block_size), 1)
+    def counted(vectors: DataFrame) -> tuple[DataFrame, int]:
+        # Ahead of the checkpoint, the filter would be pushed down and compute every vector twice.
+        with_terms = materialize(vectors).where(F.size("indices") > 0)
+        return with_terms, max(with_terms.count(), 1)
 
     def match(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return _match_block(query_block, candidate_block, width, search)
@@ -51,25 +57,38 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, width: int, sea
     # Identical vectors tie for every query, so no result needs more than k of them.
     copy_no = F.row_number().over(Window.partitionBy("indices", "values").orderBy("review_id"))
     needed = sparse.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
-    query_side, candidate_side = run_together(
-        queries.sparkSession,
-        lambda: in_blocks(probes, search.queries_per_block),
-        lambda: in_blocks(needed, search.candidates_per_block),
+    (probes, n_queries), (needed, n_candidates) = run_together(
+        queries.sparkSession, lambda: counted(probes), lambda: counted(needed)
     )
-    matches = tiles(*query_side, *candidate_side).applyInArrow(match, _MATCHES)
+    n_query_blocks = _n_query_blocks(n_queries, parallelism(probes), search)
+    n_candidate_blocks = math.ceil(n_candidates / search.candidates_per_block)
+    paired = tiles(probes, "review_id", n_query_blocks, needed, "review_id", n_candidate_blocks)
+    matches = paired.applyInArrow(match, _MATCHES)
     place = F.row_number().over(Window.partitionBy("review_id").orderBy(F.desc("similarity"), "neighbor_id"))
     ranked = matches.select("review_id", place.alias("place"), "neighbor_id", "neighbor_author", "similarity")
     return ranked.where(F.col("place") <= search.k)
 
 
+def _n_query_blocks(n_queries: int, n_cores: int, search: NeighborSearch) -> int:
+    """Enough blocks to keep every core busy, and none above its size. The result does not depend on their number."""
+    return max(math.ceil(n_queries / search.queries_per_block), min(n_cores, n_queries // _LEAST_QUERIES_PER_TASK))
+
+
 class _BlockIndex:
-    """Per term: the candidates' weights, a bitmap of those that have it, and the ``k`` heaviest."""
+    """Per term: the candidates' weights, a bitmap of those that have it, and the ``k`` heaviest.
+
+    The weights are also kept rounded up to a byte. These fit the processor's cache and bound a cosine from above.
+    """
 
     def __init__(self, candidates: pa.Table, width: int, search: NeighborSearch):
         self.search = search
         self.weights = dense_matrix(candidates["indices"], candidates["values"], width)
-        self.holders = np.packbits(self.weights.T > 0, axis=1)
-        self.leaders = np.array([np.argsort(-column, kind="stable")[: search.k].copy() for column in self.weights.T])
+        self.ceilings = np.zeros((width, len(candidates)), np.uint8)
+        self.leaders = np.zeros((width, min(search.k, len(candidates))), np.int64)
+        for term, column in enumerate(map(np.ascontiguousarray, self.weights.T)):
+            self.ceilings[term] = np.ceil(column * _LEVELS)
+            self.leaders[term] = np.argsort(-column, kind="stable")[: search.k]
+        self.holders = np.packbits(self.ceilings > 0, axis=1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and cosines of a query's best candidates."""
@@ -85,9 +104,21 @@ class _BlockIndex:
                 break
             hopeful = self.holders[term] & np.bitwise_or.reduce(self.holders[seconds]) & ~with_heavier_term
             with_heavier_term |= self.holders[term]
-            best, cosines = self._best_of(np.union1d(best, np.flatnonzero(np.unpackbits(hopeful))), terms, weights)
+            rows = np.flatnonzero(np.unpackbits(hopeful).view(bool))
+            rivals = self._may_reach(to_beat, rows, terms[first:], weights[first:])
+            if len(rivals):
+                best, cosines = self._best_of(np.union1d(best, rivals), terms, weights)
         return best, cosines
 
+    def _may_reach(self, to_beat: float, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The rows whose cosine may reach both ``to_beat`` and the k-th best among them. They share no other terms."""
+        bounds = weights / _LEVELS @ np.array([self.ceilings[term].take(rows) for term in terms], np.float64)
+        is_hopeful = bounds >= to_beat - 1e-9
+        rows, bounds, k = rows[is_hopeful], bounds[is_hopeful], self.search.k
+        if len(rows) <= k:
+            return rows
+        return rows[bounds >= np.partition(bounds, -k)[-k] - weights.sum() / _LEVELS - 1e-9]
+
     def _best_of(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cosines = self.weights[np.ix_(rows, terms)] @ weights
         chosen = np.argsort(-cosines, kind="stable")[: min(self.search.k, np.count_nonzero(cosines))]

@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from quillprint.operators.neighbors import NeighborSearch, nearest_neighbors
+from quillprint.operators.neighbors import NeighborSearch, _BlockIndex, _n_query_blocks, nearest_neighbors
 from quillprint.operators.terms import with_terms
 from quillprint.queries import cohort_text
 from quillprint.queries.cohort_text_sql import ANONYMOUS_TFIDF, COHORT_TFIDF
@@ -46,3 +48,26 @@ def test_full_quality_is_exact_even_when_terms_span_many_blocks(spark, sample_ta
     search = NeighborSearch(quality=1.0, queries_per_block=3, candidates_per_block=200)
     result = nearest_neighbors(vocabulary.vectorize(anonymous), candidates, len(vocabulary.entries), search)
     assert_near_the_best(result, sample_tables, quality=1.0)
+
+
+def test_an_exact_search_among_common_terms_computes_few_cosines(monkeypatch):
+    rng, n_scored, best_of = np.random.default_rng(1), [], _BlockIndex._best_of
+    vectors = rng.random((5_020, 40)) * (rng.random((5_020, 40)).argsort(axis=1) < 10)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, candidates = vectors[:20], vectors[20:]
+    block = pa.Table.from_pylist([{"indices": np.flatnonzero(row), "values": row[row > 0]} for row in candidates])
+
+    def counting(index, rows, *query):
+        n_scored.append(len(rows))
+        return best_of(index, rows, *query)
+
+    monkeypatch.setattr(_BlockIndex, "_best_of", counting)
+    index = _BlockIndex(block, 40, NeighborSearch(quality=1.0))
+    for query in queries:
+        found, _ = index.nearest(np.flatnonzero(query), query[query > 0])
+        assert found.tolist() == np.argsort(-(candidates @ query))[:5].tolist()
+    assert sum(n_scored) < 0.05 * len(queries) * len(candidates)
+
+
+def test_queries_are_spread_over_the_cores_before_a_block_is_full():
+    assert [_n_query_blocks(n, 12, NeighborSearch()) for n in (1, 8_000, 60_000, 2**20)] == [1, 8, 12, 16]
