@@ -51,7 +51,8 @@ def identify_authors(
 
     Every stage keeps its output and its quarantine under ``output``, and checks its row count against the stage
     before. Calling again with the same ``output`` resumes after the last finished stage, or starts over if the dump's
-    files, the lexicon or the rules are no longer the same.
+    files, the lexicon or the rules are no longer the same. The reviews and the features, which grow with the dump, are
+    kept as gzipped JSON lines.
     """
     run = _Run(spark, dump, lexicon, terms, output, cohort, split)
     facts, after = {}, run.fingerprint()
@@ -93,13 +94,14 @@ class _Run:
         return hashlib.sha256(repr((inputs, rules)).encode()).hexdigest()
 
     def ingest(self, _: dict) -> dict:
-        counts = ingest_dump(self.spark, self.dump, self.folder / "ingest")
+        counts = ingest_dump(self.spark, self.dump, self.folder / "ingest", compressed=True)
         stored = self._count_lines("ingest/reviews", "ingest/quarantine")
         _reconcile("reviews and quarantined lines", stored, counts.n_lines)
         return {"n_lines": counts.n_lines, "n_reviews": counts.n_accepted}
 
     def score(self, facts: dict) -> dict:
-        extract_features(self.spark, self.folder / "ingest/reviews", self.lexicon, self.output, "features")
+        reviews = self.folder / "ingest/reviews"
+        extract_features(self.spark, reviews, self.lexicon, self.output, "features", compressed=True)
         _reconcile("scored reviews", self._count_lines("features"), facts["n_reviews"])
         return {}
 

@@ -24,11 +24,16 @@ _DECLARED = StructType([StructField(field.name, field.dataType, nullable=False)
 
 
 def extract_features(
-    spark: SparkSession, reviews: str, lexicon: Lexicon, shared_folder: str, name: str = "review_features"
+    spark: SparkSession,
+    reviews: str,
+    lexicon: Lexicon,
+    shared_folder: str,
+    name: str = "review_features",
+    compressed: bool = False,
 ) -> str:
     """Score a folder of numbered reviews and publish the feature rows as JSON lines. Returns their location."""
     features = review_features(spread(read_numbered_reviews(spark, reviews)), lexicon)
-    return publish(spark, shared_folder, name, lambda draft: write_json_lines(features, draft))
+    return publish(spark, shared_folder, name, lambda draft: write_json_lines(features, draft, compressed))
 
 
 def read_extracted_features(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The whole run, as one resumable job and as single commands. The dump is made up for the tests."""
 
+import gzip
 import json
 
 import pytest
@@ -49,6 +50,17 @@ def test_a_dump_without_a_cohort_gives_no_scores(spark, awkward_tables, tmp_path
     assert [row[1:] for row in report.collect()] == [(10, 0, 0, 0, None)] * 2
 
 
+def test_the_outputs_that_grow_with_the_dump_are_kept_whole_and_compressed(spark, awkward_tables, tmp_path):
+    lines = [dump_line(reviewerID=f"author {n}") for n in range(500)]
+    inputs, dump = Inputs(spark, awkward_tables), write_files(tmp_path / "dump", {"a.json": lines})
+    end_to_end.identify_authors(spark, dump, inputs.lexicon(), inputs.cohort_terms(), f"{tmp_path}/run")
+    for stage in ("ingest/reviews", "features"):
+        parts = [part.read_bytes() for part in (tmp_path / "run" / stage).glob("part-*")]
+        text = b"".join(map(gzip.decompress, parts))
+        assert sorted(json.loads(line)["reviewId"] for line in text.splitlines()) == list(range(500))
+        assert sum(map(len, parts)) < len(text) / 3
+
+
 def test_output_that_another_input_half_overwrote_is_not_reused(spark, tmp_path):
     def die():
         raise Stopped
