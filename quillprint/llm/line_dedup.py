@@ -24,6 +24,9 @@ _BLANKS = " \t\r\x0b\x0c"
 
 _LINES_PER_TASK = 100_000
 
+# Updating a signature costs more than hashing a shingle, so one update serves this many.
+_SHINGLES_PER_ROW = 12
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -67,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Each row as the struct ``doc``, with the numbers of its ``removed`` lines, or null if there are none."""
     split = docs.select("doc_id", doc_key(), "text").select("*", F.posexplode_outer(F.split("text", "\n")))
-    trimmed = split.select("doc_id", "doc_key", "pos", F.btrim("col", F.lit(_BLANKS)).alias("line"))
+    trimmed = split.select("doc_id", "doc_key", "pos", _trimmed(F.col("col")).alias("line"))
     lines = trimmed.where("line != ''").withColumn("node", F.xxhash64("line"))
 
     nodes = stored(_band_keys(lines, rule))
@@ -89,31 +92,48 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     return join_to_documents(docs, removals.coalesce(n_tasks), "left")
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without surrounding blanks. Trimming walks the whole line, so its ends are tested first."""
+    is_padded = F.greatest(*(test(blank) for test in (line.startswith, line.endswith) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Per distinct line, its number of copies and one key per band.
 
     Every shingle enters the signature, so it depends on the line's set of shingles alone. Each is hashed once, and
     each coordinate permutes the hashes with an odd multiplier of its own and keeps the least. The bands are thus
     independent even for a line with few distinct shingles.
-
-    The shingles are those of ``_shingles``, but exploded within generated code, as lambda functions are interpreted.
     """
-    encoded = lines.select("node", _utf32(F.col("line")).alias("line"))
-    shingles = encoded.select("*", F.explode(_shingle_starts(rule.shingle_chars, F.col("line"))).alias("start"))
-    # Hashes of 31 bits times multipliers of 32 cannot overflow.
-    short_hash = F.shiftrightunsigned(_shingle_hash(rule.shingle_chars, F.col("line"), F.col("start")), 33)
-    hashed = shingles.select("node", "start", short_hash.alias("hash"))
+    hashed = _hashed_shingles(lines, rule.shingle_chars)
+    hashes = [F.col(name) for name in hashed.drop("node", "start").columns]
+
+    def least(multiplier: int) -> Column:
+        # Hashes of 31 bits times multipliers of 32 cannot overflow.
+        return F.min(F.least(*((short_hash * multiplier).bitwiseAND(2**32 - 1) for short_hash in hashes)))
 
     def key(band: int) -> Column:
         rng = random.Random(band)
         multipliers = [rng.getrandbits(32) | 1 for _ in range(rule.band_rows)]
-        least = (F.min((F.col("hash") * multiplier).bitwiseAND(2**32 - 1)) for multiplier in multipliers)
-        return F.xxhash64(F.lit(band), *least).alias(f"band_{band}")
+        return F.xxhash64(F.lit(band), *map(least, multipliers)).alias(f"band_{band}")
 
     n_copies = F.count_if(F.col("start") == 1).alias("n_copies")
     return hashed.groupBy("node").agg(n_copies, *map(key, range(rule.n_bands)))
 
 
+def _hashed_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """``node``, ``start`` and the 31-bit hashes of the shingles from there on. A line's last one fills its last row.
+
+    The shingles are those of ``_shingles``, but exploded within generated code, as lambda functions are interpreted.
+    """
+    line, start, last = F.col("line"), F.col("start"), F.col("last")
+    encoded = lines.select("node", _utf32(line).alias("line")).withColumn("last", _last_start(width, line))
+    rows = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(4 * _SHINGLES_PER_ROW))))
+    hashes = [_shingle_hash(width, line, F.least(start + 4 * n, last)) for n in range(_SHINGLES_PER_ROW)]
+    shortened = (F.shiftrightunsigned(full, 33).alias(f"hash_{n}") for n, full in enumerate(hashes))
+    return rows.select("node", "start", *shortened)
+
+
 def _components(members: DataFrame, located: DataFrame, rule: LineRule, n_tasks: int) -> Components:
     is_crowded = F.col("count") > rule.largest_bucket
     contents = located.where("count > 1").select("node", is_crowded.alias("is_crowded"), F.col("line").alias("content"))
@@ -141,7 +161,11 @@ def _utf32(line: Column) -> Column:
 
 
 def _shingle_starts(width: int, encoded: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(encoded) - 4 * width + 1, F.lit(1)), F.lit(4))
+    return F.sequence(F.lit(1), _last_start(width, encoded), F.lit(4))
+
+
+def _last_start(width: int, encoded: Column) -> Column:
+    return F.greatest(F.length(encoded) - 4 * width + 1, F.lit(1))
 
 
 def _shingle_hash(width: int, encoded: Column, start: Column) -> Column:

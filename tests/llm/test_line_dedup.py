@@ -3,7 +3,9 @@
 import random
 import string
 
-from quillprint.llm import linking
+from pyspark.sql import functions as F
+
+from quillprint.llm import line_dedup, linking
 from quillprint.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, similar_groups
 from tests.support import rows_of
@@ -45,6 +47,16 @@ def test_emptied_documents_go_and_repeated_rows_share_their_result(spark):
     assert rows_of(kept.select("doc_id", "text")) == [*[(1, "a\nb")] * 2, (3, None), (4, ""), (5, "d"), (None, "c")]
 
 
+def test_signatures_take_in_every_shingle_through_far_fewer_rows(spark):
+    texts = [(string.ascii_letters + "é中😀")[-length:] for length in range(1, 56)]
+    lines = corpus(spark, enumerate(texts)).selectExpr("doc_id AS node", "text AS line")
+    verified = dict(lines.select("node", line_dedup._shingles(10, F.col("line"))).collect())
+    signed = line_dedup._hashed_shingles(lines, 10).collect()
+    expected = {(node, full % 2**64 >> 33) for node, hashes in verified.items() for full in hashes}
+    assert {(node, short) for node, _, *hashes in signed for short in hashes} == expected
+    assert len(signed) < len(expected) / 5
+
+
 def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
     rng, texts = random.Random(5), []
     while len(texts) < 500:
