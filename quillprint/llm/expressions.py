@@ -1,11 +1,31 @@
-"""Help for expressions with lambda functions."""
+"""Help for expressions with lambda functions or modular arithmetic."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_ANSI_SETTING = "spark.sql.ansi.enabled"
+_ANSI_LOCK = threading.RLock()
+
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once even if the body uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]
+
+
+@contextmanager
+def wrapping_integers(spark: SparkSession) -> Iterator[None]:
+    """Let integers wrap around on overflow in the steps defined within, whenever they run.
+
+    Earlier and later steps keep the session's own checks. The switch is session-wide, so run no action within.
+    """
+    with _ANSI_LOCK:
+        earlier = spark.conf.get(_ANSI_SETTING)
+        spark.conf.set(_ANSI_SETTING, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_ANSI_SETTING, earlier)

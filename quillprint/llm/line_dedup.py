@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quillprint.llm.components import Components
 from quillprint.llm.documents import doc_key, join_to_documents
-from quillprint.llm.expressions import with_value
+from quillprint.llm.expressions import with_value, wrapping_integers
 from quillprint.llm.linking import link_similar
 from quillprint.operators.joins import Measured, broadcast_if_small
 from quillprint.operators.partitioning import tasks_for
@@ -25,7 +25,7 @@ _BLANKS = " \t\r\x0b\x0c"
 _LINES_PER_TASK = 100_000
 
 # Updating a signature costs more than hashing a shingle, so one update serves this many.
-_SHINGLES_PER_ROW = 12
+_SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -106,11 +106,13 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     independent even for a line with few distinct shingles.
     """
     hashed = _hashed_shingles(lines, rule.shingle_chars)
-    hashes = [F.col(name) for name in hashed.drop("node", "start").columns]
+    names = hashed.drop("node", "start").columns
+    # Setting a hash's top bit flips that of its product with any odd number, so signed products sort as unsigned ones.
+    signed = hashed.selectExpr("node", "start", *(f"int({name}) | int({-(2**31)}) AS {name}" for name in names))
 
     def least(multiplier: int) -> Column:
-        # Hashes of 31 bits times multipliers of 32 cannot overflow.
-        return F.min(F.least(*((short_hash * multiplier).bitwiseAND(2**32 - 1) for short_hash in hashes)))
+        products = ", ".join(f"{name} * int({multiplier})" for name in names)
+        return F.expr(f"min(least({products})) + {2**31}")
 
     def key(band: int) -> Column:
         rng = random.Random(band)
@@ -118,7 +120,10 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
         return F.xxhash64(F.lit(band), *map(least, multipliers)).alias(f"band_{band}")
 
     n_copies = F.count_if(F.col("start") == 1).alias("n_copies")
-    return hashed.groupBy("node").agg(n_copies, *map(key, range(rule.n_bands)))
+    keys = [key(band) for band in range(rule.n_bands)]
+    # Products are meant modulo 2**32. Checking each for overflow and masking it costs more than multiplying.
+    with wrapping_integers(lines.sparkSession):
+        return signed.groupBy("node").agg(n_copies, *keys)
 
 
 def _hashed_shingles(lines: DataFrame, width: int) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import string
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from quillprint.llm import line_dedup, linking
@@ -57,6 +59,36 @@ def test_signatures_take_in_every_shingle_through_far_fewer_rows(spark):
     assert len(signed) < len(expected) / 5
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_band_keys_equal_plain_minhash_without_checking_products_for_overflow(spark, setting, capsys, ansi):
+    setting("spark.sql.ansi.enabled", ansi)
+    setting("spark.sql.adaptive.enabled", "false")
+    text = "é中😀" + prose(random.Random(9), 200)
+    texts = [text[:length] for length in (*range(1, 80), len(text))]
+    lines = corpus(spark, enumerate(texts)).selectExpr("doc_id AS node", "text AS line")
+    keys = line_dedup._band_keys(lines, line_dedup.LineRule())
+    assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+
+    def plain_key(band):
+        rng = random.Random(band)
+        products = [F.shiftrightunsigned("col", 33) * (rng.getrandbits(32) | 1) % 2**32 for _ in range(3)]
+        return F.xxhash64(F.lit(band), *map(F.min, products))
+
+    exploded = lines.select("node", F.explode(line_dedup._shingles(10, F.col("line"))))
+    assert rows_of(keys.drop("n_copies")) == rows_of(exploded.groupBy("node").agg(*map(plain_key, range(8))))
+    keys.explain("codegen")
+    code = capsys.readouterr().out
+    assert "Generated code" in code
+    assert code.count("multiplyExact") == 0
+
+
+def test_signing_keeps_the_overflow_checks_of_its_input(spark, setting):
+    setting("spark.sql.ansi.enabled", "true")
+    lines = spark.range(3).selectExpr("id AS node", f"string(id * {2**62}) AS line")
+    with pytest.raises(ArithmeticException):
+        line_dedup._band_keys(lines, line_dedup.LineRule()).collect()
+
+
 def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
     rng, texts = random.Random(5), []
     while len(texts) < 500:
