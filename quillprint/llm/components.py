@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.operators.joins import Measured
-from quillprint.sources.workspace import materialize
+from quillprint.sources.workspace import materialize_with
 
 _POINTERS_PER_TASK = 250_000
 _POINTER_BYTES = 48
@@ -28,10 +28,9 @@ class Components:
         """Join the integer ends ``a`` and ``b`` of all links. Repeats, loops and null ends change nothing."""
         pointers = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         while True:
-            pointers = materialize(pointers.where("node != parent"))
-            n_pointers = pointers.count()
+            pointers, [n_pointers] = materialize_with(pointers.where("node != parent"), F.count("*"))
             pointers, n_bytes = pointers.coalesce(n_pointers // _POINTERS_PER_TASK + 1), n_pointers * _POINTER_BYTES
-            if _is_settled(pointers):
+            if n_pointers == 0 or _is_settled(pointers):
                 return cls(Measured(pointers, n_bytes))
             pointers = _unite_parents(_shorten_paths(pointers, n_bytes), n_bytes).distinct()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quillprint.llm.components import Components
 from quillprint.operators.joins import Measured, TermLookup, broadcast_if_small
 from quillprint.operators.partitioning import tasks_for
-from quillprint.sources.workspace import materialize, stored
+from quillprint.sources.workspace import materialize, materialize_with, stored
 
 ROWS_PER_SALT = 512
 
@@ -45,16 +45,17 @@ def link_similar(
         return sets.select(F.inline(F.when(may_be_link & is_link, F.array(F.struct("a", "b"))))).coalesce(n_tasks)
 
     crowd = contents.where("is_crowded").select("node", F.array_distinct(shingles(F.col("content"))).alias("set"))
-    crowd = materialize(crowd)
-    if crowd.isEmpty():
+    crowd, [n_crowded] = materialize_with(crowd, F.count("*"))
+    if n_crowded == 0:
         return Components.of(confirmed(materialize(_unordered(pairs).coalesce(n_tasks))))
     postings = stored(_prefix_postings(crowd, percent, n_tasks).coalesce(n_tasks))
     first_pairs = _unordered(pairs.unionByName(_pairs_with_hubs(postings, percent, n_tasks)))
     first_pairs = materialize(first_pairs.coalesce(n_tasks))
     components = Components.of(confirmed(first_pairs))
     further_pairs = _unordered(_pairs_across_components(components.label(postings), percent, n_tasks))
-    further_pairs = materialize(further_pairs.join(first_pairs, ["a", "b"], "anti").coalesce(n_tasks))
-    return components.merged(confirmed(further_pairs))
+    further_pairs = further_pairs.join(first_pairs, ["a", "b"], "anti").coalesce(n_tasks)
+    further_pairs, [n_further] = materialize_with(further_pairs, F.count("*"))
+    return components.merged(confirmed(further_pairs)) if n_further else components
 
 
 def _with_contents(pairs: DataFrame, contents: DataFrame, n_tasks: int) -> DataFrame:

@@ -23,7 +23,7 @@ from quillprint.llm.documents import doc_key, join_to_documents, without
 from quillprint.llm.linking import link_similar
 from quillprint.operators.joins import Measured, TermLookup, broadcast_if_small
 from quillprint.operators.partitioning import tasks_for
-from quillprint.sources.workspace import materialize, stored
+from quillprint.sources.workspace import materialize, materialize_with, stored
 
 _SHINGLES_PER_STEP = 2**15
 _DOCUMENTS_PER_TASK = 20_000
@@ -88,10 +88,11 @@ def find_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
 def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
     """The rows, with all their columns, that ``find_near_duplicates`` keeps."""
     fates = find_near_duplicates(docs, rule).groupBy("doc_id", "doc_key")
-    losers = materialize(fates.agg(F.bool_or("kept").alias("once"), F.bool_and("kept").alias("all")).where("NOT `all`"))
-    repeated = losers.where("once").select("doc_id", "doc_key")
-    if repeated.isEmpty():
+    losers = fates.agg(F.bool_or("kept").alias("once"), F.bool_and("kept").alias("all")).where("NOT `all`")
+    losers, [n_repeated] = materialize_with(losers, F.count_if("once"))
+    if n_repeated == 0:
         return without(docs, losers)
+    repeated = losers.where("once").select("doc_id", "doc_key")
     one_of_each = join_to_documents(docs, repeated, "semi").dropDuplicates(["own_id", "own_key"])
     return without(docs, losers).union(one_of_each.select("doc.*"))
 

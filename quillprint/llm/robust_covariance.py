@@ -13,7 +13,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillprint.operators.joins import Measured
+from quillprint.operators.joins import Measured, row_bytes
+from quillprint.sources.workspace import materialize_with
 
 _BINS_PER_LOG_UNIT = 64
 _FIT_BYTES_PER_TASK = 2**17
@@ -48,8 +49,10 @@ class RobustCovariance:
         fits, has_improved = Measured.of(self._starts(points)), True
         n_tasks = (fits.n_bytes or 0) // _FIT_BYTES_PER_TASK + 1
         while has_improved:
-            fits = Measured.of(self._concentrate(fits.join_to(points, ["group"], "inner"), n_tasks))
-            has_improved = not fits.table.where(F.col("gain") > self.tolerance).isEmpty()
+            refitted = self._concentrate(fits.join_to(points, ["group"], "inner"), n_tasks)
+            totals = F.sum(row_bytes(refitted)), F.count_if(F.col("gain") > self.tolerance)
+            table, [n_bytes, n_improved] = materialize_with(refitted, *totals)
+            fits, has_improved = Measured(table, n_bytes), n_improved > 0
         best = fits.table.groupBy("group").agg(F.min(F.struct("log_det", "center", "precision")).alias("best"))
         raw = Measured(best.select("group", "best.*"), fits.n_bytes)
         return self._reweight(raw.join_to(points, ["group"], "inner")).coalesce(n_tasks)
