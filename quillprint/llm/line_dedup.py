@@ -2,7 +2,7 @@
 
 Equal lines become one node. Nodes get MinHash signatures of their character shingles, those that agree in a whole
 band are compared by exact Jaccard similarity, and of each component the first line in the corpus stays. The search
-works on 64-bit hashes; texts are fetched for the candidates only.
+works on 64-bit hashes; texts are fetched again for the candidates only.
 """
 
 import random
@@ -25,7 +25,8 @@ _BLANKS = " \t\r\x0b\x0c"
 _LINES_PER_TASK = 100_000
 
 # Updating a signature costs more than hashing a shingle, so one update serves this many.
-_SHINGLES_PER_ROW = 32
+_ROW_BITS = 5
+_SHINGLES_PER_ROW = 2**_ROW_BITS
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,10 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     position stays. Blank lines always stay. Null stays null and has no lines; an empty text has one blank line. Rows
     equal in id and text are one document and get the same result. Other columns are ignored.
     """
-    n_breaks = F.octet_length("doc.text") - F.octet_length(F.replace("doc.text", F.lit("\n")))
     return _with_removed_lines(docs.select("doc_id", "text"), rule).select(
         "doc.doc_id",
         _remaining_text().alias("text"),
-        F.coalesce(n_breaks + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
@@ -68,7 +68,7 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 
 
 def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """Each row as the struct ``doc``, with the numbers of its ``removed`` lines, or null if there are none."""
+    """Each row as the struct ``doc``, with its ``lines`` and the numbers of the ``removed`` ones, or null if none."""
     split = docs.select("doc_id", doc_key(), "text").select("*", F.posexplode_outer(F.split("text", "\n")))
     trimmed = split.select("doc_id", "doc_key", "pos", _trimmed(F.col("col")).alias("line"))
     lines = trimmed.where("line != ''").withColumn("node", F.xxhash64("line"))
@@ -89,7 +89,7 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     firsts = Measured.of(placed.groupBy("component").agg(F.min(place).alias("first")).coalesce(n_tasks))
     repeats = firsts.join_to(placed, ["component"], "inner").where(place > F.col("first"))
     removals = repeats.groupBy("doc_id", "doc_key").agg(F.collect_set("pos").alias("removed"))
-    return join_to_documents(docs, removals.coalesce(n_tasks), "left")
+    return join_to_documents(docs, removals.coalesce(n_tasks), "left").withColumn("lines", F.split("doc.text", "\n"))
 
 
 def _trimmed(line: Column) -> Column:
@@ -105,10 +105,12 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     each coordinate permutes the hashes with an odd multiplier of its own and keeps the least. The bands are thus
     independent even for a line with few distinct shingles.
     """
-    hashed = _hashed_shingles(lines, rule.shingle_chars)
-    names = hashed.drop("node", "start").columns
+    # Moving a line costs far less than signing it. Once copies have met, the signatures need no shuffle of their own.
+    distinct = lines.groupBy("node").agg(F.count("*").alias("n_copies"), F.first("line").alias("line"))
+    hashed = _hashed_shingles(distinct, rule.shingle_chars)
+    names = hashed.drop("node", "n_copies", "start").columns
     # Setting a hash's top bit flips that of its product with any odd number, so signed products sort as unsigned ones.
-    signed = hashed.selectExpr("node", "start", *(f"int({name}) | int({-(2**31)}) AS {name}" for name in names))
+    signed = hashed.selectExpr("node", "n_copies", *(f"{name} | int({-(2**31)}) AS {name}" for name in names))
 
     def least(multiplier: int) -> Column:
         products = ", ".join(f"{name} * int({multiplier})" for name in names)
@@ -119,7 +121,7 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
         multipliers = [rng.getrandbits(32) | 1 for _ in range(rule.band_rows)]
         return F.xxhash64(F.lit(band), *map(least, multipliers)).alias(f"band_{band}")
 
-    n_copies = F.count_if(F.col("start") == 1).alias("n_copies")
+    n_copies = F.max("n_copies").alias("n_copies")
     keys = [key(band) for band in range(rule.n_bands)]
     # Products are meant modulo 2**32. Checking each for overflow and masking it costs more than multiplying.
     with wrapping_integers(lines.sparkSession):
@@ -127,16 +129,21 @@ def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
 
 
 def _hashed_shingles(lines: DataFrame, width: int) -> DataFrame:
-    """``node``, ``start`` and the 31-bit hashes of the shingles from there on. A line's last one fills its last row.
+    """In place of ``line``, ``start`` and the 31-bit hashes of the shingles from there on, repeated to fill the row.
 
     The shingles are those of ``_shingles``, but exploded within generated code, as lambda functions are interpreted.
     """
-    line, start, last = F.col("line"), F.col("start"), F.col("last")
-    encoded = lines.select("node", _utf32(line).alias("line")).withColumn("last", _last_start(width, line))
-    rows = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(4 * _SHINGLES_PER_ROW))))
-    hashes = [_shingle_hash(width, line, F.least(start + 4 * n, last)) for n in range(_SHINGLES_PER_ROW)]
-    shortened = (F.shiftrightunsigned(full, 33).alias(f"hash_{n}") for n, full in enumerate(hashes))
-    return rows.select("node", "start", *shortened)
+    line, start, last, row_bytes = F.col("line"), F.col("start"), F.col("last"), F.lit(4 * _SHINGLES_PER_ROW)
+    # Without nulls and overflow checks, and with offsets scaled to the row's span, no shingle needs a test of its own.
+    encoded = lines.withColumn("line", F.coalesce(_utf32(line), F.lit(b"")))
+    bounded = encoded.withColumn("last", _last_start(width, line))
+    rows = bounded.withColumn("start", F.explode(F.sequence(F.lit(1), last, row_bytes)))
+    rows = rows.withColumn("span", F.least(last - start + 4, row_bytes))
+    starts = (F.expr(f"start + ((span * {n} >> {_ROW_BITS}) & -4)") for n in range(_SHINGLES_PER_ROW))
+    hashes = (F.shiftrightunsigned(_shingle_hash(width, line, own), 33).cast("int") for own in starts)
+    named = [short.alias(f"hash_{n}") for n, short in enumerate(hashes)]
+    with wrapping_integers(lines.sparkSession):
+        return rows.select(*lines.drop("line").columns, "start", *named)
 
 
 def _components(members: DataFrame, located: DataFrame, rule: LineRule, n_tasks: int) -> Components:
@@ -162,7 +169,7 @@ def _shingles(width: int, line: Column) -> Column:
 
 def _utf32(line: Column) -> Column:
     """The line with four bytes to a character, so that a shingle is cut out in constant time."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+    return F.encode(line, "UTF-32")
 
 
 def _shingle_starts(width: int, encoded: Column) -> Column:
@@ -178,9 +185,6 @@ def _shingle_hash(width: int, encoded: Column, start: Column) -> Column:
 
 
 def _remaining_text() -> Column:
-    def kept_lines(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
-    rewritten = with_value(F.split("doc.text", "\n"), kept_lines)
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    rewritten = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
     return F.when(F.isnull("removed"), F.col("doc.text")).otherwise(rewritten)

@@ -89,6 +89,31 @@ def test_signing_keeps_the_overflow_checks_of_its_input(spark, setting):
         line_dedup._band_keys(lines, line_dedup.LineRule()).collect()
 
 
+def test_copies_of_a_line_are_counted_but_signed_only_once(spark, monkeypatch, capsys):
+    lines = spark.range(0, 600, 1, 4).selectExpr("id % 3 AS node", "repeat(string(id % 3), 100) AS line")
+    hashed_shingles, n_signed = line_dedup._hashed_shingles, []
+
+    def counting(rows, width):
+        n_signed.append(rows.count())
+        return hashed_shingles(rows, width)
+
+    monkeypatch.setattr(line_dedup, "_hashed_shingles", counting)
+    keys = line_dedup._band_keys(lines, line_dedup.LineRule())
+    assert rows_of(keys.select("node", "n_copies")) == [(0, 200), (1, 200), (2, 200)]
+    assert n_signed == [3]
+    keys.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_lines_with_invalid_utf8_are_compared_like_any_other(spark):
+    # Corrupted text made up for the test.
+    line = prose(random.Random(10), 40).encode() + b"\xff\xc3 end"
+    rows = [(1, line), (2, b"own\n" + line + b"!"), (3, line + b"\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    kept = dedup_lines(docs).withColumn("text", F.col("text").cast("binary"))
+    assert rows_of(kept) == [(1, line, 1, 0), (2, b"own", 2, 1), (3, b"", 2, 1)]
+
+
 def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
     rng, texts = random.Random(5), []
     while len(texts) < 500:
